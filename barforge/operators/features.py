@@ -138,6 +138,130 @@ def feature_rows(bars: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, with_ind
     return feats.select(*cols)
 
 
-def select_features(features: DataFrame, names: list[str]) -> DataFrame:
-    """Key, ``ts`` and the named feature columns."""
-    return features.select(*SERIES_KEY, "ts", *names)
+def windowed_feature_rows(bars: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Every feature except the EMA family, for queries that need no EMA."""
+    rows = blocked(indexed_bars(bars, block_rows), before=LONGEST_LOOKBACK, block_rows=block_rows)
+    return _windowed_features(rows).where(F.col(HOME)).drop(HOME, BLOCK)
+
+
+def feature_group(bars: DataFrame, names: list[str], block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Key, ``ts`` and the named non-EMA features of every bar."""
+    return windowed_feature_rows(bars, block_rows).select(*SERIES_KEY, "ts", *names)
+
+
+def ema_macd(bars: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """EMA12, EMA26, MACD and MACD_signal of every bar, over whole histories."""
+    rows = indexed_bars(bars.select(*BAR_KEY, "close"), block_rows)
+    return with_ema_features(rows, block_rows).select(*BAR_KEY, "EMA12", "EMA26", "MACD", "MACD_signal")
+
+
+def ema_truncated_history(bars: DataFrame, history_rows: int = 512,
+                          block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """EMA12, EMA26, MACD and MACD_signal restarted ``history_rows - 1`` rows back.
+
+    Each row's values are the recursion started at the first of the last
+    ``history_rows`` rows ending at that row, seeded with that row's close
+    (EMAs) and its restarted MACD, which is 0 (signal).  That is what an
+    incremental run can compute from a bounded history.  The restarted
+    recursion differs from the whole-history one by a closed-form decaying
+    term of the two start values, so it is evaluated from the exact EMAs at
+    the current row and at the start row, joined by position.
+    """
+    rows = indexed_bars(bars.select(*BAR_KEY, "close"), block_rows)
+    exact = with_ema_features(rows, block_rows)
+    k = history_rows - 1
+    starts = exact.select(
+        *SERIES_KEY, (F.col(INDEX) + k).alias(INDEX),
+        (F.col("close") - F.col("EMA12")).alias("_d12"),
+        (F.col("close") - F.col("EMA26")).alias("_d26"),
+        F.col("MACD_signal").alias("_s0"),
+    )
+    a9, q9 = 2.0 / 10, 1.0 - 2.0 / 10
+    q12, q26 = 1.0 - 2.0 / 13, 1.0 - 2.0 / 27
+    # Difference of the restarted signal from the exact one after k steps:
+    # -q9^k * S_start + a9 * sum_u q9^(k-u) (d12 q12^u - d26 q26^u).
+    g12 = q12 * (q12 ** k - q9 ** k) / (q12 - q9)
+    g26 = q26 * (q26 ** k - q9 ** k) / (q26 - q9)
+    j = exact.join(starts, on=list(SERIES_KEY) + [INDEX], how="left")
+    d12, d26, s0 = (F.coalesce(F.col(c), F.lit(0.0)) for c in ("_d12", "_d26", "_s0"))
+    return j.select(
+        *BAR_KEY,
+        (F.col("EMA12") + F.lit(q12 ** k) * d12).alias("EMA12"),
+        (F.col("EMA26") + F.lit(q26 ** k) * d26).alias("EMA26"),
+        (F.col("MACD") + F.lit(q12 ** k) * d12 - F.lit(q26 ** k) * d26).alias("MACD"),
+        (F.col("MACD_signal") - F.lit(q9 ** k) * s0 + F.lit(a9 * g12) * d12 - F.lit(a9 * g26) * d26)
+        .alias("MACD_signal"),
+    )
+
+
+def feature_sql(bars_sql: str) -> str:
+    """Reference SQL of the 46-column feature table over the bars of ``bars_sql``."""
+    from barforge.functions import sql as S
+
+    def r16(fn: str, x: str) -> str:
+        return S.roll(fn, x, 16)
+
+    return f"""
+WITH bars AS ({bars_sql}),
+l1 AS (
+  SELECT symbol, interval_name, ts, iso, open, high, low, close, volume, trades,
+    {S.div('close - open', 'open')} AS candle_return,
+    {S.div('high - low', 'open')} AS candle_range_pct,
+    {S.div('abs(close - open)', 'open')} AS candle_body_pct,
+    CAST(CASE WHEN close > open THEN 1 ELSE 0 END AS INTEGER) AS up_candle,
+    {S.div('close', 'lag(close) OVER (PARTITION BY symbol, interval_name ORDER BY ts)')} - 1 AS close_return_1,
+    close - lag(close) OVER (PARTITION BY symbol, interval_name ORDER BY ts) AS d,
+    lag(open, 15) OVER (PARTITION BY symbol, interval_name ORDER BY ts) AS window_open,
+    {r16('max', 'high')} AS window_high,
+    {r16('min', 'low')} AS window_low,
+    close AS window_close,
+    {r16('sum', 'volume')} AS window_volume_sum,
+    {r16('avg', 'volume')} AS window_volume_mean,
+    {r16('stddev_samp', 'volume')} AS window_volume_std,
+    {S.div('volume', 'lag(volume) OVER (PARTITION BY symbol, interval_name ORDER BY ts)')} - 1 AS volume_change,
+    {S.roll('avg', 'close', 7)} AS MA7,
+    {S.roll('avg', 'close', 25)} AS MA25,
+    {S.roll('avg', 'close', 99)} AS MA99,
+    {S.roll('avg', 'close', 20)} AS bb_m,
+    {S.roll('stddev_samp', 'close', 20)} AS bb_s,
+    {S.ema('close', 12)} AS EMA12,
+    {S.ema('close', 26)} AS EMA26
+  FROM bars
+),
+l2 AS (
+  SELECT *,
+    {r16('avg', 'close_return_1')} AS mean_15m_return,
+    {r16('stddev_samp', 'close_return_1')} AS std_15m_return,
+    {r16('max', 'close_return_1')} AS max_15m_return,
+    {r16('min', 'close_return_1')} AS min_15m_return,
+    {r16('avg', 'up_candle')} AS up_candle_ratio,
+    {S.roll('stddev_samp', 'close_return_1', 32)} AS volatility_32,
+    {S.roll('avg', 'CASE WHEN d IS NULL THEN NULL WHEN d > 0 THEN d ELSE 0.0 END', 14)} AS g,
+    {S.roll('avg', 'CASE WHEN d IS NULL THEN NULL WHEN d < 0 THEN -d ELSE 0.0 END', 14)} AS l,
+    EMA12 - EMA26 AS MACD
+  FROM l1
+)
+SELECT symbol, interval_name, ts, iso, open, high, low, close, volume, trades,
+  candle_return, candle_range_pct, candle_body_pct, up_candle, close_return_1,
+  window_open, window_high, window_low, window_close,
+  {S.div('close - window_open', 'window_open')} AS window_return,
+  {S.div('window_high - window_low', 'window_open')} AS window_range,
+  {S.div('abs(close - window_open)', 'window_open')} AS window_body_size,
+  window_volume_sum, window_volume_mean, window_volume_std, volume_change,
+  {S.div('volume', 'window_volume_mean')} AS volume_ratio_16,
+  mean_15m_return, std_15m_return, max_15m_return, min_15m_return, up_candle_ratio,
+  {S.div('close - window_low', 'window_high - window_low')} AS close_position,
+  std_15m_return AS volatility_16, volatility_32,
+  MA7, MA25, MA99, EMA12, EMA26, MACD,
+  {S.ema('MACD', 9)} AS MACD_signal,
+  CASE WHEN g IS NULL OR l IS NULL THEN NULL
+       WHEN l > 0 THEN 100 - 100 / (1 + g / l)
+       WHEN g > 0 THEN 100.0 ELSE 50.0 END AS RSI,
+  bb_m + 2 * bb_s AS BB_upper,
+  bb_m - 2 * bb_s AS BB_lower,
+  {S.div('(bb_m + 2 * bb_s) - (bb_m - 2 * bb_s)', 'bb_m')} AS BB_width,
+  {S.div('close - MA7', 'MA7')} AS distance_ma7,
+  {S.div('close - MA25', 'MA25')} AS distance_ma25,
+  {S.div('close - MA99', 'MA99')} AS distance_ma99
+FROM l2
+"""

@@ -44,3 +44,19 @@ def latest_bars(candles: DataFrame) -> DataFrame:
 def bars_from_candles(candles: DataFrame) -> DataFrame:
     """Clean bars without the delivery id, ready for the feature job."""
     return latest_bars(candles).drop("arrival_id")
+
+
+# Reference SQL: the latest delivery per bar key, kept only with finite OHLCV.
+LATEST_BARS_SQL = """
+SELECT symbol, interval_name, ts, iso, open, high, low, close, volume, trades, arrival_id
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, interval_name, ts ORDER BY arrival_id DESC) AS rn
+  FROM candles
+)
+WHERE rn = 1
+  AND open IS NOT NULL AND NOT isnan(open) AND NOT isinf(open)
+  AND high IS NOT NULL AND NOT isnan(high) AND NOT isinf(high)
+  AND low IS NOT NULL AND NOT isnan(low) AND NOT isinf(low)
+  AND close IS NOT NULL AND NOT isnan(close) AND NOT isinf(close)
+  AND volume IS NOT NULL AND NOT isnan(volume) AND NOT isinf(volume)
+"""
