@@ -39,9 +39,14 @@ def with_row_index(
     bucket: Column | None = None,
     index: str = INDEX,
     bucket_rows: int = DEFAULT_BLOCK_ROWS,
+    total: str | None = None,
 ) -> DataFrame:
     """Add ``index``: the 0-based position of each row in its series by ``order``.
 
+    With ``total`` the series' row count is added under that name too; it is
+    summed on the bucket summary and joined on ``(series, bucket)`` like the
+    offsets, so no join on the series key alone is needed.
+
     ``bucket`` must be a non-decreasing function of ``order`` within a series
     whose groups hold a bounded number of rows.  By default it is the bar
     open time divided into spans of ``bucket_rows`` bar lengths, which holds
@@ -60,6 +65,7 @@ def with_row_index(
             F.sum("_n").over(Window.partitionBy(*key).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_offset"),
+        *([F.sum("_n").over(Window.partitionBy(*key)).cast("bigint").alias(total)] if total else []),
     )
     joined = tagged.join(offsets, on=key + [b], how="inner")
     rank = F.row_number().over(Window.partitionBy(*key, b).orderBy(order))
