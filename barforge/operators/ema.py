@@ -29,7 +29,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barforge.operators.sequence import DEFAULT_BLOCK_ROWS, INDEX
+from barforge.operators.sequence import DEFAULT_BLOCK_ROWS, INDEX, reuse
 from barforge.spec import SERIES_KEY
 
 # Largest exponent magnitude kept for q^-j inside a block (e^600 leaves room
@@ -77,6 +77,7 @@ def with_ema(
 
     # One summary row per block: last local value; the first input of the
     # series sits in block 0.
+    rows = reuse(rows)
     summary = rows.groupBy(*key, blk).agg(
         *[F.max_by(f"_z_{out}", index).alias(f"_zl_{out}") for _, _, out, _, _ in params],
         *[F.min_by(x, index).alias(f"_x0_{out}") for x, _, out, _, _ in params],

@@ -25,6 +25,7 @@ from barforge.operators.sequence import (
     BLOCK,
     block_window,
     blocked,
+    materialize,
     with_row_index,
 )
 from barforge.spec import BAR_KEY, FEATURE_COLUMNS, LONGEST_LOOKBACK, SERIES_KEY
@@ -119,7 +120,7 @@ def indexed_bars(bars: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataF
 def with_ema_features(rows: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """EMA12, EMA26, MACD and MACD_signal over each series' whole history."""
     emas = with_ema(rows, [("close", 12, "EMA12"), ("close", 26, "EMA26")], block_rows=block_rows)
-    emas = emas.withColumn("MACD", F.col("EMA12") - F.col("EMA26"))
+    emas = materialize(emas.withColumn("MACD", F.col("EMA12") - F.col("EMA26")))
     return with_ema(emas, [("MACD", 9, "MACD_signal")], block_rows=block_rows)
 
 
@@ -129,13 +130,13 @@ def feature_rows(bars: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, with_ind
     ``bars`` holds one row per ``(symbol, interval_name, ts)`` with finite
     OHLCV.  With ``with_index`` the dense position ``_i`` is kept.
     """
-    rows = blocked(indexed_bars(bars, block_rows), before=LONGEST_LOOKBACK, block_rows=block_rows)
-    feats = _windowed_features(rows).where(F.col(HOME)).drop(HOME, BLOCK)
+    rows = blocked(materialize(indexed_bars(bars, block_rows)), before=LONGEST_LOOKBACK, block_rows=block_rows)
+    feats = materialize(_windowed_features(rows).where(F.col(HOME)).drop(HOME, BLOCK))
     feats = with_ema_features(feats, block_rows=block_rows)
     cols = list(BAR_KEY) + list(FEATURE_COLUMNS)
     if with_index:
         cols.append(INDEX)
-    return feats.select(*cols)
+    return materialize(feats.select(*cols))
 
 
 def windowed_feature_rows(bars: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
@@ -151,7 +152,7 @@ def feature_group(bars: DataFrame, names: list[str], block_rows: int = DEFAULT_B
 
 def ema_macd(bars: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """EMA12, EMA26, MACD and MACD_signal of every bar, over whole histories."""
-    rows = indexed_bars(bars.select(*BAR_KEY, "close"), block_rows)
+    rows = materialize(indexed_bars(bars.select(*BAR_KEY, "close"), block_rows))
     return with_ema_features(rows, block_rows).select(*BAR_KEY, "EMA12", "EMA26", "MACD", "MACD_signal")
 
 
@@ -167,8 +168,8 @@ def ema_truncated_history(bars: DataFrame, history_rows: int = 512,
     term of the two start values, so it is evaluated from the exact EMAs at
     the current row and at the start row, joined by position.
     """
-    rows = indexed_bars(bars.select(*BAR_KEY, "close"), block_rows)
-    exact = with_ema_features(rows, block_rows)
+    rows = materialize(indexed_bars(bars.select(*BAR_KEY, "close"), block_rows))
+    exact = materialize(with_ema_features(rows, block_rows))
     k = history_rows - 1
     starts = exact.select(
         *SERIES_KEY, (F.col(INDEX) + k).alias(INDEX),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barforge.functions import all_finite, interval_seconds, safe_div
-from barforge.operators.sequence import DEFAULT_BLOCK_ROWS, INDEX, with_row_index
+from barforge.operators.sequence import DEFAULT_BLOCK_ROWS, INDEX, reuse, with_row_index
 from barforge.spec import DEAD_ZONE, FEATURE_COLUMNS, HORIZON_BARS, SERIES_KEY
 
 COMPLETE_INDEX = "_ci"
@@ -43,6 +43,7 @@ def with_direction_labels(
 ) -> DataFrame:
     """Add the five label columns to numbered complete rows."""
     key = list(SERIES_KEY)
+    complete = reuse(complete)
     ahead = complete.select(
         *key,
         (F.col(index) - horizon).alias(index),

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +33,33 @@ BLOCK = "_blk"
 HOME = "_home"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Later stages read the written partitions, keep their partitioning and
+    ordering, and start from a small plan instead of re-analysing (and
+    re-running) everything upstream.  The checkpoint is reliable storage,
+    so a lost executor costs no recomputation.
+    """
+    from barforge.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist(blocking=False)
+    return out
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Keep ``df`` for a second use in the same plan (memory, spilling to disk).
+
+    The offset and lookahead joins read their input twice; without this the
+    whole upstream plan would run once per read.  Lost blocks are recomputed
+    from lineage, so executor loss is survived.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def with_row_index(
     df: DataFrame,
     key: Sequence[str] = SERIES_KEY,
@@ -57,7 +85,7 @@ def with_row_index(
     if bucket is None:
         bucket = F.floor(F.col(order) / (interval_seconds("interval_name") * F.lit(bucket_rows)))
     b = "_bucket"
-    tagged = df.withColumn(b, bucket.cast("bigint"))
+    tagged = reuse(df.withColumn(b, bucket.cast("bigint")))
     counts = tagged.groupBy(*key, b).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         *key, b,

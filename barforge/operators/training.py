@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from barforge.operators.folds import LABELLED_COUNT, LABELLED_INDEX, assign_folds, labelled_rows
 from barforge.operators.labels import complete_rows, with_direction_labels
 from barforge.operators.features import feature_rows
-from barforge.operators.sequence import DEFAULT_BLOCK_ROWS
+from barforge.operators.sequence import DEFAULT_BLOCK_ROWS, materialize
 from barforge.spec import (
     FOLD_GAP,
     MODEL_FEATURES,
@@ -25,13 +25,13 @@ from barforge.spec import (
 def labelled_features(bars: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Complete feature rows with the five label columns (labelled or not)."""
     feats = feature_rows(bars, block_rows=block_rows, with_index=True)
-    return with_direction_labels(complete_rows(feats, block_rows))
+    return materialize(with_direction_labels(complete_rows(feats, block_rows)))
 
 
 def training_rows(bars: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Labelled rows with features, ``label``, position ``_li`` and series size ``_n``."""
     rows = labelled_rows(labelled_features(bars, block_rows), block_rows)
-    return rows.withColumn("label", F.col("target_up_4h").cast("int"))
+    return materialize(rows.withColumn("label", F.col("target_up_4h").cast("int")))
 
 
 def training_matrix(rows: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def training_matrix(rows: DataFrame) -> DataFrame:
 
 def fold_rows(rows: DataFrame, k: int = N_FOLDS, gap: int = FOLD_GAP) -> DataFrame:
     """Fold memberships of training rows (see ``assign_folds``)."""
-    return assign_folds(rows, k, gap, LABELLED_INDEX, LABELLED_COUNT)
+    return materialize(assign_folds(rows, k, gap, LABELLED_INDEX, LABELLED_COUNT))
 
 
 def momentum_prediction(rows: DataFrame) -> DataFrame:
