@@ -117,7 +117,8 @@ def classification_report(counts: DataFrame, group: Sequence[str]) -> DataFrame:
                  a1.alias("support"), ((a1 + p1) > 0).alias("present")),
     )
     per_class = counts.select(*group, n.alias("_n"), F.explode(classes).alias("c")).where("c.present").select(
-        *group, "_n", "c.row_label", "c.precision", "c.recall", "c.f1_score", F.col("c.support").cast("bigint")
+        *group, "_n", "c.row_label", "c.precision", "c.recall", "c.f1_score",
+        F.col("c.support").cast("bigint").alias("support"),
     )
     avgs = per_class.groupBy(*group).agg(
         F.first("_n").alias("_n"),
