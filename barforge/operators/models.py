@@ -25,6 +25,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -70,18 +71,18 @@ def default_specs() -> list[ModelSpec]:
     return [logistic_spec(), forest_spec(), boosted_spec()]
 
 
-def _weights(train: DataFrame, spec: ModelSpec) -> tuple[F.Column, float]:
-    """Per-row weight column for the fit and the sum of weights."""
+def _weights(train: DataFrame, spec: ModelSpec) -> tuple[F.Column, float, int]:
+    """Per-row weight column for the fit, the sum of weights and the row count."""
     counts = {r["label"]: r["n"] for r in train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     n = sum(counts.values())
     n_down, n_up = counts.get(0, 0), counts.get(1, 0)
     if spec.name == BOOSTED_MODEL:
         pos = n_down / n_up if n_up > 0 else 1.0
         w = F.when(F.col("label") == 1, F.lit(pos)).otherwise(F.lit(1.0))
-        return w, n_down + pos * n_up
+        return w, n_down + pos * n_up, n
     w_down = n / (2.0 * n_down) if n_down else 0.0
     w_up = n / (2.0 * n_up) if n_up else 0.0
-    return F.when(F.col("label") == 1, F.lit(w_up)).otherwise(F.lit(w_down)), float(n)
+    return F.when(F.col("label") == 1, F.lit(w_up)).otherwise(F.lit(w_down)), float(n), n
 
 
 def standardize_stage(train: DataFrame, features: Sequence[str]) -> SQLTransformer:
@@ -102,11 +103,24 @@ def standardize_stage(train: DataFrame, features: Sequence[str]) -> SQLTransform
     return SQLTransformer(statement=f"SELECT *, {', '.join(exprs)} FROM __THIS__")
 
 
-def fit(train: DataFrame, spec: ModelSpec, features: Sequence[str] = MODEL_FEATURES) -> PipelineModel:
-    """Fit one model on ``train`` (columns: the features and integer ``label``)."""
+ROWS_PER_TASK = 200_000
+
+
+def fit(train: DataFrame, spec: ModelSpec, features: Sequence[str] = MODEL_FEATURES,
+        rows_per_task: int = ROWS_PER_TASK) -> PipelineModel:
+    """Fit one model on ``train`` (columns: the features and integer ``label``).
+
+    The training rows are spread over ``ceil(rows / rows_per_task)``
+    partitions and kept for the fit: iterative learners run one job per
+    iteration, and a task per ``rows_per_task`` rows keeps each job as wide
+    as the data needs and no wider.
+    """
     features = list(features)
-    weight, total = _weights(train, spec)
-    train = train.withColumn("_w", weight).withColumn("_label", F.col("label").cast("double"))
+    train = train.select(*features, "label")
+    weight, total, n = _weights(train, spec)
+    parts = max(1, -(-n // rows_per_task))
+    train = (train.withColumn("_w", weight).withColumn("_label", F.col("label").cast("double"))
+             .repartition(parts).persist(StorageLevel.MEMORY_AND_DISK))
     stages = []
     inputs = features
     if spec.name == LOGISTIC_MODEL:
@@ -132,7 +146,10 @@ def fit(train: DataFrame, spec: ModelSpec, features: Sequence[str] = MODEL_FEATU
     else:
         raise ValueError(f"unknown model {spec.name}")
     stages.append(est)
-    return Pipeline(stages=stages).fit(train)
+    try:
+        return Pipeline(stages=stages).fit(train)
+    finally:
+        train.unpersist()
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
