@@ -72,24 +72,39 @@ def metrics_from_counts(counts: DataFrame, group: Sequence[str], auc: Column | N
     return counts.select(*group, *[by_name[name].alias(name) for name in METRIC_COLUMNS])
 
 
-def roc_auc(scored: DataFrame, group: Sequence[str], label: str = "label", score: str = "score") -> DataFrame:
+def roc_auc(scored: DataFrame, group: Sequence[str], label: str = "label", score: str = "score",
+            partitions: int | None = None) -> DataFrame:
     """ROC AUC per group with ties counting one half; NULL if a class is absent.
 
-    Scores are first reduced to one row per distinct ``(group, score)`` with
-    positive and negative counts (a partial aggregation), then each distinct
-    score adds ``pos * (negatives below + neg / 2)``.
+    Each distinct ``(group, score)`` adds ``pos * (negatives below + neg / 2)``.
+    Scores are first reduced to distinct values with class counts (partial
+    aggregation), then range-partitioned by ``(group, score)``, which splits
+    a large group over many tasks in score order.  The partition id is then
+    an order-preserving bucket: negatives below a score are the negatives of
+    earlier buckets of its group (a running sum over a summary of one row
+    per bucket) plus those below it inside its bucket.
     """
+    from barforge.operators.sequence import materialize
+
     group = list(group)
+    spark = scored.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     by_score = scored.groupBy(*group, score).agg(
         F.count_if(F.col(label) == 1).cast("double").alias("_pos"),
         F.count_if(F.col(label) == 0).cast("double").alias("_neg"),
     )
-    w = Window.partitionBy(*group).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = by_score.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(w), F.lit(0.0)))
+    ranged = materialize(by_score.repartitionByRange(n, *group, score).withColumn("_b", F.spark_partition_id()))
+    buckets = ranged.groupBy(*group, "_b").agg(F.sum("_neg").alias("_bn"))
+    offsets = buckets.select(*group, "_b", F.coalesce(
+        F.sum("_bn").over(Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0.0)).alias("_off"))
+    w = Window.partitionBy(*group, "_b").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    within = ranged.withColumn("_in", F.coalesce(F.sum("_neg").over(w), F.lit(0.0)))
+    ranked = within.join(offsets, on=group + ["_b"], how="inner")
     agg = ranked.groupBy(*group).agg(
         F.sum("_pos").cast("bigint").alias("positives"),
         F.sum("_neg").cast("bigint").alias("negatives"),
-        F.sum(F.col("_pos") * (F.col("_neg_below") + F.col("_neg") / 2)).alias("_u"),
+        F.sum(F.col("_pos") * (F.col("_off") + F.col("_in") + F.col("_neg") / 2)).alias("_u"),
     )
     return agg.select(
         *group, "positives", "negatives",

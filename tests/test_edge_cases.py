@@ -200,3 +200,15 @@ def test_row_index_is_dense_and_ordered(spark):
         got = sorted((r.ts, r[INDEX], r.n) for r in out if r.symbol == s)
         assert [i for _, i, _ in got] == list(range(500))
         assert {n for _, _, n in got} == {500}
+
+
+def test_auc_matches_pairwise_count_across_range_partitions(spark):
+    rnd = random.Random(11)
+    data = [("g%d" % (i % 3), rnd.randint(0, 1), float(rnd.randint(0, 40))) for i in range(900)]
+    df = spark.createDataFrame(data, "grp string, label int, score double")
+    got = {r.grp: r.roc_auc for r in M.roc_auc(df, ["grp"], partitions=7).collect()}
+    for g in ("g0", "g1", "g2"):
+        pos = [s for gg, y, s in data if gg == g and y == 1]
+        neg = [s for gg, y, s in data if gg == g and y == 0]
+        u = sum(1.0 if p > q else 0.5 if p == q else 0.0 for p in pos for q in neg)
+        assert math.isclose(got[g], u / (len(pos) * len(neg)))
