@@ -43,6 +43,7 @@ from barforge.spec import (
 KEY = list(SERIES_KEY)
 DETAIL_COLUMNS = KEY + ["model", "fold"] + list(EXTENT_COLUMNS) + list(METRIC_COLUMNS)
 _PREDICTIONS: dict[tuple, DataFrame] = {}
+_FINAL: dict[tuple, PipelineModel] = {}
 
 
 def _spec_key(spec: MD.ModelSpec) -> tuple:
@@ -200,16 +201,26 @@ def _series_rows(df: DataFrame, symbol: str, interval_name: str) -> DataFrame:
 
 
 def final_models(rows: DataFrame, series: list[tuple[str, str]], names: list[str],
-                 workers: int = 8) -> dict[tuple[str, str, str], PipelineModel]:
-    """Each listed classifier fitted on all labelled rows of each listed series."""
-    jobs = [(s, i, n) for s, i in series for n in names]
+                 workers: int = 8, tag: tuple | None = None,
+                 jobs: list[tuple[str, str, str]] | None = None) -> dict[tuple[str, str, str], PipelineModel]:
+    """Each listed classifier fitted on all labelled rows of each listed series.
+
+    With ``tag`` (identifying the input rows), fits are kept for the session
+    and reused by later calls with the same tag.
+    """
+    jobs = jobs if jobs is not None else [(s, i, n) for s, i in series for n in names]
+    todo = [j for j in jobs if tag is None or tag + j not in _FINAL]
 
     def task(job):
         s, i, n = job
         return lambda: MD.fit(_series_rows(rows, s, i), spec_for(n))
 
-    fitted = MD.run_parallel([task(j) for j in jobs], workers)
-    return dict(zip(jobs, fitted))
+    fitted = dict(zip(todo, MD.run_parallel([task(j) for j in todo], workers)))
+    if tag is not None:
+        for j, m in fitted.items():
+            _FINAL[tag + j] = m
+        return {j: _FINAL[tag + j] for j in jobs}
+    return fitted
 
 
 def model_forecast(model: PipelineModel, latest: DataFrame, name: str) -> DataFrame:
@@ -222,12 +233,12 @@ def model_forecast(model: PipelineModel, latest: DataFrame, name: str) -> DataFr
     return FC.with_windows(rows).select(*FC.FORECAST_COLUMNS)
 
 
-def forecasts(rows: DataFrame, features: DataFrame, labels: DataFrame) -> DataFrame:
+def forecasts(rows: DataFrame, features: DataFrame, labels: DataFrame, tag: tuple | None = None) -> DataFrame:
     """Baseline and every classifier's forecast for each trainable series' newest complete bar."""
     latest = FC.latest_complete_rows(features, keep=["iso"] + list(MODEL_FEATURES))
     series = trainable_series(labels)
     out = FC.baseline_forecast(latest.where(_series_filter(series)))
-    fitted = final_models(rows, series, list(CLASSIFIERS))
+    fitted = final_models(rows, series, list(CLASSIFIERS), tag=tag)
     for (s, i, n), model in fitted.items():
         out = out.unionByName(model_forecast(model, _series_rows(latest, s, i), n))
     return out
@@ -238,7 +249,7 @@ def forecast_newest_bar(spark: SparkSession, folder: str) -> DataFrame:
     bars = clean_bars(spark, folder)
     rows = LJ.training_rows(spark, folder)
     feats = feature_rows(bars)
-    return materialize(forecasts(rows, feats, rows))
+    return materialize(forecasts(rows, feats, rows, tag=(spark.sparkContext.applicationId, folder)))
 
 
 def bundle_metadata(symbol: str, interval_name: str, model: str, best_overall: str) -> dict:
@@ -282,9 +293,8 @@ def fit_best_models(spark: SparkSession, folder: str, root: str | None = None,
     overall = {(r.symbol, r.interval_name): r.model for r in board.where("best_overall").collect()}
     root = root or scratch_folder(spark, "bundles")
     out = []
-    fitted = MD.run_parallel([
-        (lambda s=s, i=i, n=n: MD.fit(_series_rows(rows, s, i), spec_for(n))) for (s, i), n in sorted(best.items())
-    ], 8)
+    models = final_models(rows, [], [], tag=tag, jobs=[(s, i, n) for (s, i), n in sorted(best.items())])
+    fitted = [models[(s, i, n)] for (s, i), n in sorted(best.items())]
     for ((s, i), n), model in zip(sorted(best.items()), fitted):
         path = os.path.join(root, f"symbol={s}", f"interval_name={i}")
         save_bundle(spark, model, list(MODEL_FEATURES), bundle_metadata(s, i, n, overall[(s, i)]), path)

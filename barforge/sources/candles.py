@@ -18,16 +18,17 @@ def read_candles(spark: SparkSession, path: str) -> DataFrame:
 
 
 def latest_deliveries(candles: DataFrame, order: str = "arrival_id") -> DataFrame:
-    """The latest delivery of each bar key, by ``order``.
+    """The latest delivery of each bar key, by ``order`` (unique per key).
 
-    A grouped ``max_by`` over a struct: partial aggregation on the map side,
-    so a repeatedly revised key never gathers all its deliveries in one place.
+    One ``max_by`` per column on a primitive order key: a hash aggregation
+    with partial aggregation on the map side, so a repeatedly revised key
+    never gathers all its deliveries in one place and nothing is sorted.
     """
     value_cols = [c for c in candles.columns if c not in BAR_KEY]
     latest = candles.groupBy(*BAR_KEY).agg(
-        F.max_by(F.struct(*[F.col(c) for c in value_cols]), F.col(order)).alias("_row")
+        *[(F.max(order) if c == order else F.max_by(c, F.col(order))).alias(c) for c in value_cols]
     )
-    return latest.select(*BAR_KEY, *[F.col(f"_row.{c}").alias(c) for c in value_cols])
+    return latest.select(*BAR_KEY, *value_cols)
 
 
 def latest_bars(candles: DataFrame) -> DataFrame:
