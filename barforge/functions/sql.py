@@ -1,4 +1,4 @@
-"""Helpers that write the reference SQL (DuckDB dialect) used to test queries.
+"""Helpers that write the cross-check SQL (DuckDB dialect) used to test queries.
 
 The SQL restates each query's definition in plain window and group-by
 terms over the raw tables, as an independent statement of what the Spark

@@ -196,7 +196,7 @@ def ema_truncated_history(bars: DataFrame, history_rows: int = 512,
 
 
 def feature_sql(bars_sql: str) -> str:
-    """Reference SQL of the 46-column feature table over the bars of ``bars_sql``."""
+    """Cross-check SQL of the 46-column feature table over the bars of ``bars_sql``."""
     from barforge.functions import sql as S
 
     def r16(fn: str, x: str) -> str:

@@ -67,7 +67,7 @@ def fold_extents(assigned: DataFrame) -> DataFrame:
 
 
 def folds_sql(labels_sql: str, k: int = N_FOLDS, gap: int = FOLD_GAP) -> str:
-    """Reference SQL: fold memberships of the labelled rows of ``labels_sql``."""
+    """Cross-check SQL: fold memberships of the labelled rows of ``labels_sql``."""
     return f"""
 WITH lab AS (
   SELECT *, row_number() OVER (PARTITION BY symbol, interval_name ORDER BY ts) - 1 AS i,

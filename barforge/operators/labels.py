@@ -71,7 +71,7 @@ def direction_labels(features: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS)
 
 
 def label_sql(features_sql: str, horizon: int = HORIZON_BARS, dead_zone: float = DEAD_ZONE) -> str:
-    """Reference SQL: complete rows of ``features_sql`` with the five label columns."""
+    """Cross-check SQL: complete rows of ``features_sql`` with the five label columns."""
     from barforge.functions import sql as S
 
     complete = " AND ".join(S.finite(c) if c not in ("iso",) else f"{c} IS NOT NULL" for c in FEATURE_COLUMNS)

@@ -191,7 +191,7 @@ def series_profile(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL ---------------------------------------------------------------
+# Cross-check SQL ---------------------------------------------------------------
 
 _LABELLED_FULL_SQL = L.label_sql(BAR_FEATURES_SQL)
 DIRECTION_LABELS_SQL = f"SELECT {', '.join(L.LABEL_OUTPUT)} FROM ({_LABELLED_FULL_SQL})"

@@ -47,7 +47,7 @@ def bars_from_candles(candles: DataFrame) -> DataFrame:
     return latest_bars(candles).drop("arrival_id")
 
 
-# Reference SQL: the latest delivery per bar key, kept only with finite OHLCV.
+# Cross-check SQL: the latest delivery per bar key, kept only with finite OHLCV.
 LATEST_BARS_SQL = """
 SELECT symbol, interval_name, ts, iso, open, high, low, close, volume, trades, arrival_id
 FROM (

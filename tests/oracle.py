@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over a table folder and compare with Spark output."""
+"""Run cross-check SQL in DuckDB over a table folder and compare with Spark output."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Feature queries against their reference SQL, and hand-checked series."""
+"""Feature queries against their cross-check SQL, and hand-checked series."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_cross_check_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sql, sf001), KEY, rel=1e-8, abs_=1e-9)
 
 
