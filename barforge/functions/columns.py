@@ -26,9 +26,14 @@ def safe_div(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
 
 
 def finite(c: ColumnOrName) -> Column:
-    """True when ``c`` is a non-NULL, non-NaN, finite number."""
+    """True when ``c`` is a non-NULL, non-NaN, finite number.
+
+    ``x - x`` is 0 exactly for finite values, NaN for NaN and infinities and
+    NULL for NULL, so one comparison covers all cases and keeps wide
+    filters small enough for whole-stage code generation.
+    """
     x = _col(c).cast("double")
-    return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
+    return F.coalesce((x - x) == F.lit(0.0), F.lit(False))
 
 
 def finite_or_null(c: ColumnOrName) -> Column:

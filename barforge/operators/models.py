@@ -30,7 +30,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge.spec import (
@@ -170,26 +170,50 @@ def run_parallel(tasks, workers: int = 4):
         return list(pool.map(lambda t: t(), tasks))
 
 
-def fold_predictions(folded: DataFrame, spec: ModelSpec, groups: list[tuple], workers: int = 4) -> DataFrame:
+def write_parts(spark, parts, root: str) -> DataFrame | None:
+    """Write each result DataFrame to its own folder under ``root`` and read them back as one.
+
+    Keeps plans small however many fits there are, and each folder is
+    written by one task set, so concurrent writers never share a folder.
+    """
+    import os
+
+    paths = []
+    for k, part in enumerate(parts):
+        if part is None:
+            continue
+        path = os.path.join(root, f"part-{k:06d}")
+        part.write.mode("overwrite").parquet(path)
+        paths.append(path)
+    return spark.read.parquet(*paths) if paths else None
+
+
+def fold_predictions(folded_path: str, spec: ModelSpec, groups: list[tuple], out_root: str,
+                     workers: int = 4) -> DataFrame | None:
     """Test-row predictions of fresh per-(series, fold) fits, for every group listed.
 
-    ``folded`` holds fold memberships with features, ``label`` and ``role``;
-    ``groups`` lists ``(symbol, interval_name, fold)``.
+    ``folded_path`` holds fold memberships (features, ``label``, ``role``)
+    as Parquet partitioned by series, so each fit reads only its series;
+    ``groups`` lists ``(symbol, interval_name, fold)``.  Each fit writes its
+    predictions under ``out_root`` and the union is read back once.
     """
-    def task(g):
+    import os
+
+    spark = SparkSession.getActiveSession()
+
+    def task(k, g):
         def run():
             sym, itv, fold = g
-            rows = folded.where((F.col("symbol") == sym) & (F.col("interval_name") == itv) & (F.col("fold") == fold))
+            rows = spark.read.parquet(folded_path).where(
+                (F.col("symbol") == sym) & (F.col("interval_name") == itv) & (F.col("fold") == fold))
             train = rows.where(F.col("role") == "train")
             test = rows.where(F.col("role") == "test")
             model = fit(train, spec)
-            return score(model, test).select(*KEY, "fold", "ts", "label", "prediction", "prob_up", "prob_down")
+            out = score(model, test).select(*KEY, "fold", "ts", "label", "prediction", "prob_up", "prob_down")
+            path = os.path.join(out_root, f"part-{k:06d}")
+            out.write.mode("overwrite").parquet(path)
+            return path
         return run
 
-    parts = run_parallel([task(g) for g in groups], workers)
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    paths = run_parallel([task(k, g) for k, g in enumerate(groups)], workers)
+    return spark.read.parquet(*paths) if paths else None

@@ -65,22 +65,38 @@ def trainable_series(labels: DataFrame) -> list[tuple[str, str]]:
     return [(r.symbol, r.interval_name) for r in t.select(*KEY).collect()]
 
 
-def _series_filter(series: list[tuple[str, str]]) -> F.Column:
-    cond = F.lit(False)
-    for s, i in series:
-        cond = cond | ((F.col("symbol") == s) & (F.col("interval_name") == i))
-    return cond
+# Up to this many series keys are broadcast for a semi-join; beyond it the
+# join is shuffled (with adaptive skew handling).
+BROADCAST_SERIES_LIMIT = 100_000
+
+
+def only_series(df: DataFrame, series: list[tuple[str, str]]) -> DataFrame:
+    """Rows of the listed series, by a semi-join on a small key table."""
+    spark = df.sparkSession
+    keys = spark.createDataFrame(series, "symbol string, interval_name string") if series else \
+        spark.createDataFrame([], "symbol string, interval_name string")
+    if len(series) <= BROADCAST_SERIES_LIMIT:
+        keys = F.broadcast(keys)
+    return df.join(keys, on=KEY, how="left_semi")
 
 
 def cv_predictions(folded: DataFrame, series: list[tuple[str, str]], spec: MD.ModelSpec,
                    cache_key: tuple | None = None, workers: int = 8) -> DataFrame | None:
-    """Test-row predictions of ``spec`` on every fold of the listed series."""
+    """Test-row predictions of ``spec`` on every fold of the listed series.
+
+    The fold table of those series is written once, partitioned by series,
+    so every fit reads only its own series' files.
+    """
     if cache_key is not None and cache_key in _PREDICTIONS:
         return _PREDICTIONS[cache_key]
-    groups = [tuple(r) for r in folded.where(_series_filter(series)).select(*KEY, "fold").distinct().collect()]
-    pred = MD.fold_predictions(folded, spec, sorted(groups), workers=workers)
-    if pred is not None:
-        pred = materialize(pred)
+    spark = folded.sparkSession
+    root = scratch_folder(spark, "cv-" + spec.name.lower().replace(" ", "-"))
+    ready = only_series(folded, series)
+    folded_path = os.path.join(root, "folds")
+    ready.write.partitionBy(*KEY).parquet(folded_path)
+    groups = [tuple(r) for r in spark.read.parquet(folded_path).select(*KEY, "fold").distinct().collect()]
+    pred = MD.fold_predictions(folded_path, spec, sorted(groups), os.path.join(root, "predictions"),
+                               workers=workers)
     if cache_key is not None:
         _PREDICTIONS[cache_key] = pred
     return pred
@@ -133,7 +149,7 @@ def walk_forward_cv_from(spark: SparkSession, rows: DataFrame, folded: DataFrame
                          specs: list[MD.ModelSpec] | None = None) -> DataFrame:
     """Baseline plus every classifier on every fold of every cv-ready series."""
     series = ready_series(rows)
-    ready = folded.where(_series_filter(series))
+    ready = only_series(folded, series)
     base = TR.momentum_prediction(ready)
     counts = M.confusion_counts(base.where(F.col("role") == "test"), KEY + ["fold"])
     parts = [LJ.fold_metrics(counts, FD.fold_extents(ready), BASELINE_MODEL)]
@@ -172,26 +188,39 @@ def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     return leaderboard(walk_forward_cv(spark, folder))
 
 
+def best_classifier_reports(spark: SparkSession, board: DataFrame, folded: DataFrame,
+                            series: list[tuple[str, str]], tag: tuple) -> DataFrame:
+    """Last-fold classification report of each series' best classifier.
+
+    The fold-5 predictions of every classifier are tagged with the model
+    name, semi-joined with the (series, best classifier) pairs and counted
+    in one grouped pass.
+    """
+    best = board.where("best_classifier").select(*KEY, "model")
+    preds = []
+    for name in CLASSIFIERS:
+        spec = spec_for(name)
+        pred = cv_predictions(folded, series, spec, tag + (_spec_key(spec),))
+        if pred is not None:
+            preds.append(pred.where(F.col("fold") == N_FOLDS).withColumn("model", F.lit(name)))
+    if not preds:
+        return spark.createDataFrame([], "symbol string, interval_name string, model string, row_label string, "
+                                         "precision double, recall double, f1_score double, support bigint")
+    pred = preds[0]
+    for p in preds[1:]:
+        pred = pred.unionByName(p)
+    chosen = pred.join(F.broadcast(best) if len(series) <= BROADCAST_SERIES_LIMIT else best,
+                       on=KEY + ["model"], how="left_semi")
+    rep = M.classification_report(M.confusion_counts(chosen, KEY + ["model"]), KEY + ["model"])
+    return rep.select(*KEY, "model", "row_label", "precision", "recall", "f1_score", "support")
+
+
 def best_model_classification_report(spark: SparkSession, folder: str) -> DataFrame:
     """Classification report of each series' best classifier on its last fold."""
     rows, folded, series = _folded_and_series(spark, folder)
     tag = (spark.sparkContext.applicationId, folder)
-    best = leaderboard(walk_forward_cv_from(spark, rows, folded, tag)).where("best_classifier")
-    reports = []
-    for r in best.select(*KEY, "model").collect():
-        spec = spec_for(r.model)
-        pred = cv_predictions(folded, series, spec, tag + (_spec_key(spec),))
-        last = pred.where((F.col("symbol") == r.symbol) & (F.col("interval_name") == r.interval_name)
-                          & (F.col("fold") == N_FOLDS))
-        rep = M.classification_report(M.confusion_counts(last, KEY), KEY).withColumn("model", F.lit(r.model))
-        reports.append(rep.select(*KEY, "model", "row_label", "precision", "recall", "f1_score", "support"))
-    if not reports:
-        return spark.createDataFrame([], "symbol string, interval_name string, model string, row_label string, "
-                                         "precision double, recall double, f1_score double, support bigint")
-    out = reports[0]
-    for p in reports[1:]:
-        out = out.unionByName(p)
-    return out
+    board = leaderboard(walk_forward_cv_from(spark, rows, folded, tag))
+    return best_classifier_reports(spark, board, folded, series, tag)
 
 
 # Final fits, bundles and forecasts -------------------------------------------------
@@ -235,13 +264,13 @@ def model_forecast(model: PipelineModel, latest: DataFrame, name: str) -> DataFr
 
 def forecasts(rows: DataFrame, features: DataFrame, labels: DataFrame, tag: tuple | None = None) -> DataFrame:
     """Baseline and every classifier's forecast for each trainable series' newest complete bar."""
-    latest = FC.latest_complete_rows(features, keep=["iso"] + list(MODEL_FEATURES))
+    latest = materialize(FC.latest_complete_rows(features, keep=["iso"] + list(MODEL_FEATURES)))
     series = trainable_series(labels)
-    out = FC.baseline_forecast(latest.where(_series_filter(series)))
+    base = FC.baseline_forecast(only_series(latest, series))
     fitted = final_models(rows, series, list(CLASSIFIERS), tag=tag)
-    for (s, i, n), model in fitted.items():
-        out = out.unionByName(model_forecast(model, _series_rows(latest, s, i), n))
-    return out
+    root = scratch_folder(rows.sparkSession, "forecasts")
+    parts = [base] + [model_forecast(model, _series_rows(latest, s, i), n) for (s, i, n), model in fitted.items()]
+    return MD.write_parts(rows.sparkSession, parts, root).select(*FC.FORECAST_COLUMNS)
 
 
 def forecast_newest_bar(spark: SparkSession, folder: str) -> DataFrame:
@@ -320,14 +349,12 @@ def score_with_bundles(spark: SparkSession, bundles: DataFrame, latest: DataFram
             raise ValueError(f"bundle {b.bundle_path} needs missing features {missing}")
         rows = _series_rows(latest, b.symbol, b.interval_name).select(*KEY, "ts", "iso", *features)
         parts.append(model_forecast(model, rows, meta["best_ml_model"]))
-    if not parts:
+    out = MD.write_parts(spark, parts, scratch_folder(spark, "bundle-scores"))
+    if out is None:
         return spark.createDataFrame([], ", ".join(
             f"{c} {'bigint' if c == 'ts' else 'double' if c.startswith('prob') else 'timestamp' if c.startswith(('input', 'forecast')) else 'string'}"
             for c in FC.FORECAST_COLUMNS))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return out.select(*FC.FORECAST_COLUMNS)
 
 
 def score_latest_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -402,18 +429,14 @@ def train_and_evaluate(spark: SparkSession, store: DataFrame, root: str) -> Data
     best = {(r.symbol, r.interval_name): r.model for r in board.where("best_classifier").collect()}
     overall = {(r.symbol, r.interval_name): r.model for r in board.where("best_overall").collect()}
     series = ready_series(rows)
-    reports = []
-    for (s, i), n in sorted(best.items()):
-        spec = spec_for(n)
-        pred = cv_predictions(folded, series, spec, tag + (_spec_key(spec),))
-        last = pred.where((F.col("symbol") == s) & (F.col("interval_name") == i) & (F.col("fold") == N_FOLDS))
-        reports.append(M.classification_report(M.confusion_counts(last, KEY), KEY).withColumn("model", F.lit(n)))
-        model = MD.fit(_series_rows(rows, s, i), spec)
-        save_bundle(spark, model, list(MODEL_FEATURES), bundle_metadata(s, i, n, overall[(s, i)]),
+    best_classifier_reports(spark, board, folded, series, tag).write.mode("overwrite").json(
+        os.path.join(root, "classification_report"))
+    jobs = [(s, i, n) for (s, i), n in sorted(best.items())]
+    fitted = final_models(rows, [], [], tag=tag, jobs=jobs)
+    for (s, i, n) in jobs:
+        save_bundle(spark, fitted[(s, i, n)], list(MODEL_FEATURES), bundle_metadata(s, i, n, overall[(s, i)]),
                     os.path.join(root, "bundles", f"symbol={s}", f"interval_name={i}"))
-    for k, rep in enumerate(reports):
-        rep.write.mode("overwrite" if k == 0 else "append").json(os.path.join(root, "classification_report"))
-    fc = forecasts(rows, labelled, labelled)
+    fc = forecasts(rows, labelled, labelled, tag=tag)
     write_reports(detail, summary, fc, root)
     return detail
 
