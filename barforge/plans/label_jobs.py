@@ -332,8 +332,8 @@ SELECT symbol, interval_name, 'Random Walk' AS model, ts,
   CASE WHEN window_return > 0 THEN 0.0 ELSE 1.0 END AS prob_down,
   CASE WHEN window_return > 0 THEN 1.0 ELSE 0.0 END AS prob_up,
   'Baseline hard prediction' AS note,
-  make_timestamp((ts - 15 * st) * 1000000) AS input_from, make_timestamp(ts * 1000000) AS input_to,
-  make_timestamp(ts * 1000000) AS forecast_from, make_timestamp((ts + 16 * st) * 1000000) AS forecast_to
+  to_timestamp(ts - 15 * st) AS input_from, to_timestamp(ts) AS input_to,
+  to_timestamp(ts) AS forecast_from, to_timestamp(ts + 16 * st) AS forecast_to
 FROM (SELECT *, CASE interval_name WHEN '15m' THEN 900 WHEN '1h' THEN 3600 WHEN '4h' THEN 14400 END AS st
       FROM ({LATEST_COMPLETE_ROW_SQL}))
 """

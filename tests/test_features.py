@@ -37,8 +37,9 @@ def test_odd_tables(spark, odd):
     assert_same(J.bar_features(spark, odd), duck(J.BAR_FEATURES_SQL, odd), KEY, rel=1e-8, abs_=1e-9)
 
 
-def ramp(spark, n=120, close=lambda i: 100.0 + i, volume=lambda i: 10.0, skip=()):
-    rows = [("R", "15m", 1704067200 + 900 * i, close(i) - 0.5, close(i) + 1, close(i) - 1, close(i),
+def ramp(spark, n=120, close=lambda i: 100.0 + i, volume=lambda i: 10.0, skip=(), spread=(0.5, 1.0, 1.0)):
+    o, h, lo = spread
+    rows = [("R", "15m", 1704067200 + 900 * i, close(i) - o, close(i) + h, close(i) - lo, close(i),
              volume(i), 5) for i in range(n) if i not in skip]
     df = spark.createDataFrame(
         rows, "symbol string, interval_name string, ts bigint, open double, high double, low double, "
@@ -69,10 +70,12 @@ def test_ramp_values_any_block(spark, block):
 
 
 def test_flat_and_falling(spark):
-    flat = by_i(feat.feature_rows(ramp(spark, close=lambda i: 100.0)))
+    flat = by_i(feat.feature_rows(ramp(spark, close=lambda i: 100.0, spread=(0.0, 0.0, 0.0))))
     assert all(flat[i].RSI == 50.0 for i in range(14, 120))
     assert flat[13].RSI is None
     assert all(flat[i].close_position is None for i in range(120))
+    assert all(flat[i].up_candle == 0 for i in range(120))
+    assert not any(all(flat[i][c] is not None for c in feat.FEATURE_COLUMNS) for i in range(120))
     falling = by_i(feat.feature_rows(ramp(spark, close=lambda i: 300.0 - i)))
     assert all(falling[i].RSI == 0.0 for i in range(14, 120))
 
