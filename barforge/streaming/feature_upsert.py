@@ -11,10 +11,12 @@ Each micro-batch (``foreachBatch``):
    seed the EMA recursions;
 4. replaces the touched series' rows from that bar on in the feature table.
 
-Rows before the earliest change are kept as stored, so a revised or late
-bar updates its own row and every later row that depends on it.  Writes go
-through a staging folder and replace whole series partitions, so a batch
-replayed after a restart produces the same tables.
+Both tables are partitioned by series and month; a batch rewrites only the
+months it touches (deliveries) or that follow its earliest change
+(features).  Rows before the earliest change are kept as stored, so a
+revised or late bar updates its own row and every later row that depends on
+it.  Writes go through a staging folder and replace whole partitions, so a
+batch replayed after a restart produces the same tables.
 """
 
 from __future__ import annotations
@@ -34,32 +36,39 @@ from barforge.sources.candles import CANDLE_COLUMNS, latest_deliveries
 from barforge.spec import BAR_KEY, FEATURE_COLUMNS, LONGEST_LOOKBACK, PRICE_COLUMNS, SERIES_KEY
 
 KEY = list(SERIES_KEY)
+MONTH = "month"
+PARTS = KEY + [MONTH]
 FEATURE_TABLE_COLUMNS = list(BAR_KEY) + list(FEATURE_COLUMNS) + [INDEX]
 
 
+def _month(df: DataFrame) -> DataFrame:
+    return df.withColumn(MONTH, F.date_format(F.timestamp_seconds(F.col("ts")), "yyyy-MM"))
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _replace_series(spark: SparkSession, df: DataFrame, path: str, staging_root: str) -> None:
-    """Replace the series partitions present in ``df`` (written via a staging folder)."""
+def _replace_partitions(spark: SparkSession, df: DataFrame, path: str, staging_root: str) -> None:
+    """Replace the (series, month) partitions present in ``df`` (written via a staging folder)."""
     stage = os.path.join(staging_root, f"stage-{uuid.uuid4().hex}")
-    df.write.mode("overwrite").partitionBy(*KEY).parquet(stage)
+    _month(df).write.mode("overwrite").partitionBy(*PARTS).parquet(stage)
     staged = spark.read.parquet(stage)
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        staged.write.mode("overwrite").partitionBy(*KEY).parquet(path)
+        staged.write.mode("overwrite").partitionBy(*PARTS).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
 
-def _read_series(spark: SparkSession, path: str, series: DataFrame, columns: list[str]) -> DataFrame | None:
+def _read_parts(spark: SparkSession, path: str, keys: DataFrame, on: list[str], columns: list[str]) -> DataFrame | None:
+    """Stored rows of the partitions matching ``keys`` on ``on`` (series, or series and month)."""
     if not _exists(spark, path):
         return None
-    return spark.read.parquet(path).join(series, on=KEY, how="left_semi").select(*columns)
+    return spark.read.parquet(path).join(keys, on=on, how="left_semi").select(*columns)
 
 
 def update_features(spark: SparkSession, batch: DataFrame, root: str, block_rows: int = 2048) -> None:
@@ -68,19 +77,23 @@ def update_features(spark: SparkSession, batch: DataFrame, root: str, block_rows
     features_path = os.path.join(root, "features")
     staging = os.path.join(root, "staging")
     incoming = latest_deliveries(batch.select(*CANDLE_COLUMNS))
-    incoming = materialize(incoming)
+    incoming = materialize(_month(incoming))
     series = incoming.select(*KEY).distinct()
     if series.limit(1).count() == 0:
         return
-    old = _read_series(spark, deliveries_path, series, list(CANDLE_COLUMNS))
-    both = incoming if old is None else old.unionByName(incoming)
+    months = incoming.select(*PARTS).distinct()
+    old = _read_parts(spark, deliveries_path, months, PARTS, list(CANDLE_COLUMNS))
+    fresh_deliveries = incoming.drop(MONTH)
+    both = fresh_deliveries if old is None else old.unionByName(fresh_deliveries)
     merged = materialize(latest_deliveries(both))
     changed = merged.join(incoming.select(*BAR_KEY, "arrival_id"), on=list(BAR_KEY) + ["arrival_id"], how="left_semi")
-    starts = changed.groupBy(*KEY).agg(F.min("ts").alias("_start"))
-    _replace_series(spark, merged.select(*CANDLE_COLUMNS), deliveries_path, staging)
+    starts = materialize(changed.groupBy(*KEY).agg(F.min("ts").alias("_start")))
+    _replace_partitions(spark, merged.select(*CANDLE_COLUMNS), deliveries_path, staging)
 
-    bars = merged.where(all_finite(PRICE_COLUMNS)).drop("arrival_id")
-    stored = _read_series(spark, features_path, series, FEATURE_TABLE_COLUMNS)
+    current = _read_parts(spark, deliveries_path, series, KEY, list(CANDLE_COLUMNS))
+    bars = current.join(starts, on=KEY, how="inner").where(F.col("ts") >= F.col("_start")).drop("_start")
+    bars = bars.where(all_finite(PRICE_COLUMNS)).drop("arrival_id")
+    stored = _read_parts(spark, features_path, series, KEY, FEATURE_TABLE_COLUMNS)
     if stored is not None:
         stored = stored.join(starts, on=KEY, how="inner")
         before = stored.where(F.col("ts") < F.col("_start"))
@@ -89,12 +102,13 @@ def update_features(spark: SparkSession, batch: DataFrame, root: str, block_rows
                             F.col("_s.EMA26").alias("_e26"), F.col("_s.MACD_signal").alias("_sig"))
         carried = before.join(state, on=KEY, how="inner").where(F.col(INDEX) >= F.col("_p") - (LONGEST_LOOKBACK - 1))
         carried = carried.select(*BAR_KEY, "iso", *PRICE_COLUMNS, "trades", INDEX)
-        kept = before.select(*FEATURE_TABLE_COLUMNS)
+        start_month = F.date_format(F.timestamp_seconds(F.col("_start")), "yyyy-MM")
+        kept = _month(before).where(F.col(MONTH) >= start_month).select(*FEATURE_TABLE_COLUMNS)
     else:
         state = None
         carried = None
         kept = None
-    fresh = bars.join(starts, on=KEY, how="inner").where(F.col("ts") >= F.col("_start")).drop("_start")
+    fresh = bars
     offsets = starts.select(*KEY)
     if state is not None:
         offsets = offsets.join(state.select(*KEY, "_p"), on=KEY, how="left")
@@ -112,7 +126,7 @@ def update_features(spark: SparkSession, batch: DataFrame, root: str, block_rows
     out = feats.select(*FEATURE_TABLE_COLUMNS)
     if kept is not None:
         out = kept.unionByName(out)
-    _replace_series(spark, out, features_path, staging)
+    _replace_partitions(spark, out, features_path, staging)
 
 
 def _continue_emas(spark: SparkSession, feats: DataFrame, state: DataFrame | None, block_rows: int) -> DataFrame:

@@ -50,8 +50,11 @@ def assert_same(spark_df, expected: pd.DataFrame, key: list[str], rel: float = 1
     got = spark_df.toPandas()
     cols = list(spark_df.columns)
     assert set(cols) == set(expected.columns), (cols, list(expected.columns))
-    g = sorted(rows_of(got, cols), key=lambda r: tuple(str(x) for x in (r[cols.index(k)] for k in key)))
-    e = sorted(rows_of(expected, cols), key=lambda r: tuple(str(x) for x in (r[cols.index(k)] for k in key)))
+    def order(r):
+        return tuple(str(r[cols.index(k)]) for k in key) + tuple(str(x) for x in r)
+
+    g = sorted(rows_of(got, cols), key=order)
+    e = sorted(rows_of(expected, cols), key=order)
     assert len(g) == len(e), (len(g), len(e))
     for a, b in zip(g, e):
         for c, x, y in zip(cols, a, b):
