@@ -59,12 +59,18 @@ def interval_seconds(interval: ColumnOrName = "interval_name") -> Column:
     return expr.cast("bigint")
 
 
-def roll(agg: Callable[[Column], Column], x: ColumnOrName, n: int, window: WindowSpec) -> Column:
+def roll(agg: Callable[[Column], Column], x: ColumnOrName, n: int, window: WindowSpec,
+         position: ColumnOrName | None = None) -> Column:
     """Aggregate of ``x`` over the current and ``n - 1`` previous rows.
 
     NULL unless all ``n`` rows exist and carry a non-NULL ``x``, which is the
     rule of a full-window rolling statistic. ``window`` must be ordered.
+    For an ``x`` that is never NULL, pass the row's 0-based ``position`` in
+    its series: the window is then full exactly when ``position >= n - 1``,
+    which saves a second windowed count.
     """
     frame = window.rowsBetween(1 - n, 0)
     xc = _col(x)
+    if position is not None:
+        return F.when(_col(position) >= n - 1, agg(xc).over(frame))
     return F.when(F.count(xc).over(frame) == n, agg(xc).over(frame))

@@ -56,6 +56,7 @@ def _windowed_features(rows: DataFrame) -> DataFrame:
     """All non-EMA features, on blocked rows (copies included)."""
     w = block_window()
     close, open_, high, low, volume = (F.col(c) for c in ("close", "open", "high", "low", "volume"))
+    pos = F.col(INDEX)
     prev_close = F.lag(close, 1).over(w)
     layer1 = rows.select(
         "*",
@@ -65,19 +66,19 @@ def _windowed_features(rows: DataFrame) -> DataFrame:
         F.when(close > open_, F.lit(1)).otherwise(F.lit(0)).cast("int").alias("up_candle"),
         (safe_div(close, prev_close) - 1).alias("close_return_1"),
         (close - prev_close).alias("_d"),
-        F.lag(open_, W - 1).over(w).alias("window_open"),
-        roll(F.max, high, W, w).alias("window_high"),
-        roll(F.min, low, W, w).alias("window_low"),
+        F.when(pos >= W - 1, F.lag(open_, W - 1).over(w)).alias("window_open"),
+        roll(F.max, high, W, w, pos).alias("window_high"),
+        roll(F.min, low, W, w, pos).alias("window_low"),
         close.alias("window_close"),
-        roll(F.sum, volume, W, w).alias("window_volume_sum"),
-        roll(F.avg, volume, W, w).alias("window_volume_mean"),
-        roll(F.stddev_samp, volume, W, w).alias("window_volume_std"),
+        roll(F.sum, volume, W, w, pos).alias("window_volume_sum"),
+        roll(F.avg, volume, W, w, pos).alias("window_volume_mean"),
+        roll(F.stddev_samp, volume, W, w, pos).alias("window_volume_std"),
         (safe_div(volume, F.lag(volume, 1).over(w)) - 1).alias("volume_change"),
-        roll(F.avg, close, 7, w).alias("MA7"),
-        roll(F.avg, close, 25, w).alias("MA25"),
-        roll(F.avg, close, 99, w).alias("MA99"),
-        roll(F.avg, close, 20, w).alias("_bb_m"),
-        roll(F.stddev_samp, close, 20, w).alias("_bb_s"),
+        roll(F.avg, close, 7, w, pos).alias("MA7"),
+        roll(F.avg, close, 25, w, pos).alias("MA25"),
+        roll(F.avg, close, 99, w, pos).alias("MA99"),
+        roll(F.avg, close, 20, w, pos).alias("_bb_m"),
+        roll(F.stddev_samp, close, 20, w, pos).alias("_bb_s"),
     )
     r = F.col("close_return_1")
     gain, loss = _gain_loss(F.col("_d"))
@@ -87,7 +88,7 @@ def _windowed_features(rows: DataFrame) -> DataFrame:
         roll(F.stddev_samp, r, W, w).alias("std_15m_return"),
         roll(F.max, r, W, w).alias("max_15m_return"),
         roll(F.min, r, W, w).alias("min_15m_return"),
-        roll(F.avg, F.col("up_candle"), W, w).alias("up_candle_ratio"),
+        roll(F.avg, F.col("up_candle"), W, w, pos).alias("up_candle_ratio"),
         roll(F.stddev_samp, r, 32, w).alias("volatility_32"),
         roll(F.avg, gain, 14, w).alias("_g"),
         roll(F.avg, loss, 14, w).alias("_l"),
