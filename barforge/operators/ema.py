@@ -111,3 +111,76 @@ def with_ema(
         )
     drop = [blk, pos] + [c for _, _, out, _, _ in params for c in (f"_z_{out}", f"_c_{out}")]
     return out_df.drop(*drop)
+
+
+def _fan(summary: DataFrame, key: list[str], blk: str, cols: list[tuple[str, float]], block_rows: int,
+         fan: int) -> DataFrame:
+    """Per target block, ``sum_k q^((k-1)B) * value`` over the ``fan`` blocks before it."""
+    exploded = summary.select(*key, blk, *[c for c, _ in cols],
+                              F.explode(F.sequence(F.lit(1), F.lit(fan))).alias("_k"))
+    return exploded.groupBy(*key, (F.col(blk) + F.col("_k")).alias(blk)).agg(*[
+        F.sum(F.pow(F.lit(q), (F.col("_k") - 1) * block_rows) * F.col(c)).alias(f"_f{c}") for c, q in cols
+    ])
+
+
+def with_macd(
+    df: DataFrame,
+    x: str = "close",
+    key: Sequence[str] = SERIES_KEY,
+    index: str = INDEX,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+) -> DataFrame:
+    """EMA12, EMA26, MACD and MACD_signal of ``x`` in one blocked pass.
+
+    Inside a block the signal's scan of MACD splits into the scan of the
+    local difference ``z12 - z26`` (a second running sum on the same window)
+    plus terms in the EMA12 and EMA26 carries with closed forms
+    ``g(j) = a9 * q * (q^(j+1) - q9^(j+1)) / (q - q9)``.  So all three carries
+    follow from one per-block summary, and a single join brings them back;
+    the signal starts at the first MACD, which is 0.
+    """
+    key = list(key)
+    a12, a26, a9 = 2.0 / 13, 2.0 / 27, 2.0 / 10
+    q12, q26, q9 = 1 - a12, 1 - a26, 1 - a9
+    if block_rows * -math.log(q9) > _MAX_LOG_GROWTH:
+        raise ValueError(f"block of {block_rows} rows is too long for an EMA of span 9")
+    blk, pos = "_eb", "_ej"
+    j = F.col(pos)
+    rows = df.withColumn(blk, F.floor(F.col(index) / block_rows).cast("bigint")).withColumn(
+        pos, F.col(index) - F.col(blk) * block_rows)
+    w = Window.partitionBy(*key, blk).orderBy(index).rowsBetween(Window.unboundedPreceding, 0)
+
+    def local(q: float, a: float, v) -> F.Column:
+        return F.lit(a) * F.pow(F.lit(q), j) * F.sum(F.pow(F.lit(q), -j) * v).over(w)
+
+    def g(q: float, jj) -> F.Column:
+        return F.lit(a9 * q / (q - q9)) * (F.pow(F.lit(q), jj + 1) - F.pow(F.lit(q9), jj + 1))
+
+    rows = rows.withColumn("_z12", local(q12, a12, F.col(x))).withColumn("_z26", local(q26, a26, F.col(x)))
+    rows = reuse(rows.withColumn("_sd", local(q9, a9, F.col("_z12") - F.col("_z26"))))
+    summary = rows.groupBy(*key, blk).agg(
+        F.max_by("_z12", index).alias("zl12"), F.max_by("_z26", index).alias("zl26"),
+        F.max_by("_sd", index).alias("sdl"), F.max(pos).alias("jl"), F.min_by(x, index).alias("x0"),
+    )
+    summary = reuse(summary)
+    seeds = summary.where(F.col(blk) == 0).select(*key, F.col("x0").alias("_x0"))
+    fan_ema = int(math.ceil(horizon_rows(26) / block_rows)) + 1
+    fan_sig = int(math.ceil(horizon_rows(9) / block_rows)) + 1
+    f1 = _fan(summary, key, blk, [("zl12", q12), ("zl26", q26)], block_rows, fan_ema)
+    start = F.col(blk) * block_rows
+    c = (summary.join(seeds, on=key, how="inner").join(f1, on=key + [blk], how="left")
+         .withColumn("C12", F.pow(F.lit(q12), start) * F.col("_x0") + F.coalesce(F.col("_fzl12"), F.lit(0.0)))
+         .withColumn("C26", F.pow(F.lit(q26), start) * F.col("_x0") + F.coalesce(F.col("_fzl26"), F.lit(0.0)))
+         .withColumn("z9", F.col("sdl") + F.col("C12") * g(q12, F.col("jl")) - F.col("C26") * g(q26, F.col("jl"))))
+    c = reuse(c.select(*key, blk, "C12", "C26", "z9"))
+    f2 = _fan(c, key, blk, [("z9", q9)], block_rows, fan_sig)
+    carries = c.join(f2, on=key + [blk], how="left").select(
+        *key, blk, "C12", "C26", F.coalesce(F.col("_fz9"), F.lit(0.0)).alias("C9"))
+    out = rows.join(carries, on=key + [blk], how="inner")
+    e12 = F.col("_z12") + F.pow(F.lit(q12), j + 1) * F.col("C12")
+    e26 = F.col("_z26") + F.pow(F.lit(q26), j + 1) * F.col("C26")
+    sig = (F.col("_sd") + F.col("C12") * g(q12, j) - F.col("C26") * g(q26, j)
+           + F.pow(F.lit(q9), j + 1) * F.col("C9"))
+    return (out.withColumn("EMA12", e12).withColumn("EMA26", e26)
+            .withColumn("MACD", F.col("EMA12") - F.col("EMA26")).withColumn("MACD_signal", sig)
+            .drop(blk, pos, "_z12", "_z26", "_sd", "C12", "C26", "C9"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barforge.functions import roll, safe_div
-from barforge.operators.ema import with_ema
+from barforge.operators.ema import with_macd
 from barforge.operators.sequence import (
     DEFAULT_BLOCK_ROWS,
     HOME,
@@ -119,10 +119,8 @@ def indexed_bars(bars: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataF
 
 
 def with_ema_features(rows: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """EMA12, EMA26, MACD and MACD_signal over each series' whole history."""
-    emas = with_ema(rows, [("close", 12, "EMA12"), ("close", 26, "EMA26")], block_rows=block_rows)
-    emas = materialize(emas.withColumn("MACD", F.col("EMA12") - F.col("EMA26")))
-    return with_ema(emas, [("MACD", 9, "MACD_signal")], block_rows=block_rows)
+    """EMA12, EMA26, MACD and MACD_signal over each series' whole history (one blocked pass)."""
+    return with_macd(rows, "close", block_rows=block_rows)
 
 
 def feature_rows(bars: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, with_index: bool = False) -> DataFrame:
