@@ -123,11 +123,14 @@ def with_ema_features(rows: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) ->
     return with_macd(rows, "close", block_rows=block_rows)
 
 
-def feature_rows(bars: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, with_index: bool = False) -> DataFrame:
+def feature_rows(bars: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, with_index: bool = False,
+                 cut_lineage: bool = True) -> DataFrame:
     """All 46 contract columns per bar, plus the series key and ``ts``.
 
     ``bars`` holds one row per ``(symbol, interval_name, ts)`` with finite
-    OHLCV.  With ``with_index`` the dense position ``_i`` is kept.
+    OHLCV.  With ``with_index`` the dense position ``_i`` is kept.  With
+    ``cut_lineage`` (for results that later stages read more than once) the
+    table is checkpointed; a result that is read once can skip that.
     """
     rows = blocked(indexed_bars(bars, block_rows), before=LONGEST_LOOKBACK, block_rows=block_rows)
     feats = materialize(_windowed_features(rows).where(F.col(HOME)).drop(HOME, BLOCK))
@@ -135,7 +138,8 @@ def feature_rows(bars: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, with_ind
     cols = list(BAR_KEY) + list(FEATURE_COLUMNS)
     if with_index:
         cols.append(INDEX)
-    return materialize(feats.select(*cols))
+    out = feats.select(*cols)
+    return materialize(out) if cut_lineage else out
 
 
 def windowed_feature_rows(bars: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
@@ -151,7 +155,7 @@ def feature_group(bars: DataFrame, names: list[str], block_rows: int = DEFAULT_B
 
 def ema_macd(bars: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """EMA12, EMA26, MACD and MACD_signal of every bar, over whole histories."""
-    rows = materialize(indexed_bars(bars.select(*BAR_KEY, "close"), block_rows))
+    rows = indexed_bars(bars.select(*BAR_KEY, "close"), block_rows)
     return with_ema_features(rows, block_rows).select(*BAR_KEY, "EMA12", "EMA26", "MACD", "MACD_signal")
 
 

@@ -62,7 +62,7 @@ def latest_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 def bar_features(spark: SparkSession, folder: str) -> DataFrame:
     """The full 46-column feature table for every bar of every series."""
-    return feat.feature_rows(clean_bars(spark, folder))
+    return feat.feature_rows(clean_bars(spark, folder), cut_lineage=False)
 
 
 def candle_shape_features(spark: SparkSession, folder: str) -> DataFrame:
