@@ -39,9 +39,13 @@ def training_matrix(rows: DataFrame) -> DataFrame:
     return rows.select(*SERIES_KEY, "ts", *MODEL_FEATURES, "label")
 
 
-def fold_rows(rows: DataFrame, k: int = N_FOLDS, gap: int = FOLD_GAP) -> DataFrame:
-    """Fold memberships of training rows (see ``assign_folds``)."""
-    return materialize(assign_folds(rows, k, gap, LABELLED_INDEX, LABELLED_COUNT))
+def fold_rows(rows: DataFrame, k: int = N_FOLDS, gap: int = FOLD_GAP, cut_lineage: bool = True) -> DataFrame:
+    """Fold memberships of training rows (see ``assign_folds``).
+
+    Checkpointed unless ``cut_lineage`` is off (for a result read once).
+    """
+    folded = assign_folds(rows, k, gap, LABELLED_INDEX, LABELLED_COUNT)
+    return materialize(folded) if cut_lineage else folded
 
 
 def momentum_prediction(rows: DataFrame) -> DataFrame:

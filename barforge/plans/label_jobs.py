@@ -71,18 +71,18 @@ def training_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return TR.training_matrix(training_rows(spark, folder))
 
 
-def folded_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return TR.fold_rows(training_rows(spark, folder))
+def folded_rows(spark: SparkSession, folder: str, cut_lineage: bool = True) -> DataFrame:
+    return TR.fold_rows(training_rows(spark, folder), cut_lineage=cut_lineage)
 
 
 def walk_forward_folds(spark: SparkSession, folder: str) -> DataFrame:
     """Training and test membership of labelled rows in five walk-forward folds."""
-    return folded_rows(spark, folder).select(*KEY, "fold", "ts", "role")
+    return folded_rows(spark, folder, cut_lineage=False).select(*KEY, "fold", "ts", "role")
 
 
 def fold_extents(spark: SparkSession, folder: str) -> DataFrame:
     """Time bounds and sizes of each fold's training and test rows."""
-    return FD.fold_extents(folded_rows(spark, folder))
+    return FD.fold_extents(folded_rows(spark, folder, cut_lineage=False))
 
 
 def momentum_baseline(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,13 +137,13 @@ def baseline_classification_report(spark: SparkSession, folder: str) -> DataFram
 
 def momentum_score_auc(spark: SparkSession, folder: str) -> DataFrame:
     """ROC AUC of the 16-bar window return as a score for the direction, per test fold."""
-    folded = folded_rows(spark, folder).where(F.col("role") == "test")
+    folded = folded_rows(spark, folder, cut_lineage=False).where(F.col("role") == "test")
     return M.roc_auc(folded.withColumn("score", F.col("window_return")), KEY + ["fold"])
 
 
 def standardize_folds(spark: SparkSession, folder: str) -> DataFrame:
     """Per-fold feature means and population deviations from training rows only."""
-    return TR.standardize_folds(folded_rows(spark, folder))
+    return TR.standardize_folds(folded_rows(spark, folder, cut_lineage=False))
 
 
 def class_weights(spark: SparkSession, folder: str) -> DataFrame:
