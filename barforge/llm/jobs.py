@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.llm import bpe, perplexity, quality_model, shingle_join, token_counts
+from barforge.llm import bpe, fingerprints, mixing, packing, perplexity, pseudonyms, quality_model, shingle_join, token_counts
 
 # Labelled texts that the quality classifier learns from at most, chosen by a hash of their id.
 TRAINING_ROWS = 20_000
@@ -61,3 +61,32 @@ def token_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return shingle_join.near_copies(read(spark, folder, "documents"))
+
+
+def compare_edited_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike they are."""
+    return fingerprints.compare_edited(read(spark, folder, "documents"))
+
+
+def pseudonymise_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with personal values replaced by pseudonyms.
+
+    The key comes from the Spark setting ``spark.barforge.pseudonym.key``;
+    pseudonyms made with different keys cannot be linked.
+    """
+    return pseudonyms.pseudonymise(read(spark, folder, "documents"), pseudonym_key(spark))
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    return spark.conf.get("spark.barforge.pseudonym.key", "unset")
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The tokens of all documents, packed into rows of 2,048."""
+    return packing.pack(read(spark, folder, "documents"), vocabulary())
+
+
+def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in an order that draws sources by the square root of their size."""
+    docs = read(spark, folder, "documents")
+    return mixing.mix(docs, mixing.tempered_weights(docs))
