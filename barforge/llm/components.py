@@ -5,29 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barforge.session import checkpoint_dir
-
-
-def keep(df: DataFrame) -> DataFrame:
-    """Write a table to the shared checkpoint folder once and go on from there."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+from barforge.llm.store import keep
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges (a, b)``; nodes are 64-bit integers.
 
-    Each pass points every node to its smallest neighbour and contracts the
-    graph to the nodes pointed to, so the edges shrink to none in a
-    logarithmic number of passes.  The smallest neighbour is an aggregate
-    that combines before the shuffle; a node with very many edges is no
-    hot spot.  Component names are nodes, not necessarily the smallest.
+    Each pass draws a number for every node, points it to its neighbour (or
+    itself) with the smallest one and contracts the graph to the nodes
+    pointed to.  That leaves a fixed share of them on average, so the edges
+    vanish in a logarithmic number of passes.  The smallest neighbour is an
+    aggregate that combines before the shuffle; a node with very many edges
+    is no hot spot.  A component is named by one of its nodes.
     """
     steps = []
-    edges = edges.where("a <> b")
+    edges = keep(edges.where("a <> b"))
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        parent = keep(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("node")).alias("parent")))
+        draw, own = (F.struct(F.xxhash64(c, F.lit(len(steps))).alias("draw"), F.col(c).alias("to")) for c in ("b", "node"))
+        nearest = both.groupBy(F.col("a").alias("node")).agg(F.min(draw).alias("other"))
+        parent = keep(nearest.select("node", F.least(F.col("other"), own)["to"].alias("parent")))
         steps.append(parent)
         edges = keep(
             edges.join(parent.select(F.col("node").alias("a"), F.col("parent").alias("pa")), "a")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barforge.llm.components import keep
+from barforge.llm.store import keep
 
 ANCHORS = 64
 WORD_GAPS = r"[\x20\x09-\x0D]+"

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barforge.llm.components import keep
+from barforge.llm.store import keep
 from barforge.llm.texts import SPACE, find_words, hash_spans, map_texts, runs, text_bytes, windows
 
 ORDER = 4

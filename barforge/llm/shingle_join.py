@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barforge.llm.components import connected_components, keep
+from barforge.llm.components import connected_components
+from barforge.llm.store import keep
 from barforge.llm.texts import LOWER, find_words, map_texts, mix, text_bytes, windows
 
 # Coordinates of a text's count vector, and children of an R-tree node.
