@@ -9,6 +9,8 @@ Bringing possible partners together is exact as well.  Two linked sets
 differ in at most ``d`` shingles; dealt to more than ``d`` groups, at least
 one group holds the same shingles in both.  Texts that share the content of
 a group form candidate clusters, whose texts are then searched together.
+Clusters are kept apart by the size of their sets, so they do not chain
+from short texts to long ones.
 """
 
 from __future__ import annotations
@@ -32,7 +34,9 @@ from barforge.llm.texts import LOWER, find_words, map_texts, mix, text_bytes, wi
 COORDINATES = 64
 FANOUT = 16
 # Shingles that one search task holds of either side; larger clusters are searched block against block.
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 4_000_000
+# The low bits of a signature name its size class; those of a set's key are free for the same.
+CLASS_BITS = 63
 # Texts found by a broadcast of their ids up to this many, by a shuffled join beyond.
 BROADCAST_ROWS = 1_000_000
 
@@ -105,12 +109,16 @@ def signatures(members: np.ndarray, percent: int) -> np.ndarray:
         group = ((members >> np.uint64(32)) * np.uint64(groups)) >> np.uint64(32)
         start = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
         scheme = np.uint64(k << 40)
-        out.append(mix(np.add.reduceat(mix(members), start) + mix(scheme + group[start])))
+        out.append(_in_class(mix(np.add.reduceat(mix(members), start) + mix(scheme + group[start])), k))
         if groups - len(start) > spare:  # too many empty groups to rely on the others
-            out.append(mix(np.array([scheme + np.uint64(1 << 39)])))
+            out.append(_in_class(mix(np.array([scheme + np.uint64(1 << 39)])), k))
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
+def _in_class(values: np.ndarray, k: int | np.ndarray) -> np.ndarray:
+    return values & ~np.uint64(CLASS_BITS) | np.asarray(k, np.uint64)
+
+
 def _link_repeats(keys: np.ndarray, made: list[np.ndarray]) -> list[np.ndarray]:
     """Keep each signature of a run once; texts that repeat it share a private one with its first owner.
 
@@ -124,8 +132,9 @@ def _link_repeats(keys: np.ndarray, made: list[np.ndarray]) -> list[np.ndarray]:
     _, first, where = np.unique(flat, return_index=True, return_inverse=True)
     hub = owner[first[where]]
     same = hub == owner
-    pairs = np.unique(np.stack([hub[~same], owner[~same]], 1), axis=0)
-    private = mix(mix(keys[pairs[:, 0]]) + keys[pairs[:, 1]])
+    kind = (flat[~same] & np.uint64(CLASS_BITS)).astype(np.int64)
+    pairs = np.unique(np.stack([hub[~same], owner[~same], kind], 1), axis=0)
+    private = _in_class(mix(mix(keys[pairs[:, 0]]) + keys[pairs[:, 1]]), pairs[:, 2].astype(np.uint64))
     owner = np.concatenate([owner[same], pairs[:, 0], pairs[:, 1]])
     flat = np.concatenate([flat[same], private, private])
     order = np.argsort(owner, kind="stable")
@@ -136,7 +145,7 @@ def _describe(width: int, percent: int):
     def run(column: pa.Array, _: pa.RecordBatch) -> list:
         sets = shingle_sets(column, width)
         sizes = np.array([len(x) for x in sets], np.int64)
-        keys = np.array([mix(np.array([x.sum(dtype=np.uint64) + np.uint64(len(x))]))[0] for x in sets], np.uint64)
+        keys = np.array([mix(np.array([x.sum(dtype=np.uint64) + np.uint64(len(x))]))[0] for x in sets], np.uint64) & ~np.uint64(CLASS_BITS)
         seen: set[int] = set()
         made = []
         for key, members in zip(keys.tolist(), sets):
@@ -257,10 +266,12 @@ def near_copies(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame
         described.select("set_key", F.explode("signatures").alias("signature"))
         .withColumn("hub", F.min("set_key").over(same))
         .where("set_key <> hub")
-        .select(F.col("set_key").alias("a"), F.col("hub").alias("b"))
+        .withColumn("class", F.col("signature").bitwiseAND(CLASS_BITS))
+        .select(F.col("set_key").bitwiseOR(F.col("class")).alias("a"), F.col("hub").bitwiseOR(F.col("class")).alias("b"))
         .distinct()
     )
-    clusters = keep(connected_components(shared).select(F.col("node").alias("set_key"), F.col("component").alias("cluster")))
+    sets = F.col("node").bitwiseAND(~CLASS_BITS)
+    clusters = keep(connected_components(shared).select(sets.alias("set_key"), F.col("component").alias("cluster")))
     linked = connected_components(_search(docs, rows, clusters, width, percent))
 
     named = rows.join(linked.select(F.col("node").alias("set_key"), "component"), "set_key", "left").withColumn(
@@ -279,8 +290,7 @@ def _search(docs: DataFrame, rows: DataFrame, clusters: DataFrame, width: int, p
         .groupBy("set_key", "cluster")
         .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
     )
-    blocks = clusters.join(chosen.select("set_key", "n_shingles"), "set_key").groupBy("cluster")
-    blocks = blocks.agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    blocks = chosen.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     placed = keep(chosen.join(blocks, "cluster").select("doc_id", "set_key", "cluster", "blocks"))
     side = F.broadcast(placed) if placed.count() <= BROADCAST_ROWS else placed
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(side, "doc_id")
