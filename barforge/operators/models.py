@@ -1,22 +1,17 @@
-"""Classifiers for the direction label, fitted per series and fold with MLlib.
-
-Each (series, fold) gets a fresh model fitted on that fold's training rows
-only and scored on its test rows; final models are fitted on all labelled
-rows of a series.  Fits are Spark jobs; independent fits are submitted from
-a thread pool so they overlap on the cluster.  Only model parameters and
-small per-fold statistics reach the driver.
-
-* Logistic regression: features standardized with the training fold's mean
-  and population deviation (1 when 0), balanced class weights, L2 penalty
-  of inverse strength ``C`` (MLlib ``regParam = 1 / (C * sum(weights))``),
-  up to 1,000 iterations.
+"""Classifiers for the direction label, one for each series and fold.
+
+Spark groups the rows of a series and fold, and each group is fitted and
+scored in its own task by the learners of ``learners``; all fits are one
+job.  Fitted models are rows of a table.  A model over all series together
+doesn't fit into a task and is fitted with MLlib.
+
+* Logistic regression: standardized by the training rows, balanced class
+  weights, L2 penalty of inverse strength ``C``.
 * Random forest: 300 trees, depth 5, at least 30 rows per leaf, square-root
-  feature sampling, balanced class weights, seed 42.
+  feature sampling, balanced class weights.
 * Gradient boosted trees (reported as "XGBoost"): logistic loss, 500 rounds,
-  depth 3, learning rate 0.04, 0.85 row and feature sampling, positives
-  weighted ``negatives / positives``, seed 42.  MLlib's booster is first
-  order and samples features per node, so scores differ from a
-  second-order booster.
+  depth 3, learning rate 0.04, 0.85 row and feature sampling, L1 0.01,
+  L2 1.0, child weight 3, positives weighted ``negatives / positives``.
 """
 
 from __future__ import annotations
@@ -25,14 +20,17 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barforge.operators import learners as LN
 from barforge.spec import (
     BOOSTED_MODEL,
     FOREST_MODEL,
@@ -170,50 +168,82 @@ def run_parallel(tasks, workers: int = 4):
         return list(pool.map(lambda t: t(), tasks))
 
 
-def write_parts(spark, parts, root: str) -> DataFrame | None:
-    """Write each result DataFrame to its own folder under ``root`` and read them back as one.
+# Newest labelled rows that one fit uses at most; scored rows are never limited.
+FIT_ROWS = 250_000
 
-    Keeps plans small however many fits there are, and each folder is
-    written by one task set, so concurrent writers never share a folder.
-    """
-    import os
-
-    paths = []
-    for k, part in enumerate(parts):
-        if part is None:
-            continue
-        path = os.path.join(root, f"part-{k:06d}")
-        part.write.mode("overwrite").parquet(path)
-        paths.append(path)
-    return spark.read.parquet(*paths) if paths else None
-
-
-def fold_predictions(folded_path: str, spec: ModelSpec, groups: list[tuple], out_root: str,
-                     workers: int = 4) -> DataFrame | None:
-    """Test-row predictions of fresh per-(series, fold) fits, for every group listed.
-
-    ``folded_path`` holds fold memberships (features, ``label``, ``role``)
-    as Parquet partitioned by series, so each fit reads only its series;
-    ``groups`` lists ``(symbol, interval_name, fold)``.  Each fit writes its
-    predictions under ``out_root`` and the union is read back once.
-    """
-    import os
-
-    spark = SparkSession.getActiveSession()
-
-    def task(k, g):
-        def run():
-            sym, itv, fold = g
-            rows = spark.read.parquet(folded_path).where(
-                (F.col("symbol") == sym) & (F.col("interval_name") == itv) & (F.col("fold") == fold))
-            train = rows.where(F.col("role") == "train")
-            test = rows.where(F.col("role") == "test")
-            model = fit(train, spec)
-            out = score(model, test).select(*KEY, "fold", "ts", "label", "prediction", "prob_up", "prob_down")
-            path = os.path.join(out_root, f"part-{k:06d}")
-            out.write.mode("overwrite").parquet(path)
-            return path
-        return run
-
-    paths = run_parallel([task(k, g) for k, g in enumerate(groups)], workers)
-    return spark.read.parquet(*paths) if paths else None
+
+def fit_rows(x: np.ndarray, y: np.ndarray, spec: ModelSpec) -> LN.Model:
+    """Fit one model to rows in time order.  A single class is remembered as such."""
+    x, y = x[-FIT_ROWS:], y[-FIT_ROWS:]
+    if len(np.unique(y)) < 2:
+        return {"only": np.array([int(y.max(initial=0))])}
+    fitter = {LOGISTIC_MODEL: LN.fit_logistic, FOREST_MODEL: LN.fit_forest, BOOSTED_MODEL: LN.fit_boosted}[spec.name]
+    return fitter(x, y, **spec.params)
+
+
+def _matrix(table: pa.Table, features: Sequence[str]) -> np.ndarray:
+    return np.column_stack([table[f].to_numpy().astype(float) for f in features])
+
+
+def _predicted(model: LN.Model, x: np.ndarray) -> dict[str, pa.Array]:
+    """Class and probabilities; a class that the model never saw has no probability."""
+    up = LN.probability_up(model, x)
+    only = model["only"][0] if "only" in model else None
+    down = np.ones(len(up)) if only == 0 else 1 - up
+    return {
+        "prediction": pa.array((np.nan_to_num(up) >= 0.5).astype(np.int32)),
+        "prob_up": pa.array(up, mask=np.full(len(up), only == 0)),
+        "prob_down": pa.array(down, mask=np.full(len(up), only == 1)),
+    }
+
+
+SCORES = "prediction int, prob_up double, prob_down double"
+
+
+def fold_predictions(folded: DataFrame, spec: ModelSpec, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
+    """Test-row predictions of a fresh model for every series and fold, all fitted in one Spark job."""
+    features = list(features)
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("ts")
+        role = table["role"].to_numpy()
+        train, test = table.filter(role == "train"), table.filter(role == "test")
+        model = fit_rows(_matrix(train, features), train["label"].to_numpy(), spec)
+        kept = test.select([*KEY, "fold", "ts", "label"])
+        return pa.table({c: kept[c] for c in kept.column_names} | _predicted(model, _matrix(test, features)))
+
+    rows = folded.select(*KEY, F.col("fold").cast("int"), "role", F.col("ts").cast("long"), F.col("label").cast("int"), *features)
+    schema = f"symbol string, interval_name string, fold int, ts long, label int, {SCORES}"
+    return rows.groupBy(*KEY, "fold").applyInArrow(run, schema)
+
+
+def fit_series(rows: DataFrame, chosen: DataFrame, specs: Sequence[ModelSpec], features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
+    """One fitted model, as a row with its ``body``, for each ``(series, model)`` of ``chosen``, on all its labelled rows."""
+    features, by_name = list(features), {spec.name: spec for spec in specs}
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("ts")
+        model = fit_rows(_matrix(table, features), table["label"].to_numpy(), by_name[table["model"][0].as_py()])
+        return pa.table({c: table[c][:1] for c in [*KEY, "model"]} | {"body": pa.array([LN.to_bytes(model)], pa.binary())})
+
+    picked = rows.select(*KEY, "ts", F.col("label").cast("int"), *features).join(chosen.select(*KEY, "model"), KEY)
+    return picked.groupBy(*KEY, "model").applyInArrow(run, "symbol string, interval_name string, model string, body binary")
+
+
+def score_series(rows: DataFrame, models: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
+    """``rows``, few for each series, scored by every model of their series."""
+    features = list(features)
+    joined = rows.join(models.select(*KEY, "model", "body"), KEY)
+    keep = [c for c in joined.columns if c != "body"]
+
+    def run(batches):
+        for batch in batches:
+            for k in range(batch.num_rows):
+                row = pa.Table.from_batches([batch.slice(k, 1)])
+                made = _predicted(LN.from_bytes(row["body"][0].as_py()), _matrix(row, features))
+                yield pa.RecordBatch.from_arrays([*(row[c].combine_chunks() for c in keep), *made.values()], names=[*keep, *made])
+
+    schema = joined.select(*keep).schema
+    for field in SCORES.split(", "):
+        schema = schema.add(*field.split())
+    return joined.mapInArrow(run, schema)

@@ -1,19 +1,14 @@
-"""Runnable model queries: walk-forward CV of the classifiers, leaderboard, refits, bundles, forecasts.
-
-Fitted CV predictions are kept per (session, folder, model settings) for
-the life of the session, so the leaderboard, reports and the end-to-end
-job reuse the fits of the per-model queries instead of repeating them.
-"""
+"""Runnable model queries: walk-forward CV of the classifiers, leaderboard, refits, bundles, forecasts."""
 
 from __future__ import annotations
 
 import json
 import os
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barforge.functions.columns import interval_seconds
 from barforge.operators import folds as FD
 from barforge.operators import forecast as FC
 from barforge.operators import metrics as M
@@ -28,6 +23,7 @@ from barforge.spec import (
     BASELINE_MODEL,
     CLASSIFIERS,
     DEAD_ZONE,
+    DOWN_TEXT,
     EXTENT_COLUMNS,
     FOLD_GAP,
     HORIZON_BARS,
@@ -36,98 +32,40 @@ from barforge.spec import (
     MODEL_NOTE,
     N_FOLDS,
     SERIES_KEY,
+    UP_TEXT,
     WINDOW_BARS,
-    INTERVAL_SECONDS,
 )
 
 KEY = list(SERIES_KEY)
 DETAIL_COLUMNS = KEY + ["model", "fold"] + list(EXTENT_COLUMNS) + list(METRIC_COLUMNS)
-_PREDICTIONS: dict[tuple, DataFrame] = {}
-_FINAL: dict[tuple, PipelineModel] = {}
-
-
-def _spec_key(spec: MD.ModelSpec) -> tuple:
-    return spec.name, tuple(sorted(spec.params.items()))
-
-
-def spec_for(name: str) -> MD.ModelSpec:
-    return {m.name: m for m in MD.default_specs()}[name]
-
 
-def ready_series(labels: DataFrame) -> list[tuple[str, str]]:
-    """Series that pass the trainability check and fit five folds (a short list of keys)."""
-    t = LJ.trainability(labels).where("cv_ready")
-    return [(r.symbol, r.interval_name) for r in t.select(*KEY).collect()]
 
+def ready_series(labels: DataFrame, flag: str = "cv_ready") -> DataFrame:
+    """Keys of the series that pass the trainability check, or only its first part, ``trainable``."""
+    return LJ.trainability(labels).where(flag).select(*KEY)
 
-def trainable_series(labels: DataFrame) -> list[tuple[str, str]]:
-    t = LJ.trainability(labels).where("trainable")
-    return [(r.symbol, r.interval_name) for r in t.select(*KEY).collect()]
 
-
-# Up to this many series keys are broadcast for a semi-join; beyond it the
-# join is shuffled (with adaptive skew handling).
-BROADCAST_SERIES_LIMIT = 100_000
-
-
-def only_series(df: DataFrame, series: list[tuple[str, str]]) -> DataFrame:
-    """Rows of the listed series, by a semi-join on a small key table."""
-    spark = df.sparkSession
-    keys = spark.createDataFrame(series, "symbol string, interval_name string") if series else \
-        spark.createDataFrame([], "symbol string, interval_name string")
-    if len(series) <= BROADCAST_SERIES_LIMIT:
-        keys = F.broadcast(keys)
-    return df.join(keys, on=KEY, how="left_semi")
-
-
-def cv_predictions(folded: DataFrame, series: list[tuple[str, str]], spec: MD.ModelSpec,
-                   cache_key: tuple | None = None, workers: int = 8) -> DataFrame | None:
-    """Test-row predictions of ``spec`` on every fold of the listed series.
-
-    The fold table of those series is written once, partitioned by series,
-    so every fit reads only its own series' files.
-    """
-    if cache_key is not None and cache_key in _PREDICTIONS:
-        return _PREDICTIONS[cache_key]
-    spark = folded.sparkSession
-    root = scratch_folder(spark, "cv-" + spec.name.lower().replace(" ", "-"))
-    ready = only_series(folded, series)
-    folded_path = os.path.join(root, "folds")
-    ready.write.partitionBy(*KEY).parquet(folded_path)
-    groups = [tuple(r) for r in spark.read.parquet(folded_path).select(*KEY, "fold").distinct().collect()]
-    pred = MD.fold_predictions(folded_path, spec, sorted(groups), os.path.join(root, "predictions"),
-                               workers=workers)
-    if cache_key is not None:
-        _PREDICTIONS[cache_key] = pred
-    return pred
+def cv_predictions(folded: DataFrame, spec: MD.ModelSpec) -> DataFrame:
+    """Test-row predictions of ``spec`` on every fold, computed once."""
+    return materialize(MD.fold_predictions(folded, spec))
 
 
 def model_fold_metrics(folded: DataFrame, pred: DataFrame, name: str) -> DataFrame:
-    """The ten metrics per (series, fold) from predictions, AUC from ``prob_up``."""
+    """The ten metrics per (series, fold); AUC from ``prob_up``, or the class where there is none."""
     counts = M.confusion_counts(pred, KEY + ["fold"])
-    auc = M.roc_auc(pred.withColumn("score", F.col("prob_up")), KEY + ["fold"])
+    score = F.coalesce("prob_up", F.col("prediction").cast("double"))
+    auc = M.roc_auc(pred.withColumn("score", score), KEY + ["fold"])
     return LJ.fold_metrics(counts, FD.fold_extents(folded), name, auc)
 
 
-def _folded_and_series(spark: SparkSession, folder: str):
-    rows = LJ.training_rows(spark, folder)
-    folded = TR.fold_rows(rows)
-    return rows, folded, ready_series(rows)
+def _ready_folds(rows: DataFrame) -> DataFrame:
+    """Fold memberships of the series that can be cross-validated, computed once."""
+    return materialize(TR.fold_rows(rows).join(ready_series(rows), on=KEY, how="left_semi"))
 
 
 def classifier_cv(spark: SparkSession, folder: str, spec: MD.ModelSpec) -> DataFrame:
-    rows, folded, series = _folded_and_series(spark, folder)
-    pred = cv_predictions(folded, series, spec, (spark.sparkContext.applicationId, folder, _spec_key(spec)))
-    if pred is None:
-        return _empty_detail(spark)
-    return model_fold_metrics(folded, pred, spec.name)
-
-
-def _empty_detail(spark: SparkSession) -> DataFrame:
-    schema = ("symbol string, interval_name string, model string, fold int, train_from timestamp, "
-              "train_to timestamp, test_from timestamp, test_to timestamp, train_size bigint, test_size bigint, "
-              + ", ".join(f"{c} double" for c in METRIC_COLUMNS))
-    return spark.createDataFrame([], schema)
+    folded = _ready_folds(LJ.training_rows(spark, folder))
+    return model_fold_metrics(folded, cv_predictions(folded, spec), spec.name)
 
 
 def logistic_regression_cv(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,28 +83,29 @@ def boosted_trees_cv(spark: SparkSession, folder: str) -> DataFrame:
     return classifier_cv(spark, folder, MD.boosted_spec())
 
 
-def walk_forward_cv_from(spark: SparkSession, rows: DataFrame, folded: DataFrame, cache_tag: tuple,
-                         specs: list[MD.ModelSpec] | None = None) -> DataFrame:
-    """Baseline plus every classifier on every fold of every cv-ready series."""
-    series = ready_series(rows)
-    ready = only_series(folded, series)
-    base = TR.momentum_prediction(ready)
+def walk_forward(rows: DataFrame, specs: list[MD.ModelSpec] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Metrics of the baseline and every classifier on every fold, and the classifiers' predictions."""
+    folded = _ready_folds(rows)
+    base = TR.momentum_prediction(folded)
     counts = M.confusion_counts(base.where(F.col("role") == "test"), KEY + ["fold"])
-    parts = [LJ.fold_metrics(counts, FD.fold_extents(ready), BASELINE_MODEL)]
+    detail = LJ.fold_metrics(counts, FD.fold_extents(folded), BASELINE_MODEL)
+    predictions = None
     for spec in specs or MD.default_specs():
-        pred = cv_predictions(folded, series, spec, cache_tag + (_spec_key(spec),))
-        if pred is not None:
-            parts.append(model_fold_metrics(ready, pred, spec.name))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*DETAIL_COLUMNS)
+        pred = cv_predictions(folded, spec)
+        detail = detail.unionByName(model_fold_metrics(folded, pred, spec.name))
+        named = pred.withColumn("model", F.lit(spec.name))
+        predictions = predictions.unionByName(named) if predictions else named
+    return materialize(detail.select(*DETAIL_COLUMNS)), predictions
 
 
 def walk_forward_cv(spark: SparkSession, folder: str) -> DataFrame:
-    """CV detail: the momentum baseline and three classifiers, 20 rows per cv-ready series."""
-    rows, folded, _ = _folded_and_series(spark, folder)
-    return walk_forward_cv_from(spark, rows, folded, (spark.sparkContext.applicationId, folder))
+    """CV detail: the momentum baseline and three classifiers, 20 rows per cv-ready series.
+
+    Detail and summary are also written as CSV, one folder per series.
+    """
+    detail, _ = walk_forward(LJ.training_rows(spark, folder))
+    write_reports(detail, LJ.cv_summary(detail), None, scratch_folder(spark, "walk-forward"))
+    return detail
 
 
 def leaderboard(detail: DataFrame) -> DataFrame:
@@ -188,199 +127,105 @@ def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     return leaderboard(walk_forward_cv(spark, folder))
 
 
-def best_classifier_reports(spark: SparkSession, board: DataFrame, folded: DataFrame,
-                            series: list[tuple[str, str]], tag: tuple) -> DataFrame:
-    """Last-fold classification report of each series' best classifier.
-
-    The fold-5 predictions of every classifier are tagged with the model
-    name, semi-joined with the (series, best classifier) pairs and counted
-    in one grouped pass.
-    """
+def best_classifier_reports(board: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Last-fold classification report of each series' best classifier."""
     best = board.where("best_classifier").select(*KEY, "model")
-    preds = []
-    for name in CLASSIFIERS:
-        spec = spec_for(name)
-        pred = cv_predictions(folded, series, spec, tag + (_spec_key(spec),))
-        if pred is not None:
-            preds.append(pred.where(F.col("fold") == N_FOLDS).withColumn("model", F.lit(name)))
-    if not preds:
-        return spark.createDataFrame([], "symbol string, interval_name string, model string, row_label string, "
-                                         "precision double, recall double, f1_score double, support bigint")
-    pred = preds[0]
-    for p in preds[1:]:
-        pred = pred.unionByName(p)
-    chosen = pred.join(F.broadcast(best) if len(series) <= BROADCAST_SERIES_LIMIT else best,
-                       on=KEY + ["model"], how="left_semi")
+    chosen = predictions.where(F.col("fold") == N_FOLDS).join(best, on=KEY + ["model"], how="left_semi")
     rep = M.classification_report(M.confusion_counts(chosen, KEY + ["model"]), KEY + ["model"])
     return rep.select(*KEY, "model", "row_label", "precision", "recall", "f1_score", "support")
 
 
 def best_model_classification_report(spark: SparkSession, folder: str) -> DataFrame:
     """Classification report of each series' best classifier on its last fold."""
-    rows, folded, series = _folded_and_series(spark, folder)
-    tag = (spark.sparkContext.applicationId, folder)
-    board = leaderboard(walk_forward_cv_from(spark, rows, folded, tag))
-    return best_classifier_reports(spark, board, folded, series, tag)
+    detail, predictions = walk_forward(LJ.training_rows(spark, folder))
+    return best_classifier_reports(leaderboard(detail), predictions)
 
 
 # Final fits, bundles and forecasts -------------------------------------------------
 
-def _series_rows(df: DataFrame, symbol: str, interval_name: str) -> DataFrame:
-    return df.where((F.col("symbol") == symbol) & (F.col("interval_name") == interval_name))
-
-
-def final_models(rows: DataFrame, series: list[tuple[str, str]], names: list[str],
-                 workers: int = 8, tag: tuple | None = None,
-                 jobs: list[tuple[str, str, str]] | None = None) -> dict[tuple[str, str, str], PipelineModel]:
-    """Each listed classifier fitted on all labelled rows of each listed series.
-
-    With ``tag`` (identifying the input rows), fits are kept for the session
-    and reused by later calls with the same tag.
-    """
-    jobs = jobs if jobs is not None else [(s, i, n) for s, i in series for n in names]
-    todo = [j for j in jobs if tag is None or tag + j not in _FINAL]
-
-    def task(job):
-        s, i, n = job
-        return lambda: MD.fit(_series_rows(rows, s, i), spec_for(n))
-
-    fitted = dict(zip(todo, MD.run_parallel([task(j) for j in todo], workers)))
-    if tag is not None:
-        for j, m in fitted.items():
-            _FINAL[tag + j] = m
-        return {j: _FINAL[tag + j] for j in jobs}
-    return fitted
-
-
-def model_forecast(model: PipelineModel, latest: DataFrame, name: str) -> DataFrame:
-    """Forecast rows of a fitted classifier for the newest complete bars."""
-    scored = MD.score(model, latest)
+def model_forecasts(models: DataFrame, latest: DataFrame) -> DataFrame:
+    """Forecast rows of fitted models for the newest complete bars of their series."""
+    scored = MD.score_series(latest.select(*KEY, "ts", *MODEL_FEATURES), models)
     rows = scored.select(
-        *KEY, F.lit(name).alias("model"), "ts", FC.direction_text(F.col("prediction")).alias("prediction"),
+        *KEY, "model", "ts", FC.direction_text(F.col("prediction")).alias("prediction"),
         "prob_down", "prob_up", F.lit(MODEL_NOTE).alias("note"),
     )
     return FC.with_windows(rows).select(*FC.FORECAST_COLUMNS)
 
 
-def forecasts(rows: DataFrame, features: DataFrame, labels: DataFrame, tag: tuple | None = None) -> DataFrame:
+def forecasts(rows: DataFrame, features: DataFrame, labels: DataFrame) -> DataFrame:
     """Baseline and every classifier's forecast for each trainable series' newest complete bar."""
-    latest = materialize(FC.latest_complete_rows(features, keep=["iso"] + list(MODEL_FEATURES)))
-    series = trainable_series(labels)
-    base = FC.baseline_forecast(only_series(latest, series))
-    fitted = final_models(rows, series, list(CLASSIFIERS), tag=tag)
-    root = scratch_folder(rows.sparkSession, "forecasts")
-    parts = [base] + [model_forecast(model, _series_rows(latest, s, i), n) for (s, i, n), model in fitted.items()]
-    return MD.write_parts(rows.sparkSession, parts, root).select(*FC.FORECAST_COLUMNS)
+    series = materialize(ready_series(labels, "trainable"))
+    latest = FC.latest_complete_rows(features, keep=["iso"] + list(MODEL_FEATURES))
+    latest = materialize(latest.join(series, on=KEY, how="left_semi"))
+    every = series.withColumn("model", F.explode(F.array(*[F.lit(c) for c in CLASSIFIERS])))
+    models = MD.fit_series(rows, every, MD.default_specs())
+    base = FC.baseline_forecast(latest).select(*FC.FORECAST_COLUMNS)
+    return materialize(base.unionByName(model_forecasts(models, latest)))
 
 
 def forecast_newest_bar(spark: SparkSession, folder: str) -> DataFrame:
     """Fit every classifier on all labelled rows per series and forecast its newest complete bar."""
-    bars = clean_bars(spark, folder)
     rows = LJ.training_rows(spark, folder)
-    feats = feature_rows(bars)
-    return materialize(forecasts(rows, feats, rows, tag=(spark.sparkContext.applicationId, folder)))
-
-
-def bundle_metadata(symbol: str, interval_name: str, model: str, best_overall: str) -> dict:
-    """The metadata record saved with a model bundle."""
-    return {
-        "symbol": symbol, "interval": interval_name, "source": "feature_store",
-        "window_size": WINDOW_BARS, "horizon": HORIZON_BARS,
-        "interval_minutes": INTERVAL_SECONDS[interval_name] // 60,
-        "threshold": DEAD_ZONE, "label_map": {"0": "GIẢM", "1": "TĂNG"},
-        "method": "walk_forward_cv", "best_overall_model": best_overall, "best_ml_model": model,
-        "cv_n_splits": N_FOLDS, "cv_gap": FOLD_GAP,
-        "selection_metric_order": ["macro_f1", "balanced_accuracy", "roc_auc"],
-    }
+    out = forecasts(rows, feature_rows(clean_bars(spark, folder)), rows)
+    write_reports(None, None, out, scratch_folder(spark, "forecasts"))
+    return out
 
 
-def save_bundle(spark: SparkSession, model: PipelineModel, features: list[str], metadata: dict, path: str) -> None:
-    """Save a model bundle: the pipeline, the ordered feature list and the metadata record."""
-    model.write().overwrite().save(os.path.join(path, "model"))
-    record = dict(metadata, features=list(features))
-    spark.createDataFrame([(json.dumps(record, ensure_ascii=False),)], "record string") \
-        .coalesce(1).write.mode("overwrite").text(os.path.join(path, "metadata"))
+def save_bundles(rows: DataFrame, board: DataFrame, path: str) -> DataFrame:
+    """Refit each series' best classifier on all its labelled rows and save it with what scoring needs.
 
+    A bundle is a row: the model, its ordered features, and the window,
+    horizon and dead zone that its labels were made with.
+    """
+    best = board.where("best_classifier").select(*KEY, "model")
+    settings = {"window_size": WINDOW_BARS, "horizon": HORIZON_BARS, "threshold": DEAD_ZONE,
+                "label_map": json.dumps({0: DOWN_TEXT, 1: UP_TEXT}, ensure_ascii=False),
+                "cv_n_splits": N_FOLDS, "cv_gap": FOLD_GAP}
+    bundles = MD.fit_series(rows, best, MD.default_specs()).withColumn("features", F.lit(list(MODEL_FEATURES)))
+    bundles.withColumns({k: F.lit(v) for k, v in settings.items()}).write.parquet(path)
+    return load_bundles(rows.sparkSession, path)
 
-def load_bundle(spark: SparkSession, path: str) -> tuple[PipelineModel, list[str], dict]:
-    """Load a bundle saved by ``save_bundle``."""
-    model = PipelineModel.load(os.path.join(path, "model"))
-    record = json.loads(spark.read.text(os.path.join(path, "metadata")).first()[0])
-    return model, list(record["features"]), record
 
+def load_bundles(spark: SparkSession, path: str) -> DataFrame:
+    """The bundles saved by ``save_bundles``, one row per series."""
+    return spark.read.parquet(path)
 
-def fit_best_models(spark: SparkSession, folder: str, root: str | None = None,
-                    fitted_out: dict | None = None) -> DataFrame:
-    """Refit each series' best classifier on all labelled rows and save its bundle.
 
-    ``fitted_out``, when given, receives the in-memory models by series.
-    """
-    rows, folded, _ = _folded_and_series(spark, folder)
-    tag = (spark.sparkContext.applicationId, folder)
-    board = leaderboard(walk_forward_cv_from(spark, rows, folded, tag))
-    best = {(r.symbol, r.interval_name): r.model for r in board.where("best_classifier").collect()}
-    overall = {(r.symbol, r.interval_name): r.model for r in board.where("best_overall").collect()}
-    root = root or scratch_folder(spark, "bundles")
-    out = []
-    models = final_models(rows, [], [], tag=tag, jobs=[(s, i, n) for (s, i), n in sorted(best.items())])
-    fitted = [models[(s, i, n)] for (s, i), n in sorted(best.items())]
-    for ((s, i), n), model in zip(sorted(best.items()), fitted):
-        path = os.path.join(root, f"symbol={s}", f"interval_name={i}")
-        save_bundle(spark, model, list(MODEL_FEATURES), bundle_metadata(s, i, n, overall[(s, i)]), path)
-        out.append((s, i, n, path, len(MODEL_FEATURES)))
-        if fitted_out is not None:
-            fitted_out[(s, i)] = model
-    return spark.createDataFrame(out, "symbol string, interval_name string, model string, bundle_path string, "
-                                      "n_features int")
+def fit_best_models(spark: SparkSession, folder: str) -> tuple[DataFrame, str, DataFrame]:
+    """Saved bundles of every cv-ready series, their path, and the labelled rows."""
+    rows = LJ.training_rows(spark, folder)
+    path = os.path.join(scratch_folder(spark, "bundles"), "models")
+    return save_bundles(rows, leaderboard(walk_forward(rows)[0]), path), path, rows
 
 
 def fit_best_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' best classifier refitted on all its labelled rows and saved as a bundle."""
-    return fit_best_models(spark, folder)
+    bundles, path, _ = fit_best_models(spark, folder)
+    return bundles.select(*KEY, "model", F.lit(path).alias("bundle_path"), F.size("features").alias("n_features"))
 
 
-def score_with_bundles(spark: SparkSession, bundles: DataFrame, latest: DataFrame) -> DataFrame:
-    """Score each series' newest complete bar with its saved bundle."""
-    parts = []
-    for b in bundles.collect():
-        model, features, meta = load_bundle(spark, b.bundle_path)
-        missing = [f for f in features if f not in latest.columns]
-        if missing:
-            raise ValueError(f"bundle {b.bundle_path} needs missing features {missing}")
-        rows = _series_rows(latest, b.symbol, b.interval_name).select(*KEY, "ts", "iso", *features)
-        parts.append(model_forecast(model, rows, meta["best_ml_model"]))
-    out = MD.write_parts(spark, parts, scratch_folder(spark, "bundle-scores"))
-    if out is None:
-        return spark.createDataFrame([], ", ".join(
-            f"{c} {'bigint' if c == 'ts' else 'double' if c.startswith('prob') else 'timestamp' if c.startswith(('input', 'forecast')) else 'string'}"
-            for c in FC.FORECAST_COLUMNS))
-    return out.select(*FC.FORECAST_COLUMNS)
+def _latest(spark: SparkSession, folder: str) -> DataFrame:
+    return FC.latest_complete_rows(feature_rows(clean_bars(spark, folder)), keep=["iso"] + list(MODEL_FEATURES))
 
 
 def score_latest_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     """Batch-score each series' newest complete bar with its saved best-model bundle."""
-    bundles = fit_best_models(spark, folder)
-    latest = FC.latest_complete_rows(feature_rows(clean_bars(spark, folder)), keep=["iso"] + list(MODEL_FEATURES))
-    return score_with_bundles(spark, bundles, latest)
+    return model_forecasts(fit_best_models(spark, folder)[0], _latest(spark, folder))
 
 
 def save_model_bundle(spark: SparkSession, folder: str) -> DataFrame:
-    """Save and reload each series' bundle; report its record and whether scores survive the round trip."""
-    fitted: dict = {}
-    bundles = fit_best_models(spark, folder, fitted_out=fitted)
-    latest = FC.latest_complete_rows(feature_rows(clean_bars(spark, folder)), keep=["iso"] + list(MODEL_FEATURES))
-    out = []
-    for b in bundles.collect():
-        model, features, meta = load_bundle(spark, b.bundle_path)
-        one = _series_rows(latest, b.symbol, b.interval_name)
-        before = MD.score(fitted[(b.symbol, b.interval_name)], one).select("prediction", "prob_up").collect()
-        after = MD.score(model, one).select("prediction", "prob_up").collect()
-        out.append((b.symbol, b.interval_name, meta["best_ml_model"], len(features), features == list(MODEL_FEATURES),
-                    meta["window_size"], meta["horizon"], float(meta["threshold"]), json.dumps(meta["label_map"]),
-                    meta["cv_n_splits"], meta["cv_gap"], before == after))
-    return spark.createDataFrame(out, "symbol string, interval_name string, model string, n_features int, "
-                                      "features_in_order boolean, window_size int, horizon int, threshold double, "
-                                      "label_map string, cv_n_splits int, cv_gap int, same_scores boolean")
+    """Save and reload each series' bundle; report its settings and whether scores survive the round trip."""
+    bundles, _, rows = fit_best_models(spark, folder)
+    latest = materialize(_latest(spark, folder))
+    fresh = MD.score_series(latest, MD.fit_series(rows, bundles, MD.default_specs()))
+    again = MD.score_series(latest, bundles).select(*KEY, F.col("prob_up").alias("_up"), F.col("prediction").alias("_class"))
+    same = fresh.join(again, on=KEY).select(
+        *KEY, (F.col("prob_up").eqNullSafe(F.col("_up")) & (F.col("prediction") == F.col("_class"))).alias("same_scores"))
+    in_order = F.col("features") == F.lit(list(MODEL_FEATURES))
+    return bundles.join(same, on=KEY, how="left").select(
+        *KEY, "model", F.size("features").alias("n_features"), in_order.alias("features_in_order"), "window_size",
+        "horizon", "threshold", "label_map", "cv_n_splits", "cv_gap", "same_scores")
 
 
 # The training job end to end ------------------------------------------------------
@@ -402,7 +247,7 @@ def store_training_rows(store: DataFrame) -> tuple[DataFrame, DataFrame]:
     return labelled, train
 
 
-def write_reports(detail: DataFrame, summary: DataFrame, forecast: DataFrame | None, root: str) -> None:
+def write_reports(detail: DataFrame | None, summary: DataFrame | None, forecast: DataFrame | None, root: str) -> None:
     """CV detail, CV summary and forecast as headed CSV files, one folder per series."""
     for name, df in (("cv_detail", detail), ("cv_summary", summary), ("forecast", forecast)):
         if df is None:
@@ -420,24 +265,12 @@ def train_and_evaluate(spark: SparkSession, store: DataFrame, root: str) -> Data
     ``root/skipped`` and not trained.
     """
     labelled, rows = store_training_rows(store)
-    folded = TR.fold_rows(rows)
-    tag = (spark.sparkContext.applicationId, "store", root)
-    detail = materialize(walk_forward_cv_from(spark, rows, folded, tag))
-    summary = LJ.cv_summary(detail)
+    detail, predictions = walk_forward(rows)
     board = leaderboard(detail)
     LJ.trainability(labelled).where(~F.col("cv_ready")).write.mode("overwrite").json(os.path.join(root, "skipped"))
-    best = {(r.symbol, r.interval_name): r.model for r in board.where("best_classifier").collect()}
-    overall = {(r.symbol, r.interval_name): r.model for r in board.where("best_overall").collect()}
-    series = ready_series(rows)
-    best_classifier_reports(spark, board, folded, series, tag).write.mode("overwrite").json(
-        os.path.join(root, "classification_report"))
-    jobs = [(s, i, n) for (s, i), n in sorted(best.items())]
-    fitted = final_models(rows, [], [], tag=tag, jobs=jobs)
-    for (s, i, n) in jobs:
-        save_bundle(spark, fitted[(s, i, n)], list(MODEL_FEATURES), bundle_metadata(s, i, n, overall[(s, i)]),
-                    os.path.join(root, "bundles", f"symbol={s}", f"interval_name={i}"))
-    fc = forecasts(rows, labelled, labelled, tag=tag)
-    write_reports(detail, summary, fc, root)
+    best_classifier_reports(board, predictions).write.mode("overwrite").json(os.path.join(root, "classification_report"))
+    save_bundles(rows, board, os.path.join(root, "bundles"))
+    write_reports(detail, LJ.cv_summary(detail), forecasts(rows, labelled, labelled), root)
     return detail
 
 
@@ -452,7 +285,7 @@ def train_and_evaluate_models(spark: SparkSession, folder: str) -> DataFrame:
 def export_cv_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Write CV detail, summary and forecasts as headed CSV per series; list what was written."""
     root = scratch_folder(spark, "cv-reports")
-    detail = materialize(walk_forward_cv(spark, folder))
+    detail, _ = walk_forward(LJ.training_rows(spark, folder))
     summary = LJ.cv_summary(detail)
     fc = forecast_newest_bar(spark, folder)
     write_reports(detail, summary, fc, root)
@@ -484,7 +317,11 @@ def pooled_folds(rows: DataFrame, k: int = N_FOLDS, gap: int = FOLD_GAP, block_r
     idx = with_row_index(stamps, key=["_all"], order="ts", bucket=F.floor(F.col("ts") / (900 * block_rows)),
                          index="_ti", total="_tn")
     folded = FD.assign_folds(idx, k, gap, index="_ti", count="_tn").select("ts", "fold", "role")
-    return rows.join(folded, on="ts", how="inner")
+    out = rows.join(folded, on="ts", how="inner")
+    # A label looks HORIZON_BARS ahead; for long bars that is further than the gap.
+    start = folded.where(F.col("role") == "test").groupBy("fold").agg(F.min("ts").alias("_start"))
+    known = F.col("ts") + HORIZON_BARS * interval_seconds("interval_name")
+    return out.join(start, on="fold").where((F.col("role") == "test") | (known < F.col("_start"))).drop("_start")
 
 
 def pooled_series_cv(rows: DataFrame, spec: MD.ModelSpec, workers: int = 5) -> DataFrame:

@@ -10,8 +10,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from barforge.operators import learners as LN
 from barforge.operators import models as MD
 from barforge.plans import model_jobs as MJ
+from barforge.spec import MODEL_FEATURES
 
 
 def _frame(spark, n=400, seed=3, signal=True):
@@ -65,16 +67,47 @@ def test_probabilities_sum_to_one(spark):
         assert worst < 1e-9
 
 
-def test_bundle_round_trip(spark, tmp_path):
-    df, _, _ = _frame(spark, n=200)
-    model = MD.fit(df, MD.logistic_spec(), features=["f1", "f2", "f3"])
-    path = str(tmp_path / "bundle")
-    MJ.save_bundle(spark, model, ["f1", "f2", "f3"], {"best_ml_model": "Logistic Regression"}, path)
-    loaded, features, meta = MJ.load_bundle(spark, path)
-    assert features == ["f1", "f2", "f3"] and meta["best_ml_model"] == "Logistic Regression"
-    a = [tuple(r) for r in MD.score(model, df).select("prediction", "prob_up").collect()]
-    b = [tuple(r) for r in MD.score(loaded, df).select("prediction", "prob_up").collect()]
-    assert a == b
+@pytest.mark.parametrize("spec", [MD.logistic_spec(), MD.forest_spec(trees=40), MD.boosted_spec(rounds=60)])
+def test_group_learners(spark, spec):
+    _, x, y = _frame(spark, n=1200)
+    model = LN.from_bytes(LN.to_bytes(MD.fit_rows(x[:800], y[:800], spec)))
+    up = LN.probability_up(model, x[800:])
+    assert ((up >= 0.5) == y[800:]).mean() > 0.7
+    if spec.name == "Logistic Regression":
+        assert np.abs(LN.probability_up(MD.fit_rows(x, y, spec), x) - _newton(x, y)).max() < 1e-6
+
+
+def test_folds_with_one_class_have_no_probability_for_the_other(spark):
+    rows = [("A", "15m", 1, "train" if k < 40 else "test", k, 0 if k < 40 else k % 2, float(k)) for k in range(60)]
+    folded = spark.createDataFrame(rows, "symbol string, interval_name string, fold int, role string, ts long, label int, f double")
+    for spec in MD.default_specs():
+        got = MD.fold_predictions(folded, spec, ["f"]).collect()
+        assert len(got) == 20
+        assert {(r.prediction, r.prob_up, r.prob_down) for r in got} == {(0, None, 1.0)}
+
+
+def test_bundles_round_trip(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    rows = [(s, "15m", k, int(rng.integers(0, 2)), *map(float, rng.normal(size=45))) for s in "AB" for k in range(90)]
+    names = ", ".join(f"`{f}` double" for f in MODEL_FEATURES)
+    rows = spark.createDataFrame(rows, f"symbol string, interval_name string, ts long, label int, {names}")
+    board = spark.createDataFrame([("A", "15m", "Random Forest", True), ("B", "15m", "Logistic Regression", True)],
+                                  "symbol string, interval_name string, model string, best_classifier boolean")
+    saved = MJ.save_bundles(rows, board, str(tmp_path / "models"))
+    assert {(r.symbol, r.model, len(r.features)) for r in saved.collect()} == {("A", "Random Forest", 45), ("B", "Logistic Regression", 45)}
+    latest = rows.where("ts = 89")
+    fresh = MD.score_series(latest, MD.fit_series(rows, board, MD.default_specs()))
+    key = ["symbol", "prediction", "prob_up"]
+    assert sorted(fresh.select(key).collect()) == sorted(MD.score_series(latest, saved).select(key).collect())
+
+
+def test_pooled_training_labels_end_before_the_test(spark):
+    rows = [(s, i, 1704067200 + step * k) for s, i, step in (("A", "15m", 900), ("B", "4h", 14400)) for k in range(300)]
+    folded = MJ.pooled_folds(spark.createDataFrame(rows, "symbol string, interval_name string, ts bigint")).collect()
+    length = {"15m": 900, "4h": 14400}
+    for f in range(1, 6):
+        known = [r.ts + 16 * length[r.interval_name] for r in folded if r.fold == f and r.role == "train"]
+        assert max(known, default=0) < min(r.ts for r in folded if r.fold == f and r.role == "test")
 
 
 def test_pooled_folds_never_train_on_later_times(spark):
