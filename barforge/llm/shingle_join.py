@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from barforge.llm.components import connected_components
 from barforge.llm.store import keep
-from barforge.llm.texts import LOWER, find_words, map_texts, mix, text_bytes, windows
+from barforge.llm.texts import LOWER, find_words, map_texts, mix, runs, text_bytes, windows
 
 # Coordinates of a text's count vector, and children of an R-tree node.
 COORDINATES = 64
@@ -302,7 +302,8 @@ def _search(docs: DataFrame, rows: DataFrame, clusters: DataFrame, width: int, p
 
     def search(group: pa.Table) -> pa.Table:
         keys = group["set_key"].to_numpy()
-        sets = shingle_sets(group["text"].combine_chunks(), width)
+        column = group["text"].combine_chunks()
+        sets = [x for first, last in runs(column) for x in shingle_sets(column.slice(first, last - first), width)]
         _, once = np.unique(keys, return_index=True)
         i, j = group["i"][0].as_py(), group["j"][0].as_py()
         block = group["block"].to_numpy()
