@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from barforge.spec import INTERVAL_SECONDS
+from barforge.spec import UNIT_SECONDS
 
 ColumnOrName = Column | str
 
@@ -51,12 +51,16 @@ def all_finite(columns: Iterable[str]) -> Column:
 
 
 def interval_seconds(interval: ColumnOrName = "interval_name") -> Column:
-    """Bar length in seconds for an interval name ('15m', '1h', '4h')."""
-    expr = None
-    for name, seconds in INTERVAL_SECONDS.items():
-        cond = _col(interval) == F.lit(name)
-        expr = F.when(cond, F.lit(seconds)) if expr is None else expr.when(cond, F.lit(seconds))
-    return expr.cast("bigint")
+    """Bar length in seconds for an interval name: a number and s, m, h, d or w, such as '15m' or '1d'.
+
+    Any other name is an error, so that no series is lost without notice.
+    """
+    name = _col(interval)
+    unit = F.regexp_extract(name, r"^[1-9][0-9]*([smhdw])$", 1)
+    seconds = F.element_at(F.create_map(*[F.lit(x) for pair in UNIT_SECONDS.items() for x in pair]), unit)
+    number = F.regexp_extract(name, r"^([0-9]+)", 1).cast("bigint")
+    unreadable = F.raise_error(F.concat(F.lit("unreadable interval name: "), name)).cast("bigint")
+    return F.when(name.isNull(), F.lit(None).cast("bigint")).when(unit == "", unreadable).otherwise(number * seconds)
 
 
 def roll(agg: Callable[[Column], Column], x: ColumnOrName, n: int, window: WindowSpec,

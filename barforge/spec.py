@@ -9,6 +9,9 @@ BAR_KEY = SERIES_KEY + ("ts",)
 # Bar lengths in seconds, by interval name.
 INTERVAL_SECONDS = {"15m": 900, "1h": 3600, "4h": 14400}
 
+# Seconds of the units that interval names end with.
+UNIT_SECONDS = {"s": 1, "m": 60, "h": 3600, "d": 86400, "w": 604800}
+
 # Raw bar columns, in the order they are stored.
 PRICE_COLUMNS = ("open", "high", "low", "close", "volume")
 BAR_COLUMNS = ("symbol", "interval_name", "ts", "iso", "open", "high", "low",
