@@ -80,10 +80,11 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     placed = docs.join(side, "doc_id", "left").withColumn(
         "place", F.explode(F.when(F.col("before").isNull(), places).otherwise(F.concat(places, copy)))
     )
-    order = Window.partitionBy("place.range").orderBy("place.copy", "doc_id", *columns)
-    for c in columns:
-        placed = placed.withColumn(f"next_{c}", F.when(F.col("doc_id").isNotNull(), F.lead(c).over(order)))
-    return placed.where("not place.copy").drop("place", "before")
+    # Plain columns, so that all windows share one shuffle.
+    placed = placed.select(*docs.columns, F.col("place.range").alias("its range"), F.col("place.copy").alias("copied"))
+    order = Window.partitionBy("its range").orderBy("copied", "doc_id", *columns)
+    following = {f"next_{c}": F.when(F.col("doc_id").isNotNull(), F.lead(c).over(order)) for c in columns}
+    return placed.withColumns(following).where("not copied").drop("its range", "copied")
 
 
 def compare_edited(docs: DataFrame) -> DataFrame:
