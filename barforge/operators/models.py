@@ -29,6 +29,7 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barforge.operators import learners as LN
 from barforge.spec import (
@@ -243,7 +244,5 @@ def score_series(rows: DataFrame, models: DataFrame, features: Sequence[str] = M
                 made = _predicted(LN.from_bytes(row["body"][0].as_py()), _matrix(row, features))
                 yield pa.RecordBatch.from_arrays([*(row[c].combine_chunks() for c in keep), *made.values()], names=[*keep, *made])
 
-    schema = joined.select(*keep).schema
-    for field in SCORES.split(", "):
-        schema = schema.add(*field.split())
+    schema = StructType([*joined.select(*keep).schema.fields, *StructType.fromDDL(SCORES).fields])
     return joined.mapInArrow(run, schema)
