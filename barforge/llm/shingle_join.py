@@ -15,7 +15,7 @@ from short texts to long ones.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import count
 from math import ceil, lgamma, log, log1p
@@ -190,11 +190,13 @@ class CountTree:
         yield from self._pack(rows[:half])
         yield from self._pack(rows[half:])
 
-    def search(self, point: np.ndarray, size: int, percent: int) -> np.ndarray:
-        """Rows whose set may reach ``percent`` Jaccard overlap with a set of this vector and size."""
+    def search(self, point: np.ndarray, size: int, percent: int, wanted: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """Those of the ``wanted`` rows whose set may reach ``percent`` Jaccard overlap with a set of this vector and size."""
         alive = np.arange(len(self.levels[-1][0]))
         for depth in range(len(self.levels) - 1, -1, -1):
             top, small, large = self.levels[depth]
+            if not depth:
+                alive = alive[wanted(self.order[alive])]
             bound = np.minimum(top[alive], point).sum(1)
             least = np.maximum(small[alive], -(-percent * size // 100))
             fits = (bound * (100 + percent) >= percent * (size + least)) & (large[alive] >= least)
@@ -223,27 +225,30 @@ def links(left: list[np.ndarray], right: list[np.ndarray] | None, percent: int)
     own = right is None
     right = left if own else right
     shift = 0 if own else len(left)
-    head = list(range(shift + len(right)))
+    # The group of each set, and the members of groups; the smaller one is renamed when two join.
+    group = np.arange(shift + len(right))
+    joined: dict[int, list[int]] = {}
 
-    def root(x: int) -> int:
-        while head[x] != x:
-            head[x] = head[head[x]]
-            x = head[x]
-        return x
+    def join(x: int, y: int) -> None:
+        small, large = sorted((int(group[x]), int(group[y])), key=lambda g: len(joined.get(g, (g,))))
+        moved = joined.pop(small, [small])
+        joined.setdefault(large, [large]).extend(moved)
+        group[moved] = large
 
     tree, points, out = CountTree(right), count_vectors(left), []
     for a, members in enumerate(left):
-        found = tree.search(points[a], len(members), percent)
-        for b in (found[found < a] if own else found).tolist():
-            if root(a) == root(b + shift):
-                continue
+        last = a if own else len(right)
+        found = tree.search(points[a], len(members), percent, lambda rows: (rows < last) & (group[rows + shift] != group[a]))
+        while len(found):
+            b, found = int(found[0]), found[1:]
             other = right[b]
             small, large = (members, other) if len(members) < len(other) else (other, members)
             at = np.minimum(np.searchsorted(large, small), len(large) - 1)
             both = int(np.count_nonzero(large[at] == small))
             if 100 * both >= percent * (len(members) + len(other) - both):
-                head[root(a)] = root(b + shift)
+                join(a, b + shift)
                 out.append((a, b))
+                found = found[group[found + shift] != group[a]]
     return out
 
 
