@@ -15,7 +15,9 @@ Both tables are partitioned by series and month; a batch rewrites only the
 months it touches (deliveries) or that follow its earliest change
 (features).  Rows before the earliest change are kept as stored, so a
 revised or late bar updates its own row and every later row that depends on
-it.  Writes go through a staging folder and replace whole partitions, so a
+it.  A bar revised to an unusable price loses its row; replacing partitions
+cannot empty one, so each rewritten month gets a marker row without ``ts``,
+which readers skip.  Writes go through a staging folder and replace whole partitions, so a
 batch replayed after a restart produces the same tables.
 """
 
@@ -26,6 +28,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from barforge.functions import all_finite
@@ -54,8 +57,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def _replace_partitions(spark: SparkSession, df: DataFrame, path: str, staging_root: str) -> None:
     """Replace the (series, month) partitions present in ``df`` (written via a staging folder)."""
     stage = os.path.join(staging_root, f"stage-{uuid.uuid4().hex}")
-    _month(df).write.mode("overwrite").partitionBy(*PARTS).parquet(stage)
-    staged = spark.read.parquet(stage)
+    df.write.mode("overwrite").partitionBy(*PARTS).parquet(stage)
+    staged = spark.read.schema(df.schema).parquet(stage)
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
@@ -64,11 +67,18 @@ def _replace_partitions(spark: SparkSession, df: DataFrame, path: str, staging_r
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
 
+def _read_table(spark: SparkSession, path: str) -> DataFrame:
+    """Stored rows without markers; series and month stay text, whatever they look like."""
+    found = spark.read.parquet(path).schema
+    typed = T.StructType([T.StructField(f.name, T.StringType()) if f.name in PARTS else f for f in found])
+    return spark.read.schema(typed).parquet(path).where("ts is not null")
+
+
 def _read_parts(spark: SparkSession, path: str, keys: DataFrame, on: list[str], columns: list[str]) -> DataFrame | None:
     """Stored rows of the partitions matching ``keys`` on ``on`` (series, or series and month)."""
     if not _exists(spark, path):
         return None
-    return spark.read.parquet(path).join(keys, on=on, how="left_semi").select(*columns)
+    return _read_table(spark, path).join(keys, on=on, how="left_semi").select(*columns)
 
 
 def update_features(spark: SparkSession, batch: DataFrame, root: str, block_rows: int = 2048) -> None:
@@ -88,7 +98,7 @@ def update_features(spark: SparkSession, batch: DataFrame, root: str, block_rows
     merged = materialize(latest_deliveries(both))
     changed = merged.join(incoming.select(*BAR_KEY, "arrival_id"), on=list(BAR_KEY) + ["arrival_id"], how="left_semi")
     starts = materialize(changed.groupBy(*KEY).agg(F.min("ts").alias("_start")))
-    _replace_partitions(spark, merged.select(*CANDLE_COLUMNS), deliveries_path, staging)
+    _replace_partitions(spark, _month(merged.select(*CANDLE_COLUMNS)), deliveries_path, staging)
 
     current = _read_parts(spark, deliveries_path, series, KEY, list(CANDLE_COLUMNS))
     bars = current.join(starts, on=KEY, how="inner").where(F.col("ts") >= F.col("_start")).drop("_start")
@@ -104,6 +114,7 @@ def update_features(spark: SparkSession, batch: DataFrame, root: str, block_rows
         carried = carried.select(*BAR_KEY, "iso", *PRICE_COLUMNS, "trades", INDEX)
         start_month = F.date_format(F.timestamp_seconds(F.col("_start")), "yyyy-MM")
         kept = _month(before).where(F.col(MONTH) >= start_month).select(*FEATURE_TABLE_COLUMNS)
+        markers = _month(stored.where(F.col("ts") >= F.col("_start"))).select(*PARTS).distinct()
     else:
         state = None
         carried = None
@@ -125,7 +136,9 @@ def update_features(spark: SparkSession, batch: DataFrame, root: str, block_rows
     feats = _continue_emas(spark, feats, state, block_rows)
     out = feats.select(*FEATURE_TABLE_COLUMNS)
     if kept is not None:
-        out = kept.unionByName(out)
+        out = _month(kept.unionByName(out)).unionByName(markers, allowMissingColumns=True)
+    else:
+        out = _month(out)
     _replace_partitions(spark, out, features_path, staging)
 
 
@@ -161,8 +174,7 @@ def _continue_emas(spark: SparkSession, feats: DataFrame, state: DataFrame | Non
 
 def read_features(spark: SparkSession, root: str) -> DataFrame:
     """The feature table kept by the stream (46 contract columns per bar)."""
-    df = spark.read.parquet(os.path.join(root, "features"))
-    return df.select(*BAR_KEY, *FEATURE_COLUMNS)
+    return _read_table(spark, os.path.join(root, "features")).select(*BAR_KEY, *FEATURE_COLUMNS)
 
 
 def start_feature_upsert(deliveries: DataFrame, root: str, checkpoint_path: str,

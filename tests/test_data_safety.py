@@ -9,6 +9,7 @@ from barforge.functions import interval_seconds
 from barforge.sources import feature_store as FS
 from barforge.sources import kline_pages as KP
 from barforge.spec import FEATURE_COLUMNS, feature_type
+from barforge.streaming import feature_upsert as FU
 
 PAGES = "page_id bigint, symbol string, interval_name string, http_status int, fetched_at timestamp, body string"
 
@@ -48,3 +49,21 @@ def test_a_second_upsert_leaves_other_rows_alone(spark, tmp_path):
     rows = {r.ts: r for r in FS.read_store(spark, path).collect()}
     assert {r.symbol for r in rows.values()} == {"000001"}
     assert (rows[900].ma7, rows[1800].ma7, rows[1800].window_open, rows[2700].window_open) == (5.0, 3.0, 3.0, 4.0)
+
+
+def test_streamed_bars_revised_to_nothing_disappear(spark, tmp_path):
+    columns = "symbol string, interval_name string, ts bigint, iso timestamp, open double, high double, low double, close double, volume double, trades bigint, arrival_id bigint"
+    month = 31 * 86400
+
+    def batch(*bars):
+        return spark.createDataFrame([("000001", "1d", ts, None, *[price] * 5, 1, arrival) for ts, price, arrival in bars], columns)
+
+    def stored():
+        return {(r.symbol, r.ts): r.EMA12 for r in FU.read_features(spark, str(tmp_path)).collect()}
+
+    FU.update_features(spark, batch((0, 1.0, 1), (86400, 1.0, 2), (month, 2.0, 3)), str(tmp_path))
+    assert set(stored()) == {("000001", 0), ("000001", 86400), ("000001", month)}
+    FU.update_features(spark, batch((month, float("nan"), 4)), str(tmp_path))
+    assert set(stored()) == {("000001", 0), ("000001", 86400)}
+    FU.update_features(spark, batch((month, 1.0, 5)), str(tmp_path))
+    assert stored() == {("000001", 0): 1.0, ("000001", 86400): 1.0, ("000001", month): 1.0}
