@@ -22,7 +22,7 @@ from math import ceil, lgamma, log, log1p
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -263,8 +263,10 @@ def near_copies(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame
     ignored.  A row without ``doc_id`` takes part and may have a null
     component only if no row of its component has an id.
     """
-    described = keep(map_texts(docs, "text", ["doc_id"], _SETS, lambda: _describe(width, percent)))
-    rows = described.select("doc_id", "n_shingles", "set_key")
+    text = F.col("text").cast("string")
+    docs = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_key"))
+    described = keep(map_texts(docs, "text", ["doc_id", "text_key"], _SETS, lambda: _describe(width, percent)))
+    rows = described.select("doc_id", "text_key", "n_shingles", "set_key")
 
     same = Window.partitionBy("signature")
     shared = (
@@ -288,19 +290,39 @@ def near_copies(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame
     )
 
 
+def block_of(set_key: Column, blocks: Column) -> Column:
+    """The block of its cluster that a set is searched in; keys are hashed again, as their low bits are all zero."""
+    return F.pmod(F.xxhash64(set_key), blocks).cast("int")
+
+
+def _chosen_texts(docs: DataFrame, placed: DataFrame) -> DataFrame:
+    """The rows of ``placed`` with their texts, found by id and text hash together.
+
+    Ids may be missing or repeated.  Of equal texts without an id one is
+    taken, so that many copies do not meet in one search task.
+    """
+    placed = placed.withColumnRenamed("doc_id", "chosen_id").withColumnRenamed("text_key", "chosen_key")
+    same = F.col("doc_id").eqNullSafe(F.col("chosen_id")) & (F.col("text_key") == F.col("chosen_key"))
+    columns = ["set_key", "cluster", "blocks", "text"]
+    named = docs.where("doc_id is not null").join(placed, same).select(columns)
+    unnamed = docs.where("doc_id is null").join(placed, same).select(columns)
+    return named.unionByName(unnamed.dropDuplicates(["set_key"]))
+
+
 def _search(docs: DataFrame, rows: DataFrame, clusters: DataFrame, width: int, percent: int) -> DataFrame:
     """Verified links ``(a, b)`` between set keys, one text standing for each set."""
     chosen = (
         rows.join(clusters, "set_key")
         .groupBy("set_key", "cluster")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+        .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("one"), F.first("n_shingles").alias("n_shingles"))
+        .select("set_key", "cluster", "one.doc_id", "one.text_key", "n_shingles")
     )
     blocks = chosen.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    placed = keep(chosen.join(blocks, "cluster").select("doc_id", "set_key", "cluster", "blocks"))
+    placed = keep(chosen.join(blocks, "cluster").select("doc_id", "text_key", "set_key", "cluster", "blocks"))
     side = F.broadcast(placed) if placed.count() <= BROADCAST_ROWS else placed
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(side, "doc_id")
+    texts = _chosen_texts(docs, side)
 
-    block = F.pmod(F.col("set_key"), F.col("blocks")).cast("int")
+    block = block_of(F.col("set_key"), F.col("blocks"))
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(k, block).alias("i"), F.greatest(k, block).alias("j")))
     spread = texts.select("cluster", "set_key", "text", block.alias("block"), F.explode(pairs).alias("pair"))
     spread = spread.select("cluster", F.col("pair.i").alias("i"), F.col("pair.j").alias("j"), "block", "set_key", "text")

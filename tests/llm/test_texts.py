@@ -9,6 +9,7 @@ from collections import Counter
 
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from barforge.llm import bpe, fingerprints, jobs, mixing, packing, perplexity, pseudonyms, quality_model, shingle_join, token_counts, url_lists
 
@@ -64,6 +65,22 @@ def test_near_copies_match_all_pairs(docs, width, percent):
     assert got == {k: (len(sets[k]), group[k]) for k in sets}
 
 
+def test_near_copies_without_ids_are_linked(spark):
+    words = [f"word{k}" for k in range(60)]
+    near = [" ".join(words), " ".join([*words[:-1], "other"])]
+    rows = spark.createDataFrame([(None, near[0]), (None, near[0]), (7, near[1]), (7, "another text with the same id")], "doc_id long, text string")
+    got = sorted((r.n_shingles, r.component_id) for r in shingle_join.near_copies(rows).collect())
+    assert got == [(3, 7), (57, 7), (57, 7), (57, 7)]
+
+
+@pytest.mark.parametrize("blocks", [2, 4, 6])
+def test_large_clusters_fill_all_their_blocks(spark, blocks):
+    keys = spark.range(400).select((F.xxhash64("id").bitwiseAND(~shingle_join.CLASS_BITS)).alias("set_key"))
+    sizes = keys.groupBy(shingle_join.block_of(F.col("set_key"), F.lit(blocks)).alias("block")).count().collect()
+    assert {r.block for r in sizes} == set(range(blocks))
+    assert max(r["count"] for r in sizes) < 2 * 400 / blocks
+
+
 def test_quality_counts_match_plain_counting(docs):
     for row in perplexity.judge(docs, ["doc_id", "text"]).collect():
         words, lines = WORD.findall(row.text or ""), [x for x in (row.text or "").split("\n") if WORD.search(x)]
