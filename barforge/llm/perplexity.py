@@ -27,8 +27,8 @@ SYMBOLS = b"#*$%&|<>"
 GATHERED = 2_000_000
 # Texts are judged as if this many average words were added, so short ones need clearer signs.
 PRIOR_WORDS = 20
-# Band around a language's median log-perplexity per word: a share of the median below, spreads above.
-LOWER_SHARE, UPPER_SPREADS = 0.3, 4.5
+# Half the width of the band around a language's median log-perplexity per word, in spreads of that language.
+BAND_SPREADS = 4.5
 
 
 def _classes() -> np.ndarray:
@@ -226,7 +226,7 @@ def bands(judged: DataFrame) -> DataFrame:
     spread = F.greatest((q[2] - q[0]) / 1.35, 0.02 * q[1])
     return (
         judged.where("not base_failed").groupBy("model lang").agg(quarters.alias("q"))
-        .select("model lang", q[1].alias("center"), (LOWER_SHARE * q[1]).alias("lower"), (q[1] + UPPER_SPREADS * spread).alias("upper"))
+        .select("model lang", q[1].alias("center"), (q[1] - BAND_SPREADS * spread).alias("lower"), (q[1] + BAND_SPREADS * spread).alias("upper"))
     )
 
 

@@ -93,6 +93,17 @@ def test_quality_counts_match_plain_counting(docs):
         assert not (row.base_failed and row.kept)
 
 
+def test_perplexity_band_rejects_too_predictable_texts(spark, sf001):
+    # Made-up filler of a few very common words, without repeated runs that the base rules would catch.
+    draw = random.Random(1)
+    filler = [(-1 - k, " ".join(draw.choices(["the", "of", "and", "to", "a", "in", "is", "that"], k=100)), "en") for k in range(10)]
+    docs = jobs.read(spark, sf001, "documents").select("doc_id", "text", "lang")
+    judged = perplexity.judge(docs.unionByName(spark.createDataFrame(filler, docs.schema)), ["doc_id"]).where("not base_failed")
+    assert [r.kept for r in judged.where("doc_id < 0").collect()] == [False] * 10
+    good = judged.join(jobs.read(spark, sf001, "labels").where("quality = 1"), "doc_id")
+    assert good.where("kept").count() >= 0.99 * good.count() > 100
+
+
 def test_fingerprints_of_edited_texts(docs):
     rows = docs.orderBy("doc_id").collect()
     texts = [r.text or "" for r in rows]
