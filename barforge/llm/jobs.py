@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.llm import bpe, fingerprints, mixing, packing, perplexity, pseudonyms, quality_model, shingle_join, token_counts
+from barforge.llm import bpe, fingerprints, importance, mixing, packing, perplexity, pseudonyms, quality_model, shingle_join, token_counts
 
 # Labelled texts that the quality classifier learns from at most, chosen by a hash of their id.
 TRAINING_ROWS = 20_000
@@ -90,3 +90,8 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in an order that draws sources by the square root of their size."""
     docs = read(spark, folder, "documents")
     return mixing.mix(docs, mixing.tempered_weights(docs))
+
+
+def resample_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents most like the benchmark texts, drawn by noisy importance weights."""
+    return importance.resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
