@@ -5,20 +5,21 @@ counts.  The sum of the coordinate-wise minima of two vectors bounds the
 overlap of their sets from above, so an R-tree over the vectors leaves few
 pairs to verify on the sets themselves.
 
-Bringing possible partners together is exact as well.  Two linked sets
-differ in at most ``d`` shingles; dealt to more than ``d`` groups, at least
-one group holds the same shingles in both.  Texts that share the content of
-a group form candidate clusters, whose texts are then searched together.
-Clusters are kept apart by the size of their sets, so they do not chain
-from short texts to long ones.
+Bringing possible partners together is exact as well, in two steps:
+
+1. A text of which too many shingles occur nowhere else can't reach the
+   threshold with any other and drops out.  Most texts do.
+2. The shingles of the others are ordered from rare to common.  Two linked
+   sets of which each has to share ``k`` of its ``n`` shingles have one in common
+   among the ``n - k + 1`` rarest of both.  Texts that share one of their rarest form
+   a cluster, and each cluster is searched with an R-tree.  Passages that
+   many texts quote come last in the order and don't tie clusters together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
-from itertools import count
-from math import ceil, lgamma, log, log1p
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -35,18 +36,13 @@ COORDINATES = 64
 FANOUT = 16
 # Shingles that one search task holds of either side; larger clusters are searched block against block.
 BLOCK_SHINGLES = 4_000_000
-# The low bits of a signature name its size class; those of a set's key are free for the same.
-CLASS_BITS = 63
-# Texts found by a broadcast of their ids up to this many, by a shuffled join beyond.
+# Shingles of all texts that one task compares to find those that occur once.
+SLICE_SHINGLES = 4_000_000
+# Texts found by a broadcast of their ids up to this many; beyond, by a join that Spark plans by size.
 BROADCAST_ROWS = 1_000_000
 
-_SETS = T.StructType(
-    [
-        T.StructField("n_shingles", T.LongType()),
-        T.StructField("set_key", T.LongType()),
-        T.StructField("signatures", T.ArrayType(T.LongType())),
-    ]
-)
+_SETS = T.StructType([T.StructField("n_shingles", T.LongType()), T.StructField("set_key", T.LongType())])
+_MEMBERS = T.StructType([T.StructField("members", T.ArrayType(T.LongType()))])
 
 
 def shingle_sets(column: pa.Array, width: int) -> list[np.ndarray]:
@@ -72,93 +68,75 @@ def shingle_sets(column: pa.Array, width: int) -> list[np.ndarray]:
     return out
 
 
-@lru_cache(maxsize=None)
-def size_class(k: int, percent: int) -> tuple[int, int, int, int]:
-    """``(smallest partner, largest set, groups, spare groups)`` of the ``k``-th size class.
-
-    Pairs whose larger set lies in the class are dealt to its groups.  Two
-    sets of together ``s`` shingles that reach the threshold differ in at
-    most ``s * (1 - t) / (1 + t)`` shingles.  Groups that are empty in both
-    sets say nothing, so there are spare ones: as many as all but about one
-    in a thousand sets of the class leave empty.
-    """
-    t = percent / 100
-    low = size_class(k - 1, percent)[1] if k else 0
-    high = max(low + 1, int(low * 1.5))
-    smallest = ceil(t * (low + 1) - 1e-9)
-    differ = int(2 * high * (1 - t) / (1 + t) + 1e-9)
-    spare = 0
-    while differ:
-        groups, empty = differ + 1 + spare, spare + 1
-        choices = lgamma(groups + 1) - lgamma(empty + 1) - lgamma(groups - empty + 1)
-        if choices + smallest * log1p(-empty / groups) < log(1e-3):
-            break
-        spare += 1
-    return smallest, high, differ + 1 + spare if differ else 0, spare
-
-
-def signatures(members: np.ndarray, percent: int) -> np.ndarray:
-    """One value per group that the set fills, in each size class where it may find a partner."""
-    size, out = len(members), []
-    for k in count():
-        smallest, high, groups, spare = size_class(k, percent)
-        if smallest > size:
-            break
-        if not groups or size > high:
-            continue
-        group = ((members >> np.uint64(32)) * np.uint64(groups)) >> np.uint64(32)
-        start = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
-        scheme = np.uint64(k << 40)
-        out.append(_in_class(mix(np.add.reduceat(mix(members), start) + mix(scheme + group[start])), k))
-        if groups - len(start) > spare:  # too many empty groups to rely on the others
-            out.append(_in_class(mix(np.array([scheme + np.uint64(1 << 39)])), k))
-    return np.concatenate(out) if out else np.zeros(0, np.uint64)
+def set_keys(sets: list[np.ndarray]) -> np.ndarray:
+    """One 64-bit key for each set; equal sets have equal keys, and 0 is no set's key."""
+    sums = np.array([x.sum(dtype=np.uint64) + np.uint64(len(x)) for x in sets], np.uint64)
+    return np.maximum(mix(sums), np.uint64(1))
 
 
-def _in_class(values: np.ndarray, k: int | np.ndarray) -> np.ndarray:
-    return values & ~np.uint64(CLASS_BITS) | np.asarray(k, np.uint64)
+def _describe(width: int):
+    def run(column: pa.Array, _: pa.RecordBatch) -> list:
+        sets = shingle_sets(column, width)
+        sizes = np.array([len(x) for x in sets], np.int64)
+        return [sizes, pa.array(set_keys(sets).view(np.int64), mask=sizes == 0)]
 
+    return run
 
-def _link_repeats(keys: np.ndarray, made: list[np.ndarray]) -> list[np.ndarray]:
-    """Keep each signature of a run once; texts that repeat it share a private one with its first owner.
 
-    What reaches the shuffle for a signature is then at most one row per
-    run of texts, however many texts carry it.
-    """
-    owner = np.repeat(np.arange(len(made)), [len(x) for x in made])
-    if not len(owner):
-        return made
-    flat = np.concatenate(made)
-    _, first, where = np.unique(flat, return_index=True, return_inverse=True)
-    hub = owner[first[where]]
-    same = hub == owner
-    kind = (flat[~same] & np.uint64(CLASS_BITS)).astype(np.int64)
-    pairs = np.unique(np.stack([hub[~same], owner[~same], kind], 1), axis=0)
-    private = _in_class(mix(mix(keys[pairs[:, 0]]) + keys[pairs[:, 1]]), pairs[:, 2].astype(np.uint64))
-    owner = np.concatenate([owner[same], pairs[:, 0], pairs[:, 1]])
-    flat = np.concatenate([flat[same], private, private])
-    order = np.argsort(owner, kind="stable")
-    return np.split(flat[order], np.searchsorted(owner[order], np.arange(1, len(made))))
-
-
-def _describe(width: int, percent: int):
+def _members(width: int):
     def run(column: pa.Array, _: pa.RecordBatch) -> list:
         sets = shingle_sets(column, width)
-        sizes = np.array([len(x) for x in sets], np.int64)
-        keys = np.array([mix(np.array([x.sum(dtype=np.uint64) + np.uint64(len(x))]))[0] for x in sets], np.uint64) & ~np.uint64(CLASS_BITS)
-        seen: set[int] = set()
-        made = []
-        for key, members in zip(keys.tolist(), sets):
-            made.append(signatures(members, percent) if len(members) and key not in seen else np.zeros(0, np.uint64))
-            seen.add(key)
-        made = _link_repeats(keys, made)
-        offsets = np.cumsum([0, *(len(x) for x in made)]).astype(np.int32)
-        flat = np.concatenate(made).view(np.int64) if made else np.zeros(0, np.int64)
-        return [sizes, pa.array(keys.view(np.int64), mask=sizes == 0), pa.ListArray.from_arrays(offsets, flat)]
+        offsets = np.cumsum([0, *(len(x) for x in sets)]).astype(np.int32)
+        return [pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))]
 
     return run
 
 
+def unique_shingles(docs: DataFrame, width: int, slices: int) -> DataFrame:
+    """``(set_key, n_unique)``: how many shingles of a text occur in no other row, at least.
+
+    Each task deals the shingles of a run of texts to slices by their hash,
+    six bytes for each: the other half of the hash and the place of its owner in a list.
+    One that several texts of the run hold is sent once, without an owner,
+    so a passage that everyone quotes doesn't fill a slice.  Hashes that
+    collide only make shingles look less unique than they are.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last in runs(batch.column(0)):
+                sets = shingle_sets(batch.column(0).slice(first, last - first), width)
+                keys = np.repeat(set_keys(sets), [len(x) for x in sets])
+                found, at, times = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+                owner = np.where(times == 1, keys[at], 0)
+                part = ((found >> np.uint64(32)) * np.uint64(slices)) >> np.uint64(32)
+                cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else np.zeros(0, np.int64)
+                rows = [(a, min(a + 65_536, b)) for x, b in zip(cuts, [*cuts[1:], len(part)]) for a in range(x, b, 65_536)]
+                lists = [np.unique(owner[a:b], return_inverse=True) for a, b in rows]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([int(part[a]) for a, _ in rows], pa.int32()),
+                        pa.array([found[a:b].astype(np.uint32).tobytes() for a, b in rows], pa.binary()),
+                        pa.array([place.astype(np.uint16).tobytes() for _, place in lists], pa.binary()),
+                        pa.array([owners.tobytes() for owners, _ in lists], pa.binary()),
+                    ],
+                    names=["slice", "hashes", "places", "owners"],
+                )
+
+    def count(table: pa.Table) -> pa.Table:
+        hashes = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in table["hashes"]])
+        lists = zip(table["owners"], table["places"])
+        owner = np.concatenate([np.frombuffer(o.as_py(), np.uint64)[np.frombuffer(p.as_py(), np.uint16)] for o, p in lists])
+        _, at, times = np.unique(hashes, return_index=True, return_counts=True)
+        single = owner[at[times == 1]]
+        keys, n = np.unique(single[single != 0], return_counts=True)
+        return pa.table({"set_key": keys.view(np.int64), "n": n})
+
+    dealt = docs.select("text").mapInArrow(deal, "slice int, hashes binary, places binary, owners binary")
+    counted = dealt.groupBy("slice").applyInArrow(count, "set_key long, n long")
+    return counted.groupBy("set_key").agg(F.sum("n").alias("n_unique"))
+
+
 class CountTree:
     """An R-tree over the group counts of shingle sets, packed from the leaves up."""
 
@@ -265,21 +243,8 @@ def near_copies(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame
     """
     text = F.col("text").cast("string")
     docs = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_key"))
-    described = keep(map_texts(docs, "text", ["doc_id", "text_key"], _SETS, lambda: _describe(width, percent)))
-    rows = described.select("doc_id", "text_key", "n_shingles", "set_key")
-
-    same = Window.partitionBy("signature")
-    shared = (
-        described.select("set_key", F.explode("signatures").alias("signature"))
-        .withColumn("hub", F.min("set_key").over(same))
-        .where("set_key <> hub")
-        .withColumn("class", F.col("signature").bitwiseAND(CLASS_BITS))
-        .select(F.col("set_key").bitwiseOR(F.col("class")).alias("a"), F.col("hub").bitwiseOR(F.col("class")).alias("b"))
-        .distinct()
-    )
-    sets = F.col("node").bitwiseAND(~CLASS_BITS)
-    clusters = keep(connected_components(shared).select(sets.alias("set_key"), F.col("component").alias("cluster")))
-    linked = connected_components(_search(docs, rows, clusters, width, percent))
+    rows = keep(map_texts(docs, "text", ["doc_id", "text_key"], _SETS, lambda: _describe(width)))
+    linked = connected_components(_search(_likely_sets(docs, rows, width, percent), percent))
 
     named = rows.join(linked.select(F.col("node").alias("set_key"), "component"), "set_key", "left").withColumn(
         "component", F.coalesce("component", "set_key")
@@ -290,50 +255,68 @@ def near_copies(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame
     )
 
 
-def block_of(set_key: Column, blocks: Column) -> Column:
-    """The block of its cluster that a set is searched in; keys are hashed again, as their low bits are all zero."""
-    return F.pmod(F.xxhash64(set_key), blocks).cast("int")
+def _likely_sets(docs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
+    """``(set_key, n_shingles, members)`` of the sets that share enough shingles with others to link with one."""
+    total = rows.agg(F.sum("n_shingles")).first()[0] or 0
+    unique = unique_shingles(docs, width, ceil(total / SLICE_SHINGLES) or 1)
+    one = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("one")
+    chosen = rows.where("n_shingles > 0").groupBy("set_key").agg(one, F.first("n_shingles").alias("n_shingles"))
+    shared = F.col("n_shingles") - F.coalesce("n_unique", F.lit(0))
+    likely = chosen.join(unique, "set_key", "left").where(100 * shared >= percent * F.col("n_shingles"))
+    likely = keep(likely.select("set_key", "n_shingles", F.col("one.doc_id").alias("chosen_id"), F.col("one.text_key").alias("chosen_key")))
+    texts = _chosen_texts(docs, F.broadcast(likely) if likely.count() <= BROADCAST_ROWS else likely)
+    return keep(map_texts(texts, "text", ["set_key", "n_shingles"], _MEMBERS, lambda: _members(width)))
 
 
-def _chosen_texts(docs: DataFrame, placed: DataFrame) -> DataFrame:
-    """The rows of ``placed`` with their texts, found by id and text hash together.
+def _chosen_texts(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``chosen`` with their texts, found by id and text hash together.
 
     Ids may be missing or repeated.  Of equal texts without an id one is
     taken, so that many copies do not meet in one search task.
     """
-    placed = placed.withColumnRenamed("doc_id", "chosen_id").withColumnRenamed("text_key", "chosen_key")
     same = F.col("doc_id").eqNullSafe(F.col("chosen_id")) & (F.col("text_key") == F.col("chosen_key"))
-    columns = ["set_key", "cluster", "blocks", "text"]
-    named = docs.where("doc_id is not null").join(placed, same).select(columns)
-    unnamed = docs.where("doc_id is null").join(placed, same).select(columns)
+    columns = ["set_key", "n_shingles", "text"]
+    named = docs.where("doc_id is not null").join(chosen, same).select(columns)
+    unnamed = docs.where("doc_id is null").join(chosen, same).select(columns)
     return named.unionByName(unnamed.dropDuplicates(["set_key"]))
 
 
-def _search(docs: DataFrame, rows: DataFrame, clusters: DataFrame, width: int, percent: int) -> DataFrame:
-    """Verified links ``(a, b)`` between set keys, one text standing for each set."""
-    chosen = (
-        rows.join(clusters, "set_key")
-        .groupBy("set_key", "cluster")
-        .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("one"), F.first("n_shingles").alias("n_shingles"))
-        .select("set_key", "cluster", "one.doc_id", "one.text_key", "n_shingles")
-    )
-    blocks = chosen.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    placed = keep(chosen.join(blocks, "cluster").select("doc_id", "text_key", "set_key", "cluster", "blocks"))
-    side = F.broadcast(placed) if placed.count() <= BROADCAST_ROWS else placed
-    texts = _chosen_texts(docs, side)
+def clusters(sets: DataFrame, percent: int) -> DataFrame:
+    """``(set_key, cluster)`` of all sets that share one of their rarest shingles with another."""
+    members = sets.select("set_key", "n_shingles", F.explode("members").alias("member"))
+    often = members.groupBy("member").agg(F.count("*").alias("times")).where("times > 1")
+    own = Window.partitionBy("set_key")
+    # Shingles of no other set come first in the order and need no row of their own.
+    place = F.col("n_shingles") - F.count("*").over(own) + F.row_number().over(own.orderBy("times", "member"))
+    rarest = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1
+    shared = keep(members.join(often, "member").withColumn("place", place).where(F.col("place") <= rarest).select("member", "set_key"))
+    hubs = shared.groupBy("member").agg(F.min("set_key").alias("hub"))
+    edges = shared.join(hubs, "member").where("set_key <> hub").select(F.col("set_key").alias("a"), F.col("hub").alias("b"))
+    return connected_components(edges.distinct()).select(F.col("node").alias("set_key"), F.col("component").alias("cluster"))
+
+
+def block_of(set_key: Column, blocks: Column) -> Column:
+    """The block of its cluster that a set is searched in."""
+    return F.pmod(F.xxhash64(set_key), blocks).cast("int")
+
+
+def _search(sets: DataFrame, percent: int) -> DataFrame:
+    """Verified links ``(a, b)`` between set keys."""
+    placed = sets.join(keep(clusters(sets, percent)), "set_key")
+    sizes = placed.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    placed = placed.join(sizes, "cluster")
 
     block = block_of(F.col("set_key"), F.col("blocks"))
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(k, block).alias("i"), F.greatest(k, block).alias("j")))
-    spread = texts.select("cluster", "set_key", "text", block.alias("block"), F.explode(pairs).alias("pair"))
-    spread = spread.select("cluster", F.col("pair.i").alias("i"), F.col("pair.j").alias("j"), "block", "set_key", "text")
+    spread = placed.select("cluster", "set_key", "members", block.alias("block"), F.explode(pairs).alias("pair"))
+    spread = spread.select("cluster", F.col("pair.i").alias("i"), F.col("pair.j").alias("j"), "block", "set_key", "members")
 
     def search(group: pa.Table) -> pa.Table:
-        keys = group["set_key"].to_numpy()
-        column = group["text"].combine_chunks()
-        sets = [x for first, last in runs(column) for x in shingle_sets(column.slice(first, last - first), width)]
+        keys, block = group["set_key"].to_numpy(), group["block"].to_numpy()
+        column = group["members"].combine_chunks()
+        sets = [x.values.to_numpy().view(np.uint64) for x in column]
         _, once = np.unique(keys, return_index=True)
         i, j = group["i"][0].as_py(), group["j"][0].as_py()
-        block = group["block"].to_numpy()
         left = [k for k in once.tolist() if block[k] == i]
         right = left if i == j else [k for k in once.tolist() if block[k] == j]
         found = links([sets[k] for k in left], None if i == j else [sets[k] for k in right], percent)

@@ -75,7 +75,7 @@ def test_near_copies_without_ids_are_linked(spark):
 
 @pytest.mark.parametrize("blocks", [2, 4, 6])
 def test_large_clusters_fill_all_their_blocks(spark, blocks):
-    keys = spark.range(400).select((F.xxhash64("id").bitwiseAND(~shingle_join.CLASS_BITS)).alias("set_key"))
+    keys = spark.range(400).select(F.xxhash64("id").alias("set_key"))
     sizes = keys.groupBy(shingle_join.block_of(F.col("set_key"), F.lit(blocks)).alias("block")).count().collect()
     assert {r.block for r in sizes} == set(range(blocks))
     assert max(r["count"] for r in sizes) < 2 * 400 / blocks
