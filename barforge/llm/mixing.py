@@ -70,7 +70,9 @@ def mix(docs: DataFrame, weights: dict, block_bytes: int = BLOCK_BYTES) -> DataF
     holds each source's share to within one block; later slots of a spent
     source stay empty.  Nothing is dropped or repeated.  A null ``source``
     is a source of its own, a null text has no size, and a source without a
-    weight counts as the smallest one.
+    weight counts as the smallest one.  Other columns are kept as they are,
+    whatever their names.  The schedule has a few rows for each source and is
+    made by the driver, so sources should number thousands, not millions.
     """
     spark = docs.sparkSession
     columns = [c for c in docs.columns if c not in ("slot", "place")]
@@ -82,28 +84,24 @@ def mix(docs: DataFrame, weights: dict, block_bytes: int = BLOCK_BYTES) -> DataF
     shares = slots(weights, max(CYCLE, 4 * len(weights)))
 
     kind = docs.schema["source"].dataType.simpleString()
-    buckets = spark.createDataFrame([(r["source"], r["size"] // BUCKET_BYTES + 1, shares[r["source"]]) for r in sizes], f"source {kind}, buckets long, share long")
-    cycle = spark.createDataFrame(schedule(shares), f"source {kind}, turn long, time long")
-
-    def by_source(rows: DataFrame, table: DataFrame, also: str | None = None) -> DataFrame:
-        table = table.withColumnRenamed("source", "its source")
-        same = F.col("source").eqNullSafe(F.col("its source"))
-        return rows.join(F.broadcast(table), same & F.expr(also) if also else same).drop("its source")
+    number = {row["source"]: k for k, row in enumerate(sizes)}
+    sources = spark.createDataFrame(
+        [(r["source"], number[r["source"]], r["size"] // BUCKET_BYTES + 1, shares[r["source"]]) for r in sizes],
+        f"name {kind}, number int, buckets long, share long",
+    )
+    cycle = spark.createDataFrame([(number[source], turn, time) for source, turn, time in schedule(shares)], "number int, turn long, time long")
 
+    # The input's columns travel in one struct, so none can clash with those below.
     draw = F.xxhash64(*(F.col(f"`{c}`") for c in columns if c != "text"), F.col("text"))
-    rows = by_source(docs.select(*columns, size.alias("row size"), draw.alias("draw")), buckets)
-    rows = rows.withColumn("bucket", F.pmod("draw", "buckets"))
-    before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = rows.groupBy("source", "bucket").agg(F.sum("row size").alias("filled"))
-    offsets = offsets.select(
-        F.col("source").alias("its source"), F.col("bucket").alias("its bucket"), F.coalesce(F.sum("filled").over(before), F.lit(0)).alias("offset")
-    )
-    inside = Window.partitionBy("source", "bucket").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("inside", F.coalesce(F.sum("row size").over(inside), F.lit(0)))
-    same = F.col("source").eqNullSafe(F.col("its source")) & (F.col("bucket") == F.col("its bucket"))
-    rows = rows.join(offsets, same).withColumn("place", F.col("offset") + F.col("inside")).drop("its source")
-    rows = rows.withColumn("block", F.floor(F.col("place") / block_bytes)).withColumn("its turn", F.col("block") % F.col("share"))
-    timed = by_source(rows, cycle, "`its turn` = turn")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("row"), "source", size.alias("size"), draw.alias("draw"))
+    rows = rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name"))).withColumn("bucket", F.pmod("draw", "buckets"))
+    before = Window.partitionBy("number").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("number", "bucket").agg(F.sum("size").alias("filled"))
+    offsets = offsets.select("number", "bucket", F.coalesce(F.sum("filled").over(before), F.lit(0)).alias("offset"))
+    inside = Window.partitionBy("number", "bucket").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(offsets, ["number", "bucket"])
+    rows = rows.withColumn("place", F.col("offset") + F.col("inside")).withColumn("block", F.floor(F.col("place") / block_bytes))
+    timed = rows.withColumn("turn", F.col("block") % F.col("share")).join(F.broadcast(cycle), ["number", "turn"])
     slot = F.floor(F.col("block") / F.col("share")) * sum(shares.values()) + F.col("time")
-    timed = timed.select(*columns, slot.alias("slot"), "place")
+    timed = timed.select("row.*", slot.alias("slot"), "place")
     return timed.repartitionByRange("slot", "place").sortWithinPartitions("slot", "place")

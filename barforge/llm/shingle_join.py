@@ -99,7 +99,8 @@ def unique_shingles(docs: DataFrame, width: int, slices: int) -> DataFrame:
     six bytes for each: the other half of the hash and the place of its owner in a list.
     One that several texts of the run hold is sent once, without an owner,
     so a passage that everyone quotes doesn't fill a slice.  Hashes that
-    collide only make shingles look less unique than they are.
+    collide only make shingles look less unique than they are.  A slice's
+    counts are packed as well, as most texts have shingles in most slices.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,11 +131,24 @@ def unique_shingles(docs: DataFrame, width: int, slices: int) -> DataFrame:
         _, at, times = np.unique(hashes, return_index=True, return_counts=True)
         single = owner[at[times == 1]]
         keys, n = np.unique(single[single != 0], return_counts=True)
-        return pa.table({"set_key": keys.view(np.int64), "n": n})
+        part = (((keys >> np.uint64(32)) * np.uint64(slices)) >> np.uint64(32)).astype(np.int32)
+        cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else np.zeros(0, np.int64)
+        return pa.table(
+            {
+                "part": part[cuts],
+                "keys": pa.array([x.tobytes() for x in np.split(keys, cuts[1:])] if len(cuts) else [], pa.binary()),
+                "counts": pa.array([x.astype(np.uint32).tobytes() for x in np.split(n, cuts[1:])] if len(cuts) else [], pa.binary()),
+            }
+        )
+
+    def total(table: pa.Table) -> pa.Table:
+        keys, counts = (np.concatenate([np.frombuffer(x.as_py(), kind) for x in table[c]]) for c, kind in (("keys", np.uint64), ("counts", np.uint32)))
+        found, place = np.unique(keys, return_inverse=True)
+        return pa.table({"set_key": found.view(np.int64), "n_unique": np.bincount(place, counts).astype(np.int64)})
 
     dealt = docs.select("text").mapInArrow(deal, "slice int, hashes binary, places binary, owners binary")
-    counted = dealt.groupBy("slice").applyInArrow(count, "set_key long, n long")
-    return counted.groupBy("set_key").agg(F.sum("n").alias("n_unique"))
+    counted = dealt.groupBy("slice").applyInArrow(count, "part int, keys binary, counts binary")
+    return counted.groupBy("part").applyInArrow(total, "set_key long, n_unique long")
 
 
 class CountTree:

@@ -158,6 +158,12 @@ def test_mixing_keeps_every_row(docs):
     assert sorted(mixed.drop("slot", "place").collect(), key=str) == sorted(docs.collect(), key=str)
 
 
+def test_mixing_keeps_columns_named_like_its_own(docs):
+    named = docs.withColumns({c: F.lit(f"own {c}") for c in ("block", "offset", "bucket", "inside", "share", "turn", "time", "number", "row")})
+    mixed = mixing.mix(named, {"s0": 2, "s1": 1}, 200)
+    assert sorted(mixed.drop("slot", "place").collect(), key=str) == sorted(named.collect(), key=str)
+
+
 def test_histogram_answers_every_limit(docs, ranks):
     lengths = [r.length for r in token_counts.token_lengths(docs, ranks, []).collect()]
     for row in token_counts.length_histogram(token_counts.token_lengths(docs, ranks, [])).collect():
