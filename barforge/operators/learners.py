@@ -95,7 +95,11 @@ def _tree(bins: np.ndarray, g: np.ndarray, h: np.ndarray, count: np.ndarray, dep
     return feature, cut, value
 
 
-def _binned(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+Bins = tuple[np.ndarray, np.ndarray]
+
+
+def binned(x: np.ndarray) -> Bins:
+    """The bin of every value and the bins' upper edges; fits on the same rows can share them."""
     edges = np.quantile(x, np.arange(1, BINS) / BINS, axis=0, method="lower").T
     return np.stack([np.searchsorted(e, column, "left") for e, column in zip(edges, x.T)], 1), edges
 
@@ -106,10 +110,10 @@ def _pack(trees: list, edges: np.ndarray, **more: float) -> Model:
     return {"feature": feature, "limit": limit, "value": value} | {k: np.array([v]) for k, v in more.items()}
 
 
-def fit_forest(x: np.ndarray, y: np.ndarray, trees: int, depth: int, min_leaf: int, seed: int) -> Model:
+def fit_forest(x: np.ndarray, y: np.ndarray, trees: int, depth: int, min_leaf: int, seed: int, shared: Bins | None = None) -> Model:
     """Bagged, balanced classification trees; each split draws the square root of the features."""
     random = np.random.default_rng(seed)
-    bins, edges = _binned(x)
+    bins, edges = shared or binned(x)
     weight = balanced_weights(y)
     width = x.shape[1]
     some = max(1, int(np.sqrt(width)))
@@ -127,10 +131,10 @@ def fit_forest(x: np.ndarray, y: np.ndarray, trees: int, depth: int, min_leaf: i
 
 
 def fit_boosted(x: np.ndarray, y: np.ndarray, rounds: int, depth: int, rate: float, row_sample: float, col_sample: float,
-                seed: int, l1: float = 0.01, l2: float = 1.0, min_child: float = 3.0) -> Model:
+                seed: int, l1: float = 0.01, l2: float = 1.0, min_child: float = 3.0, shared: Bins | None = None) -> Model:
     """Second-order boosted trees with logistic loss; positives weigh negatives / positives."""
     random = np.random.default_rng(seed)
-    bins, edges = _binned(x)
+    bins, edges = shared or binned(x)
     weight = np.where(y == 1, (len(y) - y.sum()) / y.sum(), 1)
     width, margin, grown = x.shape[1], np.zeros(len(y)), []
     for _ in range(rounds):

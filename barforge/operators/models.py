@@ -173,13 +173,17 @@ def run_parallel(tasks, workers: int = 4):
 FIT_ROWS = 250_000
 
 
-def fit_rows(x: np.ndarray, y: np.ndarray, spec: ModelSpec) -> LN.Model:
-    """Fit one model to rows in time order.  A single class is remembered as such."""
+def fit_rows(x: np.ndarray, y: np.ndarray, spec: ModelSpec, bins: LN.Bins | None = None) -> LN.Model:
+    """Fit one model to rows in time order.  A single class is remembered as such.
+
+    ``bins`` are those of the same rows, for trees to share; they need at most ``FIT_ROWS`` rows.
+    """
     x, y = x[-FIT_ROWS:], y[-FIT_ROWS:]
     if len(np.unique(y)) < 2:
         return {"only": np.array([int(y.max(initial=0))])}
     fitter = {LOGISTIC_MODEL: LN.fit_logistic, FOREST_MODEL: LN.fit_forest, BOOSTED_MODEL: LN.fit_boosted}[spec.name]
-    return fitter(x, y, **spec.params)
+    shared = {} if spec.name == LOGISTIC_MODEL else {"shared": bins}
+    return fitter(x, y, **spec.params, **shared)
 
 
 def _matrix(table: pa.Table, features: Sequence[str]) -> np.ndarray:

@@ -14,6 +14,7 @@ from barforge.operators import folds as FD
 from barforge.operators import forecast as FC
 from barforge.operators import labels as L
 from barforge.operators import metrics as M
+from barforge.operators import segments as SG
 from barforge.operators import training as TR
 from barforge.operators.features import feature_rows
 from barforge.plans.bar_jobs import BAR_FEATURES_SQL, clean_bars
@@ -146,6 +147,11 @@ def standardize_folds(spark: SparkSession, folder: str) -> DataFrame:
     return TR.standardize_folds(folded_rows(spark, folder, cut_lineage=False))
 
 
+def feature_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and deviation of every feature over each fold's training rows against its test rows."""
+    return SG.feature_drift(SG.with_roles(training_rows(spark, folder)), MODEL_FEATURES)
+
+
 def class_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Balanced class weights and the boosting positive weight per fold (fold 0 = all rows)."""
     rows = training_rows(spark, folder)
@@ -304,6 +310,24 @@ SELECT symbol, interval_name, fold, feature, avg(x) AS mean,
 FROM u GROUP BY ALL
 """
 
+_DRIFT_FEATURES = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in MODEL_FEATURES)
+FEATURE_DRIFT_REPORT_SQL = f"""
+WITH u AS (UNPIVOT (SELECT symbol, interval_name, fold, role, {_DRIFT_FEATURES} FROM ({_FOLDS_SQL}) WHERE role IS NOT NULL)
+           ON {', '.join(MODEL_FEATURES)} INTO NAME feature VALUE x),
+g AS (
+  SELECT symbol, interval_name, fold, feature,
+    avg(x) FILTER (WHERE role = 'train') AS train_mean, avg(x) FILTER (WHERE role = 'test') AS test_mean,
+    CASE WHEN min(x) FILTER (WHERE role = 'train') = max(x) FILTER (WHERE role = 'train') THEN 0
+         ELSE stddev_pop(x) FILTER (WHERE role = 'train') END AS train_std,
+    CASE WHEN min(x) FILTER (WHERE role = 'test') = max(x) FILTER (WHERE role = 'test') THEN 0
+         ELSE stddev_pop(x) FILTER (WHERE role = 'test') END AS test_std
+  FROM u GROUP BY ALL
+)
+SELECT symbol, interval_name, fold, feature, train_mean, train_std, test_mean, test_std,
+  (test_mean - train_mean) / nullif(train_std, 0) AS mean_shift, test_std / nullif(train_std, 0) AS std_ratio
+FROM g
+"""
+
 CLASS_WEIGHTS_SQL = f"""
 WITH tr AS (
   SELECT symbol, interval_name, fold, target_up_4h AS y FROM ({_FOLDS_SQL}) WHERE role = 'train'

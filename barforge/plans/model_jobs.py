@@ -14,11 +14,13 @@ from barforge.operators import forecast as FC
 from barforge.operators import metrics as M
 from barforge.operators import models as MD
 from barforge.operators import training as TR
+from barforge.operators import walk_forward as WF
 from barforge.operators.features import feature_rows
 from barforge.operators.sequence import materialize
 from barforge.plans import label_jobs as LJ
 from barforge.plans.bar_jobs import clean_bars
-from barforge.plans.store_jobs import scratch_folder
+from barforge.plans.tables import scratch_folder
+from barforge.sources import snapshots
 from barforge.spec import (
     BASELINE_MODEL,
     CLASSIFIERS,
@@ -122,6 +124,37 @@ def leaderboard(detail: DataFrame) -> DataFrame:
                          *METRIC_COLUMNS)
 
 
+def _ready_bars(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Complete bars with labels, and the labelled ones among them, of the series that can be cross-validated."""
+    bars = TR.labelled_features(clean_bars(spark, folder))
+    rows = FD.labelled_rows(bars).withColumn("label", F.col("target_up_4h").cast("int"))
+    ready = materialize(ready_series(bars))
+    return bars.join(ready, KEY, "left_semi"), materialize(rows.join(ready, KEY, "left_semi"))
+
+
+def walk_forward_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every past bar as each model would have forecast it live, stored as a table."""
+    bars, rows = _ready_bars(spark, folder)
+    return _stored_predictions(spark, WF.predictions(bars, rows, MD.default_specs()))
+
+
+def _stored_predictions(spark: SparkSession, predicted: DataFrame) -> DataFrame:
+    path = f"{scratch_folder(spark, 'predictions')}/predictions"
+    snapshots.commit(predicted.repartition(*KEY, "fold"), path, KEY)
+    return snapshots.read(spark, path)
+
+
+def backtest_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """What acting on every walk-forward forecast would have earned, for each series, model and fold."""
+    bars, rows = _ready_bars(spark, folder)
+    return WF.backtest(_stored_predictions(spark, WF.predictions(bars, rows, MD.default_specs())), bars)
+
+
+def tune_classifiers(spark: SparkSession, folder: str) -> DataFrame:
+    """The classifiers' settings ranked for each series by walk-forward validation."""
+    return WF.tune(_ready_bars(spark, folder)[1])
+
+
 def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """Models ranked per series by mean fold macro F1, balanced accuracy, then ROC AUC."""
     return leaderboard(walk_forward_cv(spark, folder))

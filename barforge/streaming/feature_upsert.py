@@ -17,24 +17,23 @@ months it touches (deliveries) or that follow its earliest change
 revised or late bar updates its own row and every later row that depends on
 it.  A bar revised to an unusable price loses its row; replacing partitions
 cannot empty one, so each rewritten month gets a marker row without ``ts``,
-which readers skip.  Writes go through a staging folder and replace whole partitions, so a
+which readers skip.  Both are snapshot tables, so each write takes effect at once, and a
 batch replayed after a restart produces the same tables.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from barforge.functions import all_finite
 from barforge.operators.ema import with_ema
 from barforge.operators.features import _windowed_features
 from barforge.operators.sequence import BLOCK, HOME, INDEX, blocked, materialize, with_row_index
+from barforge.sources import snapshots
 from barforge.sources.candles import CANDLE_COLUMNS, latest_deliveries
 from barforge.spec import BAR_KEY, FEATURE_COLUMNS, LONGEST_LOOKBACK, PRICE_COLUMNS, SERIES_KEY
 
@@ -48,35 +47,14 @@ def _month(df: DataFrame) -> DataFrame:
     return df.withColumn(MONTH, F.date_format(F.timestamp_seconds(F.col("ts")), "yyyy-MM"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _replace_partitions(spark: SparkSession, df: DataFrame, path: str, staging_root: str) -> None:
-    """Replace the (series, month) partitions present in ``df`` (written via a staging folder)."""
-    stage = os.path.join(staging_root, f"stage-{uuid.uuid4().hex}")
-    df.write.mode("overwrite").partitionBy(*PARTS).parquet(stage)
-    staged = spark.read.schema(df.schema).parquet(stage)
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.write.mode("overwrite").partitionBy(*PARTS).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-
-
 def _read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Stored rows without markers; series and month stay text, whatever they look like."""
-    found = spark.read.parquet(path).schema
-    typed = T.StructType([T.StructField(f.name, T.StringType()) if f.name in PARTS else f for f in found])
-    return spark.read.schema(typed).parquet(path).where("ts is not null")
+    """Stored rows without markers."""
+    return snapshots.read(spark, path).where("ts is not null")
 
 
 def _read_parts(spark: SparkSession, path: str, keys: DataFrame, on: list[str], columns: list[str]) -> DataFrame | None:
     """Stored rows of the partitions matching ``keys`` on ``on`` (series, or series and month)."""
-    if not _exists(spark, path):
+    if snapshots.version(spark, path) is None:
         return None
     return _read_table(spark, path).join(keys, on=on, how="left_semi").select(*columns)
 
@@ -85,7 +63,6 @@ def update_features(spark: SparkSession, batch: DataFrame, root: str, block_rows
     """Apply one batch of deliveries to the delivery and feature tables under ``root``."""
     deliveries_path = os.path.join(root, "deliveries")
     features_path = os.path.join(root, "features")
-    staging = os.path.join(root, "staging")
     incoming = latest_deliveries(batch.select(*CANDLE_COLUMNS))
     incoming = materialize(_month(incoming))
     series = incoming.select(*KEY).distinct()
@@ -98,7 +75,7 @@ def update_features(spark: SparkSession, batch: DataFrame, root: str, block_rows
     merged = materialize(latest_deliveries(both))
     changed = merged.join(incoming.select(*BAR_KEY, "arrival_id"), on=list(BAR_KEY) + ["arrival_id"], how="left_semi")
     starts = materialize(changed.groupBy(*KEY).agg(F.min("ts").alias("_start")))
-    _replace_partitions(spark, _month(merged.select(*CANDLE_COLUMNS)), deliveries_path, staging)
+    snapshots.commit(_month(merged.select(*CANDLE_COLUMNS)).repartition(*PARTS), deliveries_path, PARTS)
 
     current = _read_parts(spark, deliveries_path, series, KEY, list(CANDLE_COLUMNS))
     bars = current.join(starts, on=KEY, how="inner").where(F.col("ts") >= F.col("_start")).drop("_start")
@@ -139,7 +116,7 @@ def update_features(spark: SparkSession, batch: DataFrame, root: str, block_rows
         out = _month(kept.unionByName(out)).unionByName(markers, allowMissingColumns=True)
     else:
         out = _month(out)
-    _replace_partitions(spark, out, features_path, staging)
+    snapshots.commit(out.repartition(*PARTS), features_path, PARTS)
 
 
 def _continue_emas(spark: SparkSession, feats: DataFrame, state: DataFrame | None, block_rows: int) -> DataFrame:

@@ -44,8 +44,8 @@ def test_a_second_upsert_leaves_other_rows_alone(spark, tmp_path):
     path = str(tmp_path / "store")
     old = spark.createDataFrame([(1, "000001", "15m", 900, 5.0)], "id bigint, symbol string, interval_name string, ts bigint, ma7 double")
     FS.write_store(old, path)
-    FS.upsert(spark, path, _features(spark, 1800, 3), str(tmp_path))
-    FS.upsert(spark, path, _features(spark, 2700, 4), str(tmp_path))
+    FS.upsert(spark, path, _features(spark, 1800, 3))
+    FS.upsert(spark, path, _features(spark, 2700, 4))
     rows = {r.ts: r for r in FS.read_store(spark, path).collect()}
     assert {r.symbol for r in rows.values()} == {"000001"}
     assert (rows[900].ma7, rows[1800].ma7, rows[1800].window_open, rows[2700].window_open) == (5.0, 3.0, 3.0, 4.0)
