@@ -201,7 +201,7 @@ def _measure(models: dict) -> object:
         langs = np.array(part.column("model lang").to_pylist(), object)
         each = np.repeat(np.arange(rows), np.diff(places))
         total = np.zeros(rows)
-        for lang in set(langs):
+        for lang in set(langs) & set(models):  # the others have no text
             mine = (langs == lang)[each]
             total += np.bincount(each[mine], surprise(models[lang], grams[mine]), minlength=rows)
         counts = [n_words, chars, per_text(symbol[data]), lines, repeated]
@@ -220,13 +220,13 @@ def measure(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def bands(judged: DataFrame) -> DataFrame:
-    """Each language's band: ``(model lang, center, lower, upper)`` of log-perplexity per word."""
+    """Each language's band: ``(model lang, band center, band low, band high)`` of log-perplexity per word."""
     quarters = F.percentile_approx("log_perplexity", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.lit(10_000))
     q = F.col("q")
     spread = F.greatest((q[2] - q[0]) / 1.35, 0.02 * q[1])
     return (
         judged.where("not base_failed").groupBy("model lang").agg(quarters.alias("q"))
-        .select("model lang", q[1].alias("center"), (q[1] - BAND_SPREADS * spread).alias("lower"), (q[1] + BAND_SPREADS * spread).alias("upper"))
+        .select("model lang", q[1].alias("band center"), (q[1] - BAND_SPREADS * spread).alias("band low"), (q[1] + BAND_SPREADS * spread).alias("band high"))
     )
 
 
@@ -242,11 +242,10 @@ def judge(docs: DataFrame, columns: list[str]) -> DataFrame:
     new = {*COUNTS, "log_perplexity", "base_failed", "perplexity", "kept"}
     measured = keep(measure(docs, [c for c in columns if c not in new]))
     weight = F.col("n_words") / (F.col("n_words") + PRIOR_WORDS)
-    level = F.col("center") + weight * (F.col("log_perplexity") - F.col("center"))
-    inside = F.coalesce(level.between(F.col("lower"), F.col("upper")), F.lit(False))
+    level = F.col("band center") + weight * (F.col("log_perplexity") - F.col("band center"))
+    inside = F.coalesce(level.between(F.col("band low"), F.col("band high")), F.lit(False))
     return (
         measured.join(F.broadcast(bands(measured)), "model lang", "left")
-        .withColumn("perplexity", F.exp("log_perplexity"))
         .withColumn("kept", ~F.col("base_failed") & inside)
-        .drop("model lang", "log_perplexity", "center", "lower", "upper")
+        .select(*[c for c in columns if c not in new], *COUNTS, "base_failed", "kept", F.exp("log_perplexity").alias("perplexity"))
     )

@@ -60,7 +60,11 @@ def _scale(count: np.ndarray) -> np.ndarray:
 
 
 def fit(labelled: DataFrame, text: str = "text", label: str = "label") -> np.ndarray:
-    """Train on all rows given, in one task; the caller bounds their number.  Null texts count as empty."""
+    """Train on all rows given, in one task; the caller bounds their number.
+
+    Null texts count as empty, and rows without a label are ignored.  Without
+    any labelled row all weights are zero, and every text scores one half.
+    """
     field = T.StructType([T.StructField("found", T.ArrayType(T.IntegerType()))])
 
     def make():
@@ -76,7 +80,8 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label") -> np.nda
 
     found = map_texts(labelled.where(F.col(label).isNotNull()), text, [label], field, make)
     ordered = found.repartition(1).sortWithinPartitions(F.xxhash64("found"), label)
-    return np.frombuffer(ordered.mapInArrow(learn, "weights binary").first()[0], np.float32)
+    learned = ordered.mapInArrow(learn, "weights binary").first()
+    return np.frombuffer(learned[0], np.float32) if learned else train([])
 
 
 def score(docs: DataFrame, weights: np.ndarray, keep: list[str]) -> DataFrame:

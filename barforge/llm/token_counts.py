@@ -41,5 +41,5 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
         counted.withColumn("n_longer", F.coalesce(F.sum(n).over(after), F.lit(0)))
         .withColumn("tokens_longer", F.coalesce(F.sum(tokens).over(after), F.lit(0)))
         .withColumn("tokens_kept", F.sum(tokens).over(whole) - F.col("tokens_longer") + F.col("n_longer") * F.col("length"))
-        .withColumn("share_within", 1 - F.col("n_longer") / F.sum(n).over(whole))
+        .withColumn("share_within", (F.sum(n).over(whole) - F.col("n_longer")) / F.sum(n).over(whole))
     )

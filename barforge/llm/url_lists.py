@@ -41,13 +41,13 @@ def judge(captures: DataFrame, changes: DataFrame, url: str = "url", fetched_at:
     parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
     hosts = rows.select("its host").where("`its host` is not null").distinct().withColumn("domain", F.explode(parents))
     entry = F.struct(F.length("domain").alias("size"), "domain", "category", "valid_from", "valid_to")
-    gathered = hosts.join(validity(changes), "domain").groupBy("its host").agg(F.collect_list(entry).alias("entries"))
+    gathered = hosts.join(validity(changes), "domain").groupBy("its host").agg(F.collect_list(entry).alias("its entries"))
     moment = F.col(f"`{fetched_at}`")
-    active = F.filter("entries", lambda e: (e.valid_from <= moment) & (e.valid_to.isNull() | (moment < e.valid_to)))
-    judged = rows.join(gathered, "its host", "left").withColumn("entry", F.array_max(active))
+    active = F.filter("its entries", lambda e: (e.valid_from <= moment) & (e.valid_to.isNull() | (moment < e.valid_to)))
+    judged = rows.join(gathered, "its host", "left").withColumn("its entry", F.array_max(active))
     return judged.select(
         *(F.col(f"`{c}`") for c in kept),
-        F.col("entry.domain").alias("listed_domain"),
-        F.col("entry.category").alias("category"),
-        F.col("entry").isNotNull().alias("blocked"),
+        F.col("its entry")["domain"].alias("listed_domain"),
+        F.col("its entry")["category"].alias("category"),
+        F.col("its entry").isNotNull().alias("blocked"),
     )

@@ -199,3 +199,13 @@ def test_empty_tables(docs, ranks):
                  mixing.mix(none, {}), packing.pack(none, ranks), pseudonyms.pseudonymise(none, "k"),
                  token_counts.length_histogram(token_counts.token_lengths(none, ranks, []))):
         assert made.count() == 0
+
+
+def test_missing_labels_and_languages_without_text(docs, spark):
+    weights = quality_model.fit(docs.withColumn("label", F.lit(None).cast("int")))
+    assert {r.score for r in quality_model.score(docs, weights, []).collect()} == {0.5}
+    silent = spark.createDataFrame([(1, None, "xx"), (2, "", "xx")], "doc_id long, text string, lang string")
+    both = silent.unionByName(docs.select("doc_id", "text", "lang")).withColumn("center", F.lit(1))
+    judged = perplexity.judge(both, ["doc_id", "lang", "center"])
+    assert judged.columns[-2:] == ["kept", "perplexity"]
+    assert judged.where("lang = 'xx' and not kept").count() == 2
