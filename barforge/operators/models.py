@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barforge.operators import learners as LN
+from barforge.operators.folds import LABELLED_COUNT, LABELLED_INDEX
 from barforge.spec import (
     BOOSTED_MODEL,
     FOREST_MODEL,
@@ -205,46 +206,42 @@ def _predicted(model: LN.Model, x: np.ndarray) -> dict[str, pa.Array]:
 SCORES = "prediction int, prob_up double, prob_down double"
 
 
-def fold_predictions(folded: DataFrame, spec: ModelSpec, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
-    """Test-row predictions of a fresh model for every series and fold, all fitted in one Spark job."""
-    features = list(features)
-
-    def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by("ts")
-        role = table["role"].to_numpy()
-        train, test = table.filter(role == "train"), table.filter(role == "test")
-        model = fit_rows(_matrix(train, features), train["label"].to_numpy(), spec)
-        kept = test.select([*KEY, "fold", "ts", "label"])
-        return pa.table({c: kept[c] for c in kept.column_names} | _predicted(model, _matrix(test, features)))
-
-    rows = folded.select(*KEY, F.col("fold").cast("int"), "role", F.col("ts").cast("long"), F.col("label").cast("int"), *features)
-    schema = f"symbol string, interval_name string, fold int, ts long, label int, {SCORES}"
-    return rows.groupBy(*KEY, "fold").applyInArrow(run, schema)
-
-
 def fit_series(rows: DataFrame, chosen: DataFrame, specs: Sequence[ModelSpec], features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
-    """One fitted model, as a row with its ``body``, for each ``(series, model)`` of ``chosen``, on all its labelled rows."""
+    """One fitted model, as a row with its ``body``, for each ``(series, model)`` of ``chosen``.
+
+    It learns from the newest ``FIT_ROWS`` of the series' labelled rows, chosen by position before they are grouped,
+    and lists the ``features`` it needs, in order.
+    """
     features, by_name = list(features), {spec.name: spec for spec in specs}
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("ts")
         model = fit_rows(_matrix(table, features), table["label"].to_numpy(), by_name[table["model"][0].as_py()])
-        return pa.table({c: table[c][:1] for c in [*KEY, "model"]} | {"body": pa.array([LN.to_bytes(model)], pa.binary())})
+        made = {"features": pa.array([features]), "body": pa.array([LN.to_bytes(model)], pa.binary())}
+        return pa.table({c: table[c][:1] for c in [*KEY, "model"]} | made)
 
-    picked = rows.select(*KEY, "ts", F.col("label").cast("int"), *features).join(chosen.select(*KEY, "model"), KEY)
-    return picked.groupBy(*KEY, "model").applyInArrow(run, "symbol string, interval_name string, model string, body binary")
+    newest = rows.where(F.col(LABELLED_INDEX) >= F.col(LABELLED_COUNT) - FIT_ROWS)
+    picked = newest.select(*KEY, "ts", F.col("label").cast("int"), *features).join(chosen.select(*KEY, "model"), KEY)
+    return picked.groupBy(*KEY, "model").applyInArrow(run, "symbol string, interval_name string, model string, features array<string>, body binary")
 
 
-def score_series(rows: DataFrame, models: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
-    """``rows``, few for each series, scored by every model of their series."""
-    features = list(features)
-    joined = rows.join(models.select(*KEY, "model", "body"), KEY)
-    keep = [c for c in joined.columns if c != "body"]
+def score_series(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """``rows``, few for each series, scored by every model of their series.
+
+    The model's own list selects the features; one that ``rows`` lacks is an error.
+    """
+    joined = rows.join(models.select(*KEY, "model", "features", "body"), KEY)
+    keep = [c for c in joined.columns if c not in ("features", "body")]
+
+    rows_have = rows.columns
 
     def run(batches):
         for batch in batches:
             for k in range(batch.num_rows):
                 row = pa.Table.from_batches([batch.slice(k, 1)])
+                features = row["features"][0].as_py()
+                if missing := set(features) - set(rows_have):
+                    raise ValueError(f"the model needs features that the rows lack: {sorted(missing)}")
                 made = _predicted(LN.from_bytes(row["body"][0].as_py()), _matrix(row, features))
                 yield pa.RecordBatch.from_arrays([*(row[c].combine_chunks() for c in keep), *made.values()], names=[*keep, *made])
 

@@ -37,6 +37,11 @@ def test_fold() -> Column:
     return F.nullif(F.instr(ROLES, "t"), F.lit(0)).cast("int")
 
 
+def tested(rows: DataFrame) -> DataFrame:
+    """The labelled rows that some fold tests, with that ``fold``."""
+    return with_roles(rows).withColumn("fold", test_fold()).where("fold is not null").drop(ROLES)
+
+
 def to_folds(segments: DataFrame, k: int = N_FOLDS) -> DataFrame:
     """One row for each ``fold`` and ``role`` that a segment takes part in."""
     folds = F.filter(F.sequence(F.lit(1), F.lit(k)), lambda f: F.substring(ROLES, f, F.lit(1)) != "-")
@@ -46,6 +51,20 @@ def to_folds(segments: DataFrame, k: int = N_FOLDS) -> DataFrame:
     return placed.withColumn("role", role).drop(ROLES)
 
 
+def fold_extents(rows: DataFrame) -> DataFrame:
+    """Training and test time bounds and sizes of every fold."""
+    parts = with_roles(rows).groupBy(*SERIES_KEY, ROLES).agg(F.min("iso").alias("from"), F.max("iso").alias("to"), F.count("*").alias("size"))
+    parts = to_folds(parts)
+
+    def of(role: str, how, name: str) -> Column:
+        return how(F.when(F.col("role") == role, F.col(name)))
+
+    return parts.groupBy(*SERIES_KEY, "fold").agg(
+        *(of(role, how, name).alias(f"{role}_{name}") for role in ("train", "test") for name, how in (("from", F.min), ("to", F.max))),
+        *(F.coalesce(of(role, F.sum, "size"), F.lit(0)).alias(f"{role}_size") for role in ("train", "test")),
+    )
+
+
 def segment_moments(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """``moment`` of every feature in every segment: count, mean, squared deviation from it, and both extremes."""
     wide = rows.groupBy(*SERIES_KEY, ROLES).agg(

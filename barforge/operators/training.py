@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from barforge.operators.folds import LABELLED_COUNT, LABELLED_INDEX, assign_folds, labelled_rows
 from barforge.operators.labels import complete_rows, with_direction_labels
 from barforge.operators.features import feature_rows
+from barforge.operators.segments import ROLES, fold_moments, to_folds, with_roles
 from barforge.operators.sequence import DEFAULT_BLOCK_ROWS, materialize
 from barforge.spec import (
     FOLD_GAP,
@@ -39,15 +40,6 @@ def training_matrix(rows: DataFrame) -> DataFrame:
     return rows.select(*SERIES_KEY, "ts", *MODEL_FEATURES, "label")
 
 
-def fold_rows(rows: DataFrame, k: int = N_FOLDS, gap: int = FOLD_GAP, cut_lineage: bool = True) -> DataFrame:
-    """Fold memberships of training rows (see ``assign_folds``).
-
-    Checkpointed unless ``cut_lineage`` is off (for a result read once).
-    """
-    folded = assign_folds(rows, k, gap, LABELLED_INDEX, LABELLED_COUNT)
-    return materialize(folded) if cut_lineage else folded
-
-
 def momentum_prediction(rows: DataFrame) -> DataFrame:
     """The momentum rule: up when the 16-bar window return is positive."""
     pred = F.when(F.col("window_return") > 0, F.lit(1)).otherwise(F.lit(0)).cast("int")
@@ -58,36 +50,22 @@ def momentum_prediction(rows: DataFrame) -> DataFrame:
     )
 
 
-def standardize_folds(folded: DataFrame) -> DataFrame:
+def standardize_folds(rows: DataFrame) -> DataFrame:
     """Mean and population deviation (1 when 0) of each feature over each fold's training rows."""
-    train = folded.where(F.col("role") == "train")
-    aggs = []
-    for f in MODEL_FEATURES:
-        aggs.append(F.avg(F.col(f).cast("double")).alias(f"m__{f}"))
-        aggs.append(F.stddev_pop(F.col(f).cast("double")).alias(f"s__{f}"))
-    wide = train.groupBy(*SERIES_KEY, "fold").agg(*aggs)
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(f).alias("feature"), F.col(f"m__{f}").alias("mean"), F.col(f"s__{f}").alias("sd"))
-        for f in MODEL_FEATURES
-    ])).alias("s")
-    return wide.select(*SERIES_KEY, "fold", stacked).select(
-        *SERIES_KEY, "fold", "s.feature", "s.mean",
-        F.when(F.col("s.sd") == 0, F.lit(1.0)).otherwise(F.col("s.sd")).alias("scale"),
-    )
+    moments = fold_moments(with_roles(rows), MODEL_FEATURES)
+    scale = F.when(F.col("train_std") == 0, 1.0).otherwise(F.col("train_std"))
+    return moments.select(*SERIES_KEY, "fold", "feature", F.col("train_mean").alias("mean"), scale.alias("scale"))
 
 
-def class_weights(rows: DataFrame, folded: DataFrame) -> DataFrame:
+def class_weights(rows: DataFrame) -> DataFrame:
     """Balanced class weights and the boosting positive weight per (series, fold).
 
     Fold 0 stands for all labelled rows of the series (final fits).
     """
-    train = folded.where(F.col("role") == "train").select(*SERIES_KEY, "fold", "label")
-    everything = rows.select(*SERIES_KEY, F.lit(0).alias("fold"), "label")
-    counts = train.unionByName(everything).groupBy(*SERIES_KEY, "fold").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"),
-        F.count_if(F.col("label") == 0).cast("bigint").alias("n_down"),
-        F.count_if(F.col("label") == 1).cast("bigint").alias("n_up"),
-    )
+    counts = [F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 0).alias("n_down"), F.count_if(F.col("label") == 1).alias("n_up")]
+    folds = to_folds(with_roles(rows).groupBy(*SERIES_KEY, ROLES).agg(*counts)).where(F.col("role") == "train").drop("role")
+    everything = rows.groupBy(*SERIES_KEY).agg(*counts).withColumn("fold", F.lit(0))
+    counts = folds.unionByName(everything).groupBy(*SERIES_KEY, "fold").agg(*(F.sum(c).alias(c) for c in ("n", "n_down", "n_up")))
     n, d, u = F.col("n"), F.col("n_down"), F.col("n_up")
     return counts.select(
         *SERIES_KEY, F.col("fold").cast("int").alias("fold"), "n", "n_down", "n_up",

@@ -22,7 +22,7 @@ from barforge.operators import learners as LN
 from barforge.operators import metrics as M
 from barforge.operators.folds import LABELLED_COUNT, LABELLED_INDEX, cv_ready
 from barforge.operators.models import FIT_ROWS, ModelSpec, boosted_spec, fit_rows, forest_spec, logistic_spec
-from barforge.operators.segments import test_fold, with_roles
+from barforge.operators.segments import test_fold, tested, with_roles
 from barforge.operators.sequence import materialize
 from barforge.spec import BASELINE_MODEL, FOLD_GAP, MODEL_FEATURES, N_FOLDS, SERIES_KEY
 
@@ -56,11 +56,11 @@ def training_sets(rows: DataFrame, limit: int = FIT_ROWS, k: int = N_FOLDS, gap:
     return rows.where(cv_ready(n, k, gap)).withColumn("fold", F.explode(folds))
 
 
-def _matrix(table: pa.Table) -> np.ndarray:
-    return np.column_stack([table[f].to_numpy().astype(float) for f in MODEL_FEATURES])
+def _matrix(table: pa.Table, features: Sequence[str]) -> np.ndarray:
+    return np.column_stack([table[f].to_numpy().astype(float) for f in features])
 
 
-def fit_folds(rows: DataFrame, candidates: Sequence[Candidate]) -> DataFrame:
+def fit_folds(rows: DataFrame, candidates: Sequence[Candidate], features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """``(series, fold, model, setting, body)``: every candidate fitted to every fold, all in one job.
 
     The candidates of a fold share its rows and the bins of its features.
@@ -68,27 +68,28 @@ def fit_folds(rows: DataFrame, candidates: Sequence[Candidate]) -> DataFrame:
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("ts")
-        x, y = _matrix(table), table["label"].to_numpy()
+        x, y = _matrix(table, features), table["label"].to_numpy()
         bins = LN.binned(x)
         bodies = [LN.to_bytes(fit_rows(x, y, c.spec, bins)) for c in candidates]
         same = {c: pa.array([table[c][0].as_py()] * len(bodies), table.schema.field(c).type) for c in (*KEY, "fold")}
         models, settings = [c.spec.name for c in candidates], [c.setting for c in candidates]
         return pa.table(same | {"model": models, "setting": pa.array(settings, pa.float64()), "body": pa.array(bodies, pa.binary())})
 
-    training = training_sets(rows).select(*KEY, F.col("fold").cast("int"), "ts", F.col("label").cast("int"), *MODEL_FEATURES)
+    training = training_sets(rows).select(*KEY, F.col("fold").cast("int"), "ts", F.col("label").cast("int"), *features)
     schema = "symbol string, interval_name string, fold int, model string, setting double, body binary"
     return training.groupBy(*KEY, "fold").applyInArrow(run, schema)
 
 
-def score_folds(rows: DataFrame, models: DataFrame) -> DataFrame:
+def score_folds(rows: DataFrame, models: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """``rows (series, fold, ts, label, features)``, scored by every model of their fold."""
     chunk = F.floor(F.col("ts") / (interval_seconds("interval_name") * CHUNK_ROWS)).alias("chunk")
-    rows = rows.select(*KEY, "fold", chunk, "ts", F.col("label").cast("int"), *MODEL_FEATURES)
+    rows = rows.select(*KEY, "fold", chunk, "ts", F.col("label").cast("int"), *features)
     group = [*KEY, "fold", "chunk"]
-    needed = models.join(rows.select(*group).distinct(), [*KEY, "fold"])
+    # New column identities: Spark refuses to group two tables that share theirs.
+    needed = models.join(rows.select(*group).distinct(), [*KEY, "fold"]).select(*(F.col(c).alias(c) for c in (*group, "model", "setting", "body")))
 
     def run(bars: pa.Table, fitted: pa.Table) -> pa.Table:
-        x, parts = _matrix(bars), []
+        x, parts = _matrix(bars, features), []
         for model in fitted.to_pylist():
             up = np.nan_to_num(LN.probability_up(LN.from_bytes(model["body"]), x))
             same = {"model": pa.array([model["model"]] * len(up), pa.string()), "setting": pa.array([model["setting"]] * len(up), pa.float64())}
@@ -145,8 +146,7 @@ TUNED_BY = ["macro_f1", "balanced_accuracy", "roc_auc"]
 
 def tune(rows: DataFrame, candidates: Sequence[Candidate] = CANDIDATES) -> DataFrame:
     """Candidates ranked for each series by their mean metrics over the folds' test rows."""
-    tested = with_roles(rows).withColumn("fold", test_fold()).where("fold is not null")
-    scored = materialize(score_folds(tested, materialize(fit_folds(rows, candidates))))
+    scored = materialize(score_folds(tested(rows), materialize(fit_folds(rows, candidates))))
     group = [*KEY, "model", "setting", "fold"]
     metrics = M.metrics_from_counts(M.confusion_counts(scored, group), group).drop("roc_auc")
     auc = M.roc_auc(scored.withColumn("score", F.col("prob_up")), group).select(*group, "roc_auc")

@@ -72,18 +72,14 @@ def training_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return TR.training_matrix(training_rows(spark, folder))
 
 
-def folded_rows(spark: SparkSession, folder: str, cut_lineage: bool = True) -> DataFrame:
-    return TR.fold_rows(training_rows(spark, folder), cut_lineage=cut_lineage)
-
-
 def walk_forward_folds(spark: SparkSession, folder: str) -> DataFrame:
     """Training and test membership of labelled rows in five walk-forward folds."""
-    return folded_rows(spark, folder, cut_lineage=False).select(*KEY, "fold", "ts", "role")
+    return FD.assign_folds(training_rows(spark, folder)).select(*KEY, "fold", "ts", "role")
 
 
 def fold_extents(spark: SparkSession, folder: str) -> DataFrame:
     """Time bounds and sizes of each fold's training and test rows."""
-    return FD.fold_extents(folded_rows(spark, folder, cut_lineage=False))
+    return SG.fold_extents(training_rows(spark, folder))
 
 
 def momentum_baseline(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,15 +88,13 @@ def momentum_baseline(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select(*KEY, "ts", "label", "prediction", "prob_down", "prob_up")
 
 
-def _baseline_test_rows(spark: SparkSession, folder: str) -> DataFrame:
-    folded = TR.momentum_prediction(folded_rows(spark, folder))
-    return folded
-
-
 def baseline_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Confusion counts of the momentum rule on each walk-forward test fold."""
-    folded = _baseline_test_rows(spark, folder)
-    return M.confusion_counts(folded.where(F.col("role") == "test"), KEY + ["fold"])
+    return baseline_counts(training_rows(spark, folder))
+
+
+def baseline_counts(rows: DataFrame) -> DataFrame:
+    return M.confusion_counts(TR.momentum_prediction(SG.tested(rows)), KEY + ["fold"])
 
 
 def fold_metrics(counts: DataFrame, extents: DataFrame, model: str, auc: DataFrame | None = None) -> DataFrame:
@@ -115,9 +109,8 @@ def fold_metrics(counts: DataFrame, extents: DataFrame, model: str, auc: DataFra
 
 def baseline_fold_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The momentum rule scored on every walk-forward fold, with the fold extents."""
-    folded = _baseline_test_rows(spark, folder)
-    counts = M.confusion_counts(folded.where(F.col("role") == "test"), KEY + ["fold"])
-    return fold_metrics(counts, FD.fold_extents(folded), BASELINE_MODEL)
+    rows = training_rows(spark, folder)
+    return fold_metrics(baseline_counts(rows), SG.fold_extents(rows), BASELINE_MODEL)
 
 
 def cv_summary(detail: DataFrame) -> DataFrame:
@@ -138,13 +131,12 @@ def baseline_classification_report(spark: SparkSession, folder: str) -> DataFram
 
 def momentum_score_auc(spark: SparkSession, folder: str) -> DataFrame:
     """ROC AUC of the 16-bar window return as a score for the direction, per test fold."""
-    folded = folded_rows(spark, folder, cut_lineage=False).where(F.col("role") == "test")
-    return M.roc_auc(folded.withColumn("score", F.col("window_return")), KEY + ["fold"])
+    return M.roc_auc(SG.tested(training_rows(spark, folder)).withColumn("score", F.col("window_return")), KEY + ["fold"])
 
 
 def standardize_folds(spark: SparkSession, folder: str) -> DataFrame:
     """Per-fold feature means and population deviations from training rows only."""
-    return TR.standardize_folds(folded_rows(spark, folder, cut_lineage=False))
+    return TR.standardize_folds(training_rows(spark, folder))
 
 
 def feature_drift_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,8 +146,7 @@ def feature_drift_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def class_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Balanced class weights and the boosting positive weight per fold (fold 0 = all rows)."""
-    rows = training_rows(spark, folder)
-    return TR.class_weights(rows, TR.fold_rows(rows))
+    return TR.class_weights(training_rows(spark, folder))
 
 
 def latest_complete_row(spark: SparkSession, folder: str) -> DataFrame:

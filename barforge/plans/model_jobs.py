@@ -13,6 +13,7 @@ from barforge.operators import folds as FD
 from barforge.operators import forecast as FC
 from barforge.operators import metrics as M
 from barforge.operators import models as MD
+from barforge.operators import segments as SG
 from barforge.operators import training as TR
 from barforge.operators import walk_forward as WF
 from barforge.operators.features import feature_rows
@@ -47,27 +48,15 @@ def ready_series(labels: DataFrame, flag: str = "cv_ready") -> DataFrame:
     return LJ.trainability(labels).where(flag).select(*KEY)
 
 
-def cv_predictions(folded: DataFrame, spec: MD.ModelSpec) -> DataFrame:
-    """Test-row predictions of ``spec`` on every fold, computed once."""
-    return materialize(MD.fold_predictions(folded, spec))
-
-
-def model_fold_metrics(folded: DataFrame, pred: DataFrame, name: str) -> DataFrame:
-    """The ten metrics per (series, fold); AUC from ``prob_up``, or the class where there is none."""
+def model_fold_metrics(extents: DataFrame, pred: DataFrame, name: str) -> DataFrame:
+    """The ten metrics per (series, fold), AUC from ``prob_up``."""
     counts = M.confusion_counts(pred, KEY + ["fold"])
-    score = F.coalesce("prob_up", F.col("prediction").cast("double"))
-    auc = M.roc_auc(pred.withColumn("score", score), KEY + ["fold"])
-    return LJ.fold_metrics(counts, FD.fold_extents(folded), name, auc)
-
-
-def _ready_folds(rows: DataFrame) -> DataFrame:
-    """Fold memberships of the series that can be cross-validated, computed once."""
-    return materialize(TR.fold_rows(rows).join(ready_series(rows), on=KEY, how="left_semi"))
+    auc = M.roc_auc(pred.withColumn("score", F.col("prob_up")), KEY + ["fold"])
+    return LJ.fold_metrics(counts, extents, name, auc)
 
 
 def classifier_cv(spark: SparkSession, folder: str, spec: MD.ModelSpec) -> DataFrame:
-    folded = _ready_folds(LJ.training_rows(spark, folder))
-    return model_fold_metrics(folded, cv_predictions(folded, spec), spec.name)
+    return walk_forward(LJ.training_rows(spark, folder), [spec])[0].where(F.col("model") == spec.name)
 
 
 def logistic_regression_cv(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,16 +76,14 @@ def boosted_trees_cv(spark: SparkSession, folder: str) -> DataFrame:
 
 def walk_forward(rows: DataFrame, specs: list[MD.ModelSpec] | None = None) -> tuple[DataFrame, DataFrame]:
     """Metrics of the baseline and every classifier on every fold, and the classifiers' predictions."""
-    folded = _ready_folds(rows)
-    base = TR.momentum_prediction(folded)
-    counts = M.confusion_counts(base.where(F.col("role") == "test"), KEY + ["fold"])
-    detail = LJ.fold_metrics(counts, FD.fold_extents(folded), BASELINE_MODEL)
-    predictions = None
-    for spec in specs or MD.default_specs():
-        pred = cv_predictions(folded, spec)
-        detail = detail.unionByName(model_fold_metrics(folded, pred, spec.name))
-        named = pred.withColumn("model", F.lit(spec.name))
-        predictions = predictions.unionByName(named) if predictions else named
+    specs = specs or MD.default_specs()
+    rows = materialize(rows.join(ready_series(rows), on=KEY, how="left_semi"))
+    extents = materialize(SG.fold_extents(rows))
+    fitted = materialize(WF.fit_folds(rows, [WF.Candidate(spec) for spec in specs]))
+    predictions = materialize(WF.score_folds(SG.tested(rows), fitted).drop("setting"))
+    detail = LJ.fold_metrics(LJ.baseline_counts(rows), extents, BASELINE_MODEL)
+    for spec in specs:
+        detail = detail.unionByName(model_fold_metrics(extents, predictions.where(F.col("model") == spec.name), spec.name))
     return materialize(detail.select(*DETAIL_COLUMNS)), predictions
 
 
@@ -215,7 +202,7 @@ def save_bundles(rows: DataFrame, board: DataFrame, path: str) -> DataFrame:
     settings = {"window_size": WINDOW_BARS, "horizon": HORIZON_BARS, "threshold": DEAD_ZONE,
                 "label_map": json.dumps({0: DOWN_TEXT, 1: UP_TEXT}, ensure_ascii=False),
                 "cv_n_splits": N_FOLDS, "cv_gap": FOLD_GAP}
-    bundles = MD.fit_series(rows, best, MD.default_specs()).withColumn("features", F.lit(list(MODEL_FEATURES)))
+    bundles = MD.fit_series(rows, best, MD.default_specs())
     bundles.withColumns({k: F.lit(v) for k, v in settings.items()}).write.parquet(path)
     return load_bundles(rows.sparkSession, path)
 

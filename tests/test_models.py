@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from barforge.operators import learners as LN
 from barforge.operators import models as MD
+from barforge.operators import segments as SG
+from barforge.operators import walk_forward as WF
 from barforge.plans import model_jobs as MJ
 from barforge.spec import MODEL_FEATURES
 
@@ -77,13 +79,34 @@ def test_group_learners(spark, spec):
         assert np.abs(LN.probability_up(MD.fit_rows(x, y, spec), x) - _newton(x, y)).max() < 1e-6
 
 
-def test_folds_with_one_class_have_no_probability_for_the_other(spark):
-    rows = [("A", "15m", 1, "train" if k < 40 else "test", k, 0 if k < 40 else k % 2, float(k)) for k in range(60)]
-    folded = spark.createDataFrame(rows, "symbol string, interval_name string, fold int, role string, ts long, label int, f double")
-    for spec in MD.default_specs():
-        got = MD.fold_predictions(folded, spec, ["f"]).collect()
-        assert len(got) == 20
-        assert {(r.prediction, r.prob_up, r.prob_down) for r in got} == {(0, None, 1.0)}
+def test_folds_with_one_class_predict_that_class(spark):
+    rows = [("A", "15m", k * 900, k, 180, int(k >= 90) * (k % 2), float(k)) for k in range(180)]
+    rows = spark.createDataFrame(rows, "symbol string, interval_name string, ts long, _li long, _n long, label int, f double")
+    fitted = WF.fit_folds(rows, [WF.Candidate(spec) for spec in MD.default_specs()], ["f"])
+    got = WF.score_folds(SG.tested(rows), fitted, ["f"]).collect()
+    assert len(got) == 3 * 150
+    assert {(r.prediction, r.prob_up) for r in got if r.fold <= 3} == {(0, 0.0)}
+
+
+def test_fits_take_the_newest_rows_before_the_gap(spark):
+    rows = spark.range(180).selectExpr("id AS _li", "180L AS _n")
+    found = WF.training_sets(rows, limit=40).groupBy("fold").agg(F.min("_li"), F.count("*")).orderBy("fold").collect()
+    assert [tuple(r) for r in found] == [(f, max(30 * f - 16 - 40, 0), min(40, 30 * f - 16)) for f in range(1, 6)]
+
+
+def test_later_rows_change_no_forecast(spark):
+    rng = np.random.default_rng(3)
+    made = [("A", "15m", k * 900, k, 300, int(rng.integers(0, 2)), *map(float, rng.normal(size=45))) for k in range(300)]
+    names = "symbol string, interval_name string, ts long, _li long, _n long, target_up_4h int, " + ", ".join(f"`{f}` double" for f in MODEL_FEATURES)
+    specs = [MD.logistic_spec(), MD.boosted_spec(rounds=5)]
+
+    def forecasts(rows):
+        bars = spark.createDataFrame(rows, names)
+        return {(r.model, r.ts): r.prob_up for r in WF.predictions(bars, bars.withColumn("label", bars.target_up_4h), specs).collect() if r.fold < 5}
+
+    later = [(*row[:5], 1 - row[5], *(2 * x for x in row[6:])) if row[3] >= 250 else row for row in made]
+    assert forecasts(made) == forecasts(later)
+    assert len(forecasts(made)) == 3 * 200
 
 
 def test_bundles_round_trip(spark, tmp_path):
@@ -91,6 +114,7 @@ def test_bundles_round_trip(spark, tmp_path):
     rows = [(s, "15m", k, int(rng.integers(0, 2)), *map(float, rng.normal(size=45))) for s in "AB" for k in range(90)]
     names = ", ".join(f"`{f}` double" for f in MODEL_FEATURES)
     rows = spark.createDataFrame(rows, f"symbol string, interval_name string, ts long, label int, {names}")
+    rows = rows.selectExpr("*", "ts AS _li", "90L AS _n")
     board = spark.createDataFrame([("A", "15m", "Random Forest", True), ("B", "15m", "Logistic Regression", True)],
                                   "symbol string, interval_name string, model string, best_classifier boolean")
     saved = MJ.save_bundles(rows, board, str(tmp_path / "models"))
@@ -99,6 +123,8 @@ def test_bundles_round_trip(spark, tmp_path):
     fresh = MD.score_series(latest, MD.fit_series(rows, board, MD.default_specs()))
     key = ["symbol", "prediction", "prob_up"]
     assert sorted(fresh.select(key).collect()) == sorted(MD.score_series(latest, saved).select(key).collect())
+    with pytest.raises(Exception, match="the rows lack"):
+        MD.score_series(latest.drop("RSI"), saved).collect()
 
 
 def test_pooled_training_labels_end_before_the_test(spark):
