@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,14 +72,14 @@ def compare_edited_documents(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymise_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with personal values replaced by pseudonyms.
 
-    The key comes from the Spark setting ``spark.barforge.pseudonym.key``;
-    pseudonyms made with different keys cannot be linked.
+    Pseudonyms made with different keys cannot be linked; see ``pseudonym_key``.
     """
     return pseudonyms.pseudonymise(read(spark, folder, "documents"), pseudonym_key(spark))
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    return spark.conf.get("spark.barforge.pseudonym.key", "unset")
+    """The key in the Spark setting ``spark.barforge.pseudonym.key``, or a new random one, whose pseudonyms link within one table only."""
+    return spark.conf.get("spark.barforge.pseudonym.key", None) or secrets.token_hex(32)
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,9 @@ their kind's check, such as card numbers with a wrong check digit, are left.
 
 from __future__ import annotations
 
+import hashlib
+import hmac
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +25,12 @@ PATTERNS = {
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
 }
 ROUNDS = 8
-# Dates move within eras of 270 * 270 days, the first of which begins in 1900.
+# Dates move within eras of 270 * 270 days, counted from 1900 on; eras that leave the years of four digits stay as they are.
 DATE_SIDE = 270
+DATE_ERAS = (-9, 39)
+# The same for dates written month first whose day is over 12, of which a month has 18.44 on average.
+LATE_ERAS = (-5, 23)
+LATE_DAYS = 30.436875 - 12
 
 
 def _quoted(text: str) -> str:
@@ -72,14 +79,49 @@ def _luhn(digits: str) -> str:
     return f"aggregate(sequence(1, length({digits})), 0, (s, i) -> s + if(i % 2 = 1, {digit}, {digit} * 2 - if({digit} > 4, 9, 0)))"
 
 
-def _pseudonym(m: str, key: str) -> str:
-    """SQL of the pseudonym of the match ``m``, or ``m`` itself if it isn't valid."""
+def _moved_day(number: str, eras: tuple[int, int], kind: str, key: str, out: str) -> str:
+    """SQL that permutes a day's number within its era and passes it on to ``out`` as ``d``; null if there is no such day."""
+    inner = f"pmod(n, {DATE_SIDE**2})"
+    moved = _numbers(f"{inner} div {DATE_SIDE}", f"{inner} % {DATE_SIDE}", DATE_SIDE, kind, key, f"x.a * {DATE_SIDE} + x.b")
+    day = _let("e", f"floor(n / {DATE_SIDE**2})", f"if(e between {eras[0]} and {eras[1]}, {_let('d', f'e * {DATE_SIDE**2} + {moved}', out)}, null)")
+    return _let("n", number, f"if(n is null, null, {day})")
+
+
+def _date(m: str, key: str) -> str:
+    """SQL of the pseudonym of a date, or ``m`` itself if there is no such day.
+
+    With slashes, a date that can be read day first is read so.  The others,
+    month first with a day over 12, are numbered and permuted among
+    themselves, so no date of one kind becomes one of the other.
+    """
+    start = "date'1900-01-01'"
+
+    def days(form: str) -> str:
+        return f"datediff(cast(try_to_timestamp({m}, '{form}') as date), {start})"
+
+    choices = [
+        _moved_day(days(form), DATE_ERAS, "date", key, f"date_format(date_add({start}, cast(d as int)), '{form}')")
+        for form in ("yyyy-MM-dd", "dd/MM/yyyy", "dd.MM.yyyy")
+    ]
+    months = f"((cast(right({m}, 4) as int) - 1900) * 12 + cast(left({m}, 2) as int))"
+    # Days over 12 before month k, and the last month that has no more than d before it.
+    before = f"(datediff(add_months({start}, k), {start}) - 12 * k)"
+    near = f"cast(floor(d / {LATE_DAYS}) as int)"
+    month = f"array_max(filter(sequence({near} - 2, {near} + 2), k -> {before} <= d))"
+    late = _let("k", month, f"date_format(date_add(add_months({start}, k), cast(d - {before} + 12 as int)), 'MM/dd/yyyy')")
+    # Valid day first, but in an era that stays: not to be read month first.
+    number = f"if({days('dd/MM/yyyy')} is null, {days('MM/dd/yyyy')} - 12 * {months}, null)"
+    return f"coalesce({', '.join([*choices, _moved_day(number, LATE_ERAS, 'late date', key, late)])}, {m})"
+
+
+def _pseudonym(m: str, key: str, shift: int) -> str:
+    """SQL of the pseudonym of the match ``m``, or ``m`` itself if it isn't valid; ``shift`` moves names of one letter."""
     digits = f"regexp_replace({m}, '[^0-9]', '')"
 
     name = f"regexp_replace(lower(substring_index({m}, '@', 1)), '[^a-z0-9]', '')"
     letters = "abcdefghijklmnopqrstuvwxyz0123456789"
     fill = _refill("[a-z0-9]", f"lower(substring_index({m}, '@', 1))", "f")
-    email = _let("n", name, _let("f", f"if(length(n) < 2, translate(n, '{letters}', '{letters[7:] + letters[:7]}'), {_characters('n', letters, 'email', key)})", f"concat({fill}, '@', substring_index({m}, '@', -1))"))
+    email = _let("n", name, _let("f", f"if(length(n) < 2, translate(n, '{letters}', '{letters[shift:] + letters[:shift]}'), {_characters('n', letters, 'email', key)})", f"concat({fill}, '@', substring_index({m}, '@', -1))"))
 
     token = _let("n", f"lower({m})", _characters("n", "0123456789abcdef", "key", key))
     token = f"if({m} = upper({m}), upper({token}), {token})"
@@ -96,18 +138,10 @@ def _pseudonym(m: str, key: str) -> str:
     pair = "concat_ws('.', x.a div 256, x.a % 256, x.b div 256, x.b % 256)"
     address = _let("n", parts, f"if(array_max(n) > 255, {m}, {_numbers('n[0] * 256 + n[1]', 'n[2] * 256 + n[3]', 65536, 'address', key, pair)})")
 
-    formats = ["yyyy-MM-dd", "dd/MM/yyyy", "MM/dd/yyyy", "dd.MM.yyyy"]
-    date = m
-    for form in reversed(formats):
-        back = f"date_format(date_add(date'1900-01-01', cast(e * {DATE_SIDE**2} + x.a * {DATE_SIDE} + x.b as int)), '{form}')"
-        day = _let("e", f"floor(n / {DATE_SIDE**2})", _numbers(f"pmod(n, {DATE_SIDE**2}) div {DATE_SIDE}", f"pmod(n, {DATE_SIDE**2}) % {DATE_SIDE}", DATE_SIDE, "date", key, back))
-        days = f"datediff(cast(try_to_timestamp({m}, '{form}') as date), date'1900-01-01')"
-        date = f"coalesce({_let('n', days, f'if(n is null, null, {day})')}, {date})"
-
     return (
         f"case when {m} like '%@%' then {email} when {m} rlike '^[0-9A-Fa-f]{{32,}}$' then {token}"
         f" when {m} like '+%' then {phone} when {m} rlike '^([0-9]{{1,3}}[.]){{3}}[0-9]{{1,3}}$' then {address}"
-        f" when {m} rlike '^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}|[0-9]{{2}}[/.][0-9]{{2}}[/.][0-9]{{4}})$' then {date} else {card} end"
+        f" when {m} rlike '^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}|[0-9]{{2}}[/.][0-9]{{2}}[/.][0-9]{{4}})$' then {_date(m, key)} else {card} end"
     )
 
 
@@ -117,10 +151,14 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     Found are e-mail addresses (the domain stays), access keys of 32 to 64
     hexadecimal digits, card numbers with a valid check digit, international
     phone numbers, dates, and network addresses.  Null texts stay null.
+    The query holds a digest of ``key``, never the key itself; an empty key
+    is refused.
     """
+    if not key:
+        raise ValueError("Pseudonyms need a key")
     found = _quoted("|".join(PATTERNS.values()))
-    secret = _quoted(key)
-    new = f"transform(regexp_extract_all(`{text}`, {found}, 0), m -> {_pseudonym('m', secret)})"
+    secret = hmac.new(key.encode(), b"pseudonyms", hashlib.sha256).hexdigest()
+    new = f"transform(regexp_extract_all(`{text}`, {found}, 0), m -> {_pseudonym('m', _quoted(secret), 1 + int(secret, 16) % 35)})"
     joined = f"array_join(zip_with(split(`{text}`, {found}, -1), {new}, (gap, p) -> concat(gap, coalesce(p, ''))), '')"
     replaced = F.expr(f"case when `{text}` rlike {found} then {joined} else `{text}` end")
     return docs.select(*(replaced.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns))

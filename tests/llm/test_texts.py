@@ -9,6 +9,7 @@ from collections import Counter
 
 import pytest
 import tiktoken
+import xxhash
 from pyspark.sql import functions as F
 
 from barforge.llm import bpe, fingerprints, jobs, mixing, packing, perplexity, pseudonyms, quality_model, shingle_join, token_counts, url_lists
@@ -104,6 +105,23 @@ def test_perplexity_band_rejects_too_predictable_texts(spark, sf001):
     assert good.where("kept").count() >= 0.99 * good.count() > 100
 
 
+def _hashed(*values: str | int) -> int:
+    """Spark's ``xxhash64``: each value's hash is the seed of the next."""
+    seed = 42
+    for x in values:
+        seed = xxhash.xxh64_intdigest(x.encode() if isinstance(x, str) else x.to_bytes(8, "little", signed=True), seed)
+    return seed - (seed >> 63 << 64)
+
+
+def _anchors(text: str) -> dict[int, int]:
+    """Hash of each run of five words whose smallest pair is the first or the last, by the run's position."""
+    words = WORD.findall(text)
+    pairs = [_hashed(a, b) for a, b in zip(words, words[1:])]
+    runs = {k: pairs[k : k + 4] for k in range(len(pairs) - 3)}
+    found = {k: _hashed(r[0], r[2], r[3]) for k, r in runs.items() if min(r) in (r[0], r[3])}
+    return {k: (x & (1 << 64) - 1) >> 32 for k, x in (found or ({0: _hashed(*words)} if words else {})).items()}
+
+
 def test_fingerprints_of_edited_texts(docs):
     rows = docs.orderBy("doc_id").collect()
     texts = [r.text or "" for r in rows]
@@ -113,7 +131,11 @@ def test_fingerprints_of_edited_texts(docs):
         half, after = len(texts[k]) // 2, texts[(k + 1) % len(texts)]
         edited = texts[k][: len(texts[k]) - half] + after[:half]
         assert got[row.doc_id].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        assert 0 <= got[row.doc_id].near_edited <= 1
+        made, (own, other, following) = got[row.doc_id], map(_anchors, (texts[k], edited, after))
+        assert dict(zip(made.positions, re.findall("........", made.fingerprint))) == {k: f"{x:08x}" for k, x in own.items()}
+        for share, theirs in ((made.near_edited, other), (made.near_next, following)):
+            a, b = set(own.values()), set(theirs.values())
+            assert share == pytest.approx(len(a & b) / len(a | b) if a | b else 1)
     assert len({got[r.doc_id].fingerprint for r in rows if r.text == "one"}) == 1
 
 
@@ -132,6 +154,37 @@ def test_pseudonyms_keep_format_and_links(spark):
             assert re.sub(r"\d", "9", one) == re.sub(r"\d", "9", values[row.id])
 
 
+def test_different_dates_and_names_stay_different(spark):
+    # Every day of some years, written day first and month first, and made-up mail names of one letter.
+    days = spark.sql("select explode(sequence(date'1896-01-01', date'1905-12-31')) as d union all select explode(sequence(date'2019-01-01', date'2024-12-31'))")
+    dates = days.select(F.explode(F.array(*(F.date_format("d", form) for form in ("dd/MM/yyyy", "MM/dd/yyyy", "yyyy-MM-dd", "dd.MM.yyyy")))).alias("text")).distinct()
+    names = spark.createDataFrame([(f"{c}@mail.example.com",) for c in "abcdefghijklmnopqrstuvwxyz0123456789"], "text string")
+    rows = dates.union(names).withColumn("old", F.col("text"))
+    made = pseudonyms.pseudonymise(rows, "secret").collect()
+    assert len({r.text for r in made}) == len({r.old for r in made}) == len(made)
+    assert all(re.sub("[0-9a-z]", "9", r.text) == re.sub("[0-9a-z]", "9", r.old) for r in made)
+    assert sum(r.text == r.old for r in made) < 10
+    for row in made:
+        if "/" in row.text:
+            a, b, year = map(int, row.text.split("/"))
+            assert 1 <= min(a, b) <= 12 and max(a, b) <= 31 and 1000 < year < 3000
+    with pytest.raises(ValueError):
+        pseudonyms.pseudonymise(rows, "")
+
+
+def test_shared_passages_have_anchors_at_equal_distances(spark):
+    draw = random.Random(5)
+
+    def words(n: int) -> list[str]:
+        return [f"w{draw.randrange(10**6)}" for _ in range(n)]
+
+    passage = words(60)
+    texts = spark.createDataFrame([(1, " ".join([*words(2000), *passage, *words(9)])), (2, " ".join([*words(70), *passage, *words(900)]))], "doc_id long, text string")
+    found = fingerprints.anchor_table(texts)
+    pairs = found.where("doc_id = 1").alias("a").join(found.where("doc_id = 2").alias("b"), "hash").select(F.expr("a.position - b.position as lag")).collect()
+    assert len(pairs) > 10 and {r.lag for r in pairs} == {1930}
+
+
 def test_packing_loses_no_token(docs, ranks):
     parts: dict[int, list] = {}
     for row in packing.pack(docs, ranks, 64).collect():
