@@ -111,7 +111,7 @@ def piece_starts(points: np.ndarray, starts: np.ndarray) -> np.ndarray:
     table = (table.reshape(rows, ROW).T * 8).astype(np.uint8)
     whole = np.tile(np.arange(8, dtype=np.uint8), (rows, 1))
     for symbol in table:
-        whole = goes[symbol[:, None] + whole]
+        whole = goes.take(symbol[:, None] + whole)
     state, entry = 0, np.zeros(rows, np.uint8)
     for row, function in enumerate(whole.tolist()):
         entry[row] = state
@@ -119,8 +119,8 @@ def piece_starts(points: np.ndarray, starts: np.ndarray) -> np.ndarray:
     found = np.empty((ROW, rows), bool)
     for k, symbol in enumerate(table):
         at = symbol + entry
-        found[k] = begins[at]
-        entry = goes[at]
+        found[k] = begins.take(at)
+        entry = goes.take(at)
     return np.flatnonzero(found.T.ravel()[:size])
 
 
@@ -222,9 +222,8 @@ class ByteBPE:
 
     def _learn(self) -> None:
         """Merge the pieces met for the first time and add them to the table."""
-        pieces = [x.encode("utf-8") for x in self.known.fresh]
-        self.known.fresh.clear()
-        short = [k for k, x in enumerate(pieces) if len(x) <= LONG_PIECE]
+        pieces, self.known.fresh = self.known.fresh, []
+        short = [k for k, x in enumerate(pieces) if len(x) <= LONG_PIECE and x not in self.ranks]
         merged = dict(zip(short, self.merge([pieces[k] for k in short]))) if short else {}
         for k, piece in enumerate(pieces):
             ids = [self.ranks[piece]] if piece in self.ranks else merged[k] if k in merged else self.merge_long(piece)
@@ -236,18 +235,21 @@ class ByteBPE:
         data, offsets = text_bytes(column)
         if not len(data):
             return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
-        text = data.tobytes().decode("utf-8")
-        places = np.r_[0, np.cumsum((data & 0xC0) != 0x80)][offsets]
-        at = piece_starts(np.frombuffer(text.encode("utf-32-le"), np.uint32), places)
-        cut = [*at.tolist(), len(text)]
+        points = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
+        characters = np.flatnonzero((data & 0xC0) != 0x80)
+        at = characters[piece_starts(points, np.searchsorted(characters, offsets))]
         if len(self.known) > CACHED_PIECES:
             self._forget()
-        piece = np.fromiter(map(self.known.__getitem__, map(text.__getitem__, map(slice, cut, cut[1:]))), np.int64, len(at))
+        # Each distinct piece of the run is looked up once.
+        buffers = [None, pa.py_buffer(np.r_[at, len(data)]), pa.py_buffer(data)]
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(at), buffers).dictionary_encode()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
+        piece = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[pieces.indices.to_numpy()]
         self._learn()
         first = np.frombuffer(self.first, np.int64)
         count = first[piece + 1] - first[piece]
         ids = gather(np.frombuffer(self.ids, np.int32), first[piece], count)
-        return ids, np.r_[0, np.cumsum(count)][np.searchsorted(at, places)]
+        return ids, np.r_[0, np.cumsum(count)][np.searchsorted(at, offsets)]
 
     def decode(self, ids: np.ndarray) -> np.ndarray:
         """The bytes that the ids stand for."""
@@ -258,9 +260,9 @@ class _Pieces(dict):
     """Piece to its number in the encoder's table; unknown pieces get the next number and wait to be merged."""
 
     def __init__(self):
-        self.fresh: list[str] = []
+        self.fresh: list[bytes] = []
 
-    def __missing__(self, piece: str) -> int:
+    def __missing__(self, piece: bytes) -> int:
         self.fresh.append(piece)
         self[piece] = number = len(self)
         return number
