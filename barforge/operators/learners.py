@@ -6,6 +6,7 @@ arrays.  A fitted model is a dictionary of arrays that can be stored as bytes.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
 from io import BytesIO
 
 import numpy as np
@@ -130,27 +131,49 @@ def fit_forest(x: np.ndarray, y: np.ndarray, trees: int, depth: int, min_leaf: i
     return _pack(grown, edges, share=1 / trees)
 
 
-def fit_boosted(x: np.ndarray, y: np.ndarray, rounds: int, depth: int, rate: float, row_sample: float, col_sample: float,
-                seed: int, l1: float = 0.01, l2: float = 1.0, min_child: float = 3.0, shared: Bins | None = None) -> Model:
-    """Second-order boosted trees with logistic loss; positives weigh negatives / positives."""
+def _boost(bins: np.ndarray, gradient: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], rounds: int, depth: int, rate: float,
+           row_sample: float, col_sample: float, seed: int, l1: float = 0.01, l2: float = 1.0, min_child: float = 3.0) -> list:
+    """Second-order boosted trees; ``gradient`` gives slope and curvature of the loss at each row's margin."""
     random = np.random.default_rng(seed)
-    bins, edges = shared or binned(x)
-    weight = np.where(y == 1, (len(y) - y.sum()) / y.sum(), 1)
-    width, margin, grown = x.shape[1], np.zeros(len(y)), []
+    count, width = bins.shape
+    margin, grown = np.zeros(count), []
     for _ in range(rounds):
-        used = random.random(len(y)) < row_sample
+        used = random.random(count) < row_sample
         columns = random.permutation(width) < max(1, int(col_sample * width))
-        p = _sigmoid(margin)
-        g, h = weight * (p - y), weight * p * (1 - p)
+        g, h = gradient(margin)
         rows = np.flatnonzero(used)
         tree = _tree(bins[rows], g[rows], h[rows], np.ones(len(rows)), depth, lambda nodes: np.tile(columns, (nodes, 1)), (1, min_child), l1, l2)
         feature, cut, value = tree
         grown.append((feature, cut, rate * value))
-        node = np.zeros(len(y), int)
+        node = np.zeros(count, int)
         for _ in range(depth):
-            node = 2 * node + 1 + (bins[np.arange(len(y)), feature[node]] > cut[node])
+            node = 2 * node + 1 + (bins[np.arange(count), feature[node]] > cut[node])
         margin += rate * value[node]
-    return _pack(grown, edges)
+    return grown
+
+
+def fit_boosted(x: np.ndarray, y: np.ndarray, shared: Bins | None = None, **settings: float) -> Model:
+    """Boosted trees with logistic loss; positives weigh negatives / positives."""
+    bins, edges = shared or binned(x)
+    weight = np.where(y == 1, (len(y) - y.sum()) / y.sum(), 1)
+
+    def gradient(margin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        p = _sigmoid(margin)
+        return weight * (p - y), weight * p * (1 - p)
+
+    return _pack(_boost(bins, gradient, **settings), edges)
+
+
+def fit_boosted_value(x: np.ndarray, y: np.ndarray, **settings: float) -> Model:
+    """Boosted trees with squared error for a number instead of a class.
+
+    The number is standardized first, so that the penalties mean the same
+    whatever its unit.
+    """
+    bins, edges = binned(x)
+    center, scale = y.mean(), y.std() or 1.0
+    target, flat = (y - center) / scale, np.ones(len(y))
+    return _pack(_boost(bins, lambda margin: (margin - target, flat), **settings), edges, center=center, scale=scale)
 
 
 def probability_up(model: Model, x: np.ndarray) -> np.ndarray:
@@ -159,13 +182,48 @@ def probability_up(model: Model, x: np.ndarray) -> np.ndarray:
         return np.full(len(x), 1.0 if model["only"][0] else np.nan)
     if "slope" in model:
         return _sigmoid(x @ model["slope"] + model["level"][0])
-    total, rows = np.zeros(len(x)), np.arange(len(x))
+    return _vote(model, _leaves(model, x))
+
+
+def value(model: Model, x: np.ndarray) -> np.ndarray:
+    """The number that ``fit_boosted_value`` expects for each row."""
+    return model["center"][0] + model["scale"][0] * sum(_leaves(model, x), np.zeros(len(x)))
+
+
+def probabilities_with(model: Model, x: np.ndarray, other: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Probability of class 1 when one feature has the values of ``other``, for each feature that the model uses.
+
+    Only the trees that ask for the feature are walked again.  Values that
+    don't differ leave the probabilities exactly as they are.
+    """
+    if "slope" in model:
+        margin = x @ model["slope"] + model["level"][0]
+        for k in np.flatnonzero(model["slope"]):
+            yield int(k), _sigmoid(margin + (other[:, k] - x[:, k]) * model["slope"][k])
+    elif "feature" in model:
+        leaves = list(_leaves(model, x))
+        asked = np.where(np.isfinite(model["limit"]), model["feature"], -1)
+        for k in np.unique(asked[asked >= 0]):
+            changed, trees = x.copy(), np.flatnonzero((asked == k).any(1))
+            changed[:, k] = other[:, k]
+            new = dict(zip(trees, _leaves(model, changed, trees)))
+            yield int(k), _vote(model, (new.get(t, old) for t, old in enumerate(leaves)))
+
+
+def _leaves(model: Model, x: np.ndarray, trees: Iterable[int] | None = None) -> Iterator[np.ndarray]:
+    """The values of the leaves that the rows reach, tree by tree."""
+    rows = np.arange(len(x))
     depth = int(np.log2(model["feature"].shape[1] + 1)) - 1
-    for feature, limit, value in zip(model["feature"], model["limit"], model["value"]):
+    for tree in range(len(model["feature"])) if trees is None else trees:
+        feature, limit = model["feature"][tree], model["limit"][tree]
         node = np.zeros(len(x), int)
         for _ in range(depth):
             node = 2 * node + 1 + (x[rows, feature[node]] > limit[node])
-        total += value[node]
+        yield model["value"][tree][node]
+
+
+def _vote(model: Model, leaves: Iterable[np.ndarray]) -> np.ndarray:
+    total = sum(leaves)
     return np.clip(total * model["share"][0], 0, 1) if "share" in model else _sigmoid(total)
 
 

@@ -9,7 +9,7 @@ bars that are spread over the cluster however long a series is.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -56,7 +56,7 @@ def training_sets(rows: DataFrame, limit: int = FIT_ROWS, k: int = N_FOLDS, gap:
     return rows.where(cv_ready(n, k, gap)).withColumn("fold", F.explode(folds))
 
 
-def _matrix(table: pa.Table, features: Sequence[str]) -> np.ndarray:
+def feature_matrix(table: pa.Table, features: Sequence[str]) -> np.ndarray:
     return np.column_stack([table[f].to_numpy().astype(float) for f in features])
 
 
@@ -68,7 +68,7 @@ def fit_folds(rows: DataFrame, candidates: Sequence[Candidate], features: Sequen
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("ts")
-        x, y = _matrix(table, features), table["label"].to_numpy()
+        x, y = feature_matrix(table, features), table["label"].to_numpy()
         bins = LN.binned(x)
         bodies = [LN.to_bytes(fit_rows(x, y, c.spec, bins)) for c in candidates]
         same = {c: pa.array([table[c][0].as_py()] * len(bodies), table.schema.field(c).type) for c in (*KEY, "fold")}
@@ -80,16 +80,22 @@ def fit_folds(rows: DataFrame, candidates: Sequence[Candidate], features: Sequen
     return training.groupBy(*KEY, "fold").applyInArrow(run, schema)
 
 
+def by_chunks(rows: DataFrame, models: DataFrame, run: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply ``run(bars, models)`` to the rows of each fold, in chunks of ``CHUNK_ROWS`` bar lengths, with the models of their fold."""
+    chunk = F.floor(F.col("ts") / (interval_seconds("interval_name") * CHUNK_ROWS))
+    rows = rows.withColumn("chunk", chunk)
+    group, fitted = [*KEY, "fold", "chunk"], [c for c in models.columns if c not in (*KEY, "fold")]
+    # New column identities: Spark refuses to group two tables that share theirs.
+    needed = models.join(rows.select(*group).distinct(), [*KEY, "fold"]).select(*(F.col(c).alias(c) for c in (*group, *fitted)))
+    return rows.groupBy(*group).cogroup(needed.groupBy(*group)).applyInArrow(run, schema)
+
+
 def score_folds(rows: DataFrame, models: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """``rows (series, fold, ts, label, features)``, scored by every model of their fold."""
-    chunk = F.floor(F.col("ts") / (interval_seconds("interval_name") * CHUNK_ROWS)).alias("chunk")
-    rows = rows.select(*KEY, "fold", chunk, "ts", F.col("label").cast("int"), *features)
-    group = [*KEY, "fold", "chunk"]
-    # New column identities: Spark refuses to group two tables that share theirs.
-    needed = models.join(rows.select(*group).distinct(), [*KEY, "fold"]).select(*(F.col(c).alias(c) for c in (*group, "model", "setting", "body")))
+    rows = rows.select(*KEY, "fold", "ts", F.col("label").cast("int"), *features)
 
     def run(bars: pa.Table, fitted: pa.Table) -> pa.Table:
-        x, parts = _matrix(bars, features), []
+        x, parts = feature_matrix(bars, features), []
         for model in fitted.to_pylist():
             up = np.nan_to_num(LN.probability_up(LN.from_bytes(model["body"]), x))
             same = {"model": pa.array([model["model"]] * len(up), pa.string()), "setting": pa.array([model["setting"]] * len(up), pa.float64())}
@@ -100,7 +106,7 @@ def score_folds(rows: DataFrame, models: DataFrame, features: Sequence[str] = MO
     schema = "symbol string, interval_name string, fold int, ts long, label int, model string, setting double, prediction int, prob_up double"
     names = {"string": pa.string(), "int": pa.int32(), "long": pa.int64(), "double": pa.float64()}
     empty = pa.schema([(c.split()[0], names[c.split()[1]]) for c in schema.split(", ")]).empty_table()
-    return rows.groupBy(*group).cogroup(needed.groupBy(*group)).applyInArrow(run, schema)
+    return by_chunks(rows, models, run, schema)
 
 
 def in_folds(bars: DataFrame, rows: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from barforge.operators import folds as FD
 from barforge.operators import forecast as FC
 from barforge.operators import metrics as M
 from barforge.operators import models as MD
+from barforge.operators import move_size as MV
+from barforge.operators import permutation as PM
 from barforge.operators import segments as SG
 from barforge.operators import training as TR
 from barforge.operators import walk_forward as WF
@@ -142,6 +144,23 @@ def tune_classifiers(spark: SparkSession, folder: str) -> DataFrame:
     return WF.tune(_ready_bars(spark, folder)[1])
 
 
+def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranking quality that each model loses on unseen bars when one feature's values are shuffled."""
+    rows = _ready_bars(spark, folder)[1]
+    fitted = materialize(WF.fit_folds(rows, [WF.Candidate(spec) for spec in MD.default_specs()]))
+    return PM.importance(rows, fitted)
+
+
+def forecast_move_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors of forecasts of the next move's size, for each fold, against a naive rule.
+
+    A forecast for each series' newest complete bar is stored as a table.
+    """
+    judged, newest = MV.forecast_moves(TR.labelled_features(clean_bars(spark, folder)))
+    snapshots.commit(newest, f"{scratch_folder(spark, 'move-size')}/forecasts", KEY)
+    return judged
+
+
 def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """Models ranked per series by mean fold macro F1, balanced accuracy, then ROC AUC."""
     return leaderboard(walk_forward_cv(spark, folder))
