@@ -29,7 +29,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barforge.operators.sequence import DEFAULT_BLOCK_ROWS, INDEX, reuse
+from barforge.operators.sequence import BLOCK, DEFAULT_BLOCK_ROWS, HOME, INDEX, block_window, blocked, reuse
 from barforge.spec import SERIES_KEY
 
 # Largest exponent magnitude kept for q^-j inside a block (e^600 leaves room
@@ -184,3 +184,41 @@ def with_macd(
     return (out.withColumn("EMA12", e12).withColumn("EMA26", e26)
             .withColumn("MACD", F.col("EMA12") - F.col("EMA26")).withColumn("MACD_signal", sig)
             .drop(blk, pos, "_z12", "_z26", "_sd", "C12", "C26", "C9"))
+
+
+def with_restarted_macd(df: DataFrame, history_rows: int, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """EMA12, EMA26, MACD and MACD_signal of ``close``, restarted for every row ``history_rows - 1`` rows back.
+
+    Each block sees the ``history_rows`` rows before it and nothing older.
+    A running sum ``z`` from the block's first row on holds every EMA that
+    starts inside the block: with ``k`` the first of a row's last ``m`` rows,
+    ``y = z + q^m * (x_k - z_(k-1))``.  The signal follows in the same way
+    from the running sum of ``z12 - z26``.
+    """
+    a9 = 2.0 / 10
+    q12, q26, q9 = 1 - 2.0 / 13, 1 - 2.0 / 27, 1 - a9
+    if (block_rows + history_rows) * -math.log(q9) > _MAX_LOG_GROWTH:
+        raise ValueError(f"a block of {block_rows} rows after {history_rows} others is too long for an EMA of span 9")
+    i, block = F.col(INDEX), block_window()
+    j = i - F.greatest(F.col(BLOCK) * block_rows - history_rows, F.lit(0))
+    m = F.least(i + 1, F.lit(history_rows))
+
+    def scan(q: float, x: F.Column) -> F.Column:
+        return (1 - q) * F.pow(F.lit(q), j) * F.sum(F.pow(F.lit(q), -j) * x).over(block.rowsBetween(Window.unboundedPreceding, 0))
+
+    def before(name: str) -> F.Column:
+        return F.lag(name, history_rows, 0.0).over(block)
+
+    def faded(q: float) -> F.Column:
+        return a9 * q / (q - q9) * (F.pow(F.lit(q), m) - F.pow(F.lit(q9), m))
+
+    rows = blocked(df, before=history_rows, block_rows=block_rows)
+    rows = rows.withColumns({"_z12": scan(q12, F.col("close")), "_z26": scan(q26, F.col("close"))})
+    rows = rows.withColumn("_sd", scan(q9, F.col("_z12") - F.col("_z26")))
+    start = F.first("close").over(block.rowsBetween(1 - history_rows, 0))
+    rows = rows.withColumns({"_d12": start - before("_z12"), "_d26": start - before("_z26"), "_s0": before("_sd")}).where(HOME)
+    d12, d26 = F.col("_d12"), F.col("_d26")
+    ema12, ema26 = F.col("_z12") + F.pow(F.lit(q12), m) * d12, F.col("_z26") + F.pow(F.lit(q26), m) * d26
+    signal = F.col("_sd") - F.pow(F.lit(q9), m) * F.col("_s0") + faded(q12) * d12 - faded(q26) * d26
+    rows = rows.withColumns({"EMA12": ema12, "EMA26": ema26, "MACD": ema12 - ema26, "MACD_signal": signal})
+    return rows.drop(BLOCK, HOME, "_z12", "_z26", "_sd", "_d12", "_d26", "_s0")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barforge.functions import roll, safe_div
-from barforge.operators.ema import with_macd
+from barforge.operators.ema import with_macd, with_restarted_macd
 from barforge.operators.sequence import (
     DEFAULT_BLOCK_ROWS,
     HOME,
@@ -161,41 +161,13 @@ def ema_macd(bars: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame
 
 def ema_truncated_history(bars: DataFrame, history_rows: int = 512,
                           block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """EMA12, EMA26, MACD and MACD_signal restarted ``history_rows - 1`` rows back.
-
-    Each row's values are the recursion started at the first of the last
-    ``history_rows`` rows ending at that row, seeded with that row's close
-    (EMAs) and its restarted MACD, which is 0 (signal).  That is what an
-    incremental run can compute from a bounded history.  The restarted
-    recursion differs from the whole-history one by a closed-form decaying
-    term of the two start values, so it is evaluated from the exact EMAs at
-    the current row and at the start row, joined by position.
+    """EMA12, EMA26, MACD and MACD_signal of every bar from its last ``history_rows`` rows alone.
+
+    The recursions start at the first of those rows, with its close and a
+    signal of 0.  This is what an incremental run gets that reads no more.
     """
-    rows = materialize(indexed_bars(bars.select(*BAR_KEY, "close"), block_rows))
-    exact = materialize(with_ema_features(rows, block_rows))
-    k = history_rows - 1
-    starts = exact.select(
-        *SERIES_KEY, (F.col(INDEX) + k).alias(INDEX),
-        (F.col("close") - F.col("EMA12")).alias("_d12"),
-        (F.col("close") - F.col("EMA26")).alias("_d26"),
-        F.col("MACD_signal").alias("_s0"),
-    )
-    a9, q9 = 2.0 / 10, 1.0 - 2.0 / 10
-    q12, q26 = 1.0 - 2.0 / 13, 1.0 - 2.0 / 27
-    # Difference of the restarted signal from the exact one after k steps:
-    # -q9^k * S_start + a9 * sum_u q9^(k-u) (d12 q12^u - d26 q26^u).
-    g12 = q12 * (q12 ** k - q9 ** k) / (q12 - q9)
-    g26 = q26 * (q26 ** k - q9 ** k) / (q26 - q9)
-    j = exact.join(starts, on=list(SERIES_KEY) + [INDEX], how="left")
-    d12, d26, s0 = (F.coalesce(F.col(c), F.lit(0.0)) for c in ("_d12", "_d26", "_s0"))
-    return j.select(
-        *BAR_KEY,
-        (F.col("EMA12") + F.lit(q12 ** k) * d12).alias("EMA12"),
-        (F.col("EMA26") + F.lit(q26 ** k) * d26).alias("EMA26"),
-        (F.col("MACD") + F.lit(q12 ** k) * d12 - F.lit(q26 ** k) * d26).alias("MACD"),
-        (F.col("MACD_signal") - F.lit(q9 ** k) * s0 + F.lit(a9 * g12) * d12 - F.lit(a9 * g26) * d26)
-        .alias("MACD_signal"),
-    )
+    rows = indexed_bars(bars.select(*BAR_KEY, "close"), block_rows)
+    return with_restarted_macd(rows, history_rows, block_rows).select(*BAR_KEY, "EMA12", "EMA26", "MACD", "MACD_signal")
 
 
 def feature_sql(bars_sql: str) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,3 +109,21 @@ def test_truncated_ema_matches_exact_early_and_is_close_later(spark):
         e = exact[ts]
         for c in ("EMA12", "EMA26", "MACD", "MACD_signal"):
             assert abs(t[c] - e[c]) <= 1e-9 * 110.0, (ts, c)
+
+
+@pytest.mark.parametrize("block_rows", [7, 64])
+def test_truncated_ema_sees_only_its_last_rows(spark, block_rows):
+    rng = np.random.default_rng(8)
+    close = {s: np.exp(rng.normal(size=n).cumsum() / 10) * 50 for s, n in (("A", 150), ("B", 9))}
+    bars = spark.createDataFrame([(s, "15m", 900 * k, float(x)) for s, xs in close.items() for k, x in enumerate(xs)],
+                                 "symbol string, interval_name string, ts long, close double")
+    got = feat.ema_truncated_history(bars, history_rows=16, block_rows=block_rows).collect()
+    assert len(got) == 159
+    for r in got:
+        at = r.ts // 900
+        seen = close[r.symbol][max(0, at - 15) : at + 1]
+        e12, e26, signal = seen[0], seen[0], 0.0
+        for x in seen[1:]:
+            e12, e26 = e12 + 2 / 13 * (x - e12), e26 + 2 / 27 * (x - e26)
+            signal += 0.2 * (e12 - e26 - signal)
+        assert (r.EMA12, r.EMA26, r.MACD, r.MACD_signal) == pytest.approx((e12, e26, e12 - e26, signal), abs=1e-9)
