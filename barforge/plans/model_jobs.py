@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from barforge.operators import forecast as FC
 from barforge.operators import metrics as M
 from barforge.operators import models as MD
 from barforge.operators import move_size as MV
+from barforge.operators import newton as NT
 from barforge.operators import permutation as PM
 from barforge.operators import segments as SG
 from barforge.operators import training as TR
@@ -32,6 +34,7 @@ from barforge.spec import (
     EXTENT_COLUMNS,
     FOLD_GAP,
     HORIZON_BARS,
+    LOGISTIC_MODEL,
     METRIC_COLUMNS,
     MODEL_FEATURES,
     MODEL_NOTE,
@@ -62,8 +65,9 @@ def classifier_cv(spark: SparkSession, folder: str, spec: MD.ModelSpec) -> DataF
 
 
 def logistic_regression_cv(spark: SparkSession, folder: str) -> DataFrame:
-    """Walk-forward evaluation of the weighted, standardized L2 logistic regression."""
-    return classifier_cv(spark, folder, MD.logistic_spec())
+    """Walk-forward evaluation of the weighted, standardized L2 logistic regression, fitted on all training rows."""
+    detail, _ = walk_forward(LJ.training_rows(spark, folder), [MD.logistic_spec()], NT.fit_logistic_folds)
+    return detail.where(F.col("model") == LOGISTIC_MODEL)
 
 
 def random_forest_cv(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,12 +80,17 @@ def boosted_trees_cv(spark: SparkSession, folder: str) -> DataFrame:
     return classifier_cv(spark, folder, MD.boosted_spec())
 
 
-def walk_forward(rows: DataFrame, specs: list[MD.ModelSpec] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Metrics of the baseline and every classifier on every fold, and the classifiers' predictions."""
+def walk_forward(rows: DataFrame, specs: list[MD.ModelSpec] | None = None,
+                 fit: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Metrics of the baseline and every classifier on every fold, and the classifiers' predictions.
+
+    ``fit`` makes the models of all folds; by default each is fitted in one task.
+    """
     specs = specs or MD.default_specs()
+    fit = fit or (lambda rows: WF.fit_folds(rows, [WF.Candidate(spec) for spec in specs]))
     rows = materialize(rows.join(ready_series(rows), on=KEY, how="left_semi"))
     extents = materialize(SG.fold_extents(rows))
-    fitted = materialize(WF.fit_folds(rows, [WF.Candidate(spec) for spec in specs]))
+    fitted = materialize(fit(rows))
     predictions = materialize(WF.score_folds(SG.tested(rows), fitted).drop("setting"))
     detail = LJ.fold_metrics(LJ.baseline_counts(rows), extents, BASELINE_MODEL)
     for spec in specs:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from barforge.operators import learners as LN
 from barforge.operators import models as MD
+from barforge.operators import newton as NT
 from barforge.operators import segments as SG
 from barforge.operators import walk_forward as WF
 from barforge.plans import model_jobs as MJ
@@ -145,3 +146,24 @@ def test_pooled_folds_never_train_on_later_times(spark):
         test = [r.ts for r in folded if r.fold == f and r.role == "test"]
         assert max(train) < min(test)
         assert len({r.symbol for r in folded if r.fold == f and r.role == "test"}) == 2
+
+
+def test_summed_newton_steps_equal_the_fit_in_one_task(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    made = []
+    for symbol, n in (("A", 400), ("B", 150), ("one", 120)):
+        for k in range(n):
+            x = rng.normal(size=2) * [1, 50]
+            made.append((symbol, "15m", k * 900, k, n, int(symbol != "one" and x[0] + x[1] / 50 + rng.normal() > 0), *map(float, x), 3.0))
+    rows = spark.createDataFrame(made, "symbol string, interval_name string, ts long, _li long, _n long, label int, f double, g double, flat double")
+    features = ["f", "g", "flat"]
+    whole = WF.fit_folds(rows, [WF.Candidate(MD.logistic_spec())], features)
+    monkeypatch.setattr(NT, "CHUNK_ROWS", 37)
+    monkeypatch.setattr(NT, "ADDED", 2)
+    summed = NT.fit_logistic_folds(rows, features)
+    assert summed.columns == whole.columns
+    bodies = [{(r.symbol, r.fold): LN.from_bytes(r.body) for r in fitted.collect()} for fitted in (whole, summed)]
+    assert len(bodies[0]) == 15 and bodies[0].keys() == bodies[1].keys()
+    x = np.column_stack([rng.normal(size=50), rng.normal(size=50) * 50, np.full(50, 3.0)])
+    for key, model in bodies[0].items():
+        np.testing.assert_allclose(LN.probability_up(bodies[1][key], x), LN.probability_up(model, x), atol=1e-6)
