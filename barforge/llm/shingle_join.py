@@ -255,20 +255,47 @@ def near_copies(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame
     ignored.  A row without ``doc_id`` takes part and may have a null
     component only if no row of its component has an id.
     """
-    text = F.col("text").cast("string")
-    docs = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_key"))
-    rows = keep(map_texts(docs, "text", ["doc_id", "text_key"], _SETS, lambda: _describe(width)))
-    linked = connected_components(_search(_likely_sets(docs, rows, width, percent), percent))
-
-    named = rows.join(linked.select(F.col("node").alias("set_key"), "component"), "set_key", "left").withColumn(
-        "component", F.coalesce("component", "set_key")
-    )
+    named = _components(docs, width, percent)
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("smallest"))
     return named.join(smallest, "component", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id")
     )
 
 
+def keep_one(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
+    """``docs (doc_id, text)`` and its other columns, with one row of each component of near copies.
+
+    The row with the smallest ``doc_id`` stays; rows without an id stay only
+    if no other of their component has one.  Ids may be repeated: rows are
+    told apart by id and text together, and of equal ones any single row
+    stays.  Texts without words, null texts included, all stay.
+    """
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    named = _components(docs, width, percent).where("n_shingles > 0").groupBy("component", name.alias("name")).agg(F.count("*").alias("times"))
+    first = named.groupBy("component").agg(F.min("name").alias("first"))
+    marked = named.join(first, "component").withColumn("stays", F.col("name") == F.col("first"))
+    # The rows that the table below must not take over as they are.
+    marked = keep(marked.where("not stays or times > 1").select(F.col("name.doc_id").alias("copy_id"), F.col("name.text_key").alias("copy_key"), "stays"))
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(F.col("text").cast("string")).alias("row key"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("copy_id")) & (F.col("row key") == F.col("copy_key"))
+    kept = rows.join(marked, same, "left_anti")
+    repeated = marked.where("stays")
+    if not repeated.isEmpty():
+        once = rows.join(repeated, same, "left_semi").withColumn("row id", F.col("row.doc_id")).dropDuplicates(["row id", "row key"])
+        kept = kept.unionByName(once.drop("row id"))
+    return kept.select("row.*")
+
+
+def _components(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``(doc_id, text_key, n_shingles, component)`` of every row."""
+    text = F.col("text").cast("string")
+    docs = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_key"))
+    rows = keep(map_texts(docs, "text", ["doc_id", "text_key"], _SETS, lambda: _describe(width)))
+    linked = connected_components(_search(_likely_sets(docs, rows, width, percent), percent))
+    return rows.join(linked.select(F.col("node").alias("set_key"), "component"), "set_key", "left").select(
+        "doc_id", "text_key", "n_shingles", F.coalesce("component", "set_key").alias("component"))
+
+
 def _likely_sets(docs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
     """``(set_key, n_shingles, members)`` of the sets that share enough shingles with others to link with one."""
     total = rows.agg(F.sum("n_shingles")).first()[0] or 0

@@ -74,6 +74,18 @@ def test_near_copies_without_ids_are_linked(spark):
     assert got == [(3, 7), (57, 7), (57, 7), (57, 7)]
 
 
+def test_one_near_copy_stays_whatever_the_ids(spark):
+    words = [f"word{k}" for k in range(60)]
+    one, near, other = " ".join(words), " ".join([*words[:-1], "end"]), "a quite different text that shares its id with a copy"
+    unnamed = " ".join(f"more{k}" for k in range(40))
+    made = [(1, one, 0), (7, near, 1), (7, other, 2), (None, near, 3), (None, unnamed, 4), (None, unnamed, 4), (3, None, 5), (3, None, 5), (None, "", 6)]
+    rows = spark.createDataFrame(made, "doc_id long, text string, stays int")
+    got = shingle_join.keep_one(rows)
+    assert got.columns == rows.columns
+    assert sorted(r.stays for r in got.collect()) == [0, 2, 4, 5, 5, 6]
+    assert shingle_join.keep_one(rows.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("blocks", [2, 4, 6])
 def test_large_clusters_fill_all_their_blocks(spark, blocks):
     keys = spark.range(400).select(F.xxhash64("id").alias("set_key"))
