@@ -271,9 +271,10 @@ def keep_one(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
     stays.  Texts without words, null texts included, all stay.
     """
     name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
-    named = _components(docs, width, percent).where("n_shingles > 0").groupBy("component", name.alias("name")).agg(F.count("*").alias("times"))
-    first = named.groupBy("component").agg(F.min("name").alias("first"))
-    marked = named.join(first, "component").withColumn("stays", F.col("name") == F.col("first"))
+    named = _components(docs, width, percent).where("n_shingles > 0").select("component", name.alias("name"))
+    first = named.groupBy("component").agg(F.min("name").alias("name")).select("name", F.lit(True).alias("first"))
+    # Joined by name, as one component may hold a large share of all rows.
+    marked = named.groupBy("name").agg(F.count("*").alias("times")).join(first, "name", "left").withColumn("stays", F.coalesce("first", F.lit(False)))
     # The rows that the table below must not take over as they are.
     marked = keep(marked.where("not stays or times > 1").select(F.col("name.doc_id").alias("copy_id"), F.col("name.text_key").alias("copy_key"), "stays"))
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64(F.col("text").cast("string")).alias("row key"))
