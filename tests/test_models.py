@@ -80,6 +80,46 @@ def test_group_learners(spark, spec):
         assert np.abs(LN.probability_up(MD.fit_rows(x, y, spec), x) - _newton(x, y)).max() < 1e-6
 
 
+def _plain_tree(bins, g, h, used, columns, node_rows, depth, l1=0.01, l2=1.0, least=3.0):
+    """Value of each row's leaf, by trying every split of every node."""
+    rows = node_rows[used[node_rows]]
+
+    def worth(r):
+        return max(abs(g[r].sum()) - l1, 0) ** 2 / (h[r].sum() + l2)
+
+    tried = []
+    for c in columns if depth else ():
+        for cut in range(LN.BINS - 1):
+            left = bins[c, rows] <= cut
+            if min(h[rows[left]].sum(), h[rows[~left]].sum()) >= least:
+                tried.append((worth(rows[left]) + worth(rows[~left]) - worth(rows), c, cut))
+    gain, c, cut = max(tried, default=(0, 0, 0), key=lambda t: t[0])
+    if gain <= 1e-12:
+        total = g[rows].sum()
+        return {r: -np.sign(total) * max(abs(total) - l1, 0) / (h[rows].sum() + l2) for r in node_rows}
+    left = bins[c, node_rows] <= cut
+    return {k: v for side in (left, ~left) for k, v in _plain_tree(bins, g, h, used, columns, node_rows[side], depth - 1, l1, l2, least).items()}
+
+
+def test_a_boosted_tree_takes_the_best_split_of_every_node():
+    rng = np.random.default_rng(8)
+    bins = LN.binned(rng.normal(size=(300, 4)))[0]
+    used, columns = rng.random(300) < 0.85, np.array([0, 1, 3])
+    g, h = rng.normal(size=300) + (bins[1] > 20) - (bins[3] > 40), rng.uniform(0.1, 0.3, size=300)
+    (_, _, value), leaf = LN._boosted_tree(bins, columns, g * used, h * used, used, 3, 0.01, 1.0, 3.0)
+    want = _plain_tree(bins, g, h, used, columns, np.arange(300), 3)
+    np.testing.assert_allclose(value[leaf], [want[r] for r in range(300)], atol=1e-9)
+
+
+def test_a_bagged_tree_counts_only_the_features_that_a_node_draws(monkeypatch):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(500, 45))
+    counted, count = [], np.bincount
+    monkeypatch.setattr(LN.np, "bincount", lambda *a, **k: counted.append(len(a[0])) or count(*a, **k))
+    LN.fit_forest(x, (x[:, 0] > 0).astype(int), trees=1, depth=5, min_leaf=30, seed=1)
+    assert sum(counted) <= 500 * (1 + 5 * 6 + 6)
+
+
 def test_folds_with_one_class_predict_that_class(spark):
     rows = [("A", "15m", k * 900, k, 180, int(k >= 90) * (k % 2), float(k)) for k in range(180)]
     rows = spark.createDataFrame(rows, "symbol string, interval_name string, ts long, _li long, _n long, label int, f double")
