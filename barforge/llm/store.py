@@ -1,23 +1,5 @@
 """Intermediate tables in the shared checkpoint folder."""
 
-from __future__ import annotations
+from barforge.operators.sequence import materialize as keep
 
-from uuid import uuid4
-
-from pyspark.sql import DataFrame
-
-from barforge.session import checkpoint_dir
-
-
-def keep(df: DataFrame) -> DataFrame:
-    """Write a table to the shared folder once and go on from what was written.
-
-    Later stages survive lost executors and are planned from the table's
-    real size.  The files are removed when the Spark application ends.
-    """
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark)}/kept-{uuid4()}"
-    df.write.parquet(path)
-    written = spark._jvm.org.apache.hadoop.fs.Path(path)
-    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["keep"]

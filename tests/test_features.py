@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barforge.operators import features as feat
+from barforge.operators import training
 from barforge.plans import bar_jobs as J
 from tests.oracle import assert_same, duck
 
@@ -127,3 +128,17 @@ def test_truncated_ema_sees_only_its_last_rows(spark, block_rows):
             e12, e26 = e12 + 2 / 13 * (x - e12), e26 + 2 / 27 * (x - e26)
             signal += 0.2 * (e12 - e26 - signal)
         assert (r.EMA12, r.EMA26, r.MACD, r.MACD_signal) == pytest.approx((e12, e26, e12 - e26, signal), abs=1e-9)
+
+
+def _columns_read(df):
+    """The scans of the executed plan, with all columns that they read."""
+    df.sparkSession.conf.set("spark.sql.debug.maxToStringFields", 1000)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Scan" in line]
+
+
+def test_labels_need_no_features(spark):
+    rows = training.training_rows(ramp(spark, 400, close=lambda i: 100 + 5 * math.sin(i / 9)))
+    counts = rows.groupBy("label").count()
+    assert {r.label for r in counts.collect()} == {0, 1}
+    assert not [scan for scan in _columns_read(counts) if "BB_upper" in scan]
