@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barforge.operators import features as feat
-from barforge.operators import training
+from barforge.operators import retention, training
 from barforge.plans import bar_jobs as J
 from tests.oracle import assert_same, duck
 
@@ -142,3 +142,10 @@ def test_labels_need_no_features(spark):
     counts = rows.groupBy("label").count()
     assert {r.label for r in counts.collect()} == {0, 1}
     assert not [scan for scan in _columns_read(counts) if "BB_upper" in scan]
+
+
+def test_retention_keeps_the_newest_rows_of_each_series(spark):
+    features = feat.feature_rows(ramp(spark, 150, volume=lambda i: 10.0 + i % 3), with_index=True)
+    kept = retention.retention_trim(features, "2024-01-03", max_rows=7, block_rows=16)
+    assert sorted(r.ts for r in kept.collect()) == [1704067200 + 900 * i for i in range(143, 150)]
+    assert not [scan for scan in _columns_read(kept) if "InMemoryTableScan" in scan and "BB_upper" in scan]
