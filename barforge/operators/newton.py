@@ -1,10 +1,11 @@
 """Logistic regression for series of any length: Newton steps from sums that Spark gathers.
 
 One pass over the rows gives loss, slope and curvature of every series and
-fold at once.  Tasks return one small sum for each chunk of rows and fold, so
-no series has to fit into a task, and rows are not copied into the training
-sets that they belong to.  The coefficients are rows of a table; a few passes
-suffice, and folds that have converged drop out of the later ones.
+fold at once.  Every task is told the current coefficients, a few numbers for
+each fold, and returns one small sum for each fold that its rows train.  So no
+series has to fit into a task, rows are laid out once and never moved again,
+and they are not copied into the training sets that they belong to.  A few
+passes suffice, and folds that have converged drop out of the later ones.
 """
 
 from __future__ import annotations
@@ -13,10 +14,10 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barforge.functions import interval_seconds
 from barforge.operators import learners as LN
 from barforge.operators.segments import ROLES, fold_moments, with_roles
 from barforge.operators.sequence import materialize
@@ -26,7 +27,7 @@ from barforge.spec import LOGISTIC_MODEL, MODEL_FEATURES, SERIES_KEY
 
 KEY = list(SERIES_KEY)
 FOLD = [*KEY, "fold"]
-# Chunk sums that one task adds up before the total of a fold is formed.
+# Chunks of up to ``CHUNK_ROWS`` rows that a task adds up before it returns totals, which bounds what it holds.
 ADDED = 256
 # A fold has converged when a step lowers its loss by less than this share.
 TOLERANCE = 1e-10
@@ -36,7 +37,7 @@ _STATE = (f"{_KEY}, center array<double>, scale array<double>, down double, up d
           "beta array<double>, step array<double>, loss double, done boolean")
 _numbers = pa.list_(pa.float64())
 _FOLDS = [("symbol", pa.string()), ("interval_name", pa.string()), ("fold", pa.int32())]
-_PARTS = pa.schema([*_FOLDS, ("part", pa.int64()), ("sums", _numbers)])
+_PARTS = pa.schema([*_FOLDS, ("sums", _numbers)])
 _STATES = pa.schema([
     *_FOLDS, ("center", _numbers), ("scale", _numbers), ("down", pa.float64()), ("up", pa.float64()), ("only", pa.int32()),
     ("beta", _numbers), ("step", _numbers), ("loss", pa.float64()), ("done", pa.bool_()),
@@ -56,22 +57,41 @@ def _start(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         only.alias("only"), zeros.alias("beta"), zeros.alias("step"), F.lit(float("inf")).alias("loss"), only.isNotNull().alias("done"))
 
 
-def _sums(C: float, features: Sequence[str]):
-    """Loss, slope and curvature of a chunk's training rows for every fold, where the next step would lead."""
-
-    def run(bars: pa.Table, states: pa.Table) -> pa.Table:
-        x, y, out = feature_matrix(bars, features), bars["label"].to_numpy(), []
-        roles = np.array(bars[ROLES].to_pylist(), "U")
-        for s in states.to_pylist():
-            mine = np.char.find(roles, "r", s["fold"] - 1, s["fold"]) >= 0
-            a = np.hstack([(x[mine] - s["center"]) / s["scale"], np.ones((int(mine.sum()), 1))])
-            t = y[mine]
-            margin, w = a @ np.subtract(s["beta"], s["step"]), C * np.where(t == 1, s["up"], s["down"])
-            p = 1 / (1 + np.exp(-np.clip(margin, -500, 500)))
-            curve = (a * (w * p * (1 - p))[:, None]).T @ a
-            loss = w @ (np.logaddexp(0, margin) - t * margin)
-            out.append({c: s[c] for c in FOLD} | {"part": s["chunk"] // ADDED, "sums": np.r_[loss, a.T @ (w * (p - t)), curve.ravel()]})
-        return pa.Table.from_pylist(out, _PARTS)
+def _sums(states: list[dict], C: float, features: Sequence[str]):
+    """Loss, slope and curvature of a task's training rows for every fold, where the next step would lead."""
+    folds: dict[tuple, list[dict]] = {}
+    for s in states:
+        folds.setdefault((s["symbol"], s["interval_name"]), []).append(s)
+
+    def add(bars: pa.Table, s: dict) -> np.ndarray:
+        mine = pc.equal(pc.utf8_slice_codeunits(bars[ROLES], s["fold"] - 1, s["fold"]), "r")
+        bars = bars.filter(mine)
+        t = bars["label"].to_numpy()
+        a = np.hstack([(feature_matrix(bars, features) - s["center"]) / s["scale"], np.ones((len(t), 1))])
+        margin, w = a @ np.subtract(s["beta"], s["step"]), C * np.where(t == 1, s["up"], s["down"])
+        p = 1 / (1 + np.exp(-np.clip(margin, -500, 500)))
+        curve = (a * (w * p * (1 - p))[:, None]).T @ a
+        return np.r_[w @ (np.logaddexp(0, margin) - t * margin), a.T @ (w * (p - t)), curve.ravel()]
+
+    size, most = CHUNK_ROWS, ADDED
+
+    def packed(totals: dict[tuple, np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([dict(zip(FOLD, key)) | {"sums": sums} for key, sums in totals.items()], _PARTS)
+
+    def run(batches):
+        totals, added = {}, 0
+        for chunk in (batch.slice(k, size) for batch in batches for k in range(0, batch.num_rows, size)):
+            table = pa.Table.from_batches([chunk])
+            for series in table.group_by(KEY).aggregate([]).to_pylist():
+                key = (series["symbol"], series["interval_name"])
+                bars = table.filter(pc.and_(pc.equal(table["symbol"], key[0]), pc.equal(table["interval_name"], key[1])))
+                for s in folds.get(key, []):
+                    totals[*key, s["fold"]] = totals.get((*key, s["fold"]), 0) + add(bars, s)
+            added += 1
+            if added % most == 0:
+                yield packed(totals)
+                totals = {}
+        yield packed(totals)
 
     return run
 
@@ -80,10 +100,6 @@ def _total(sums: pa.ChunkedArray) -> np.ndarray:
     return sum(np.array(x.values) for x in sums)
 
 
-def _add(table: pa.Table) -> pa.Table:
-    return table.slice(0, 1).drop(["sums"]).append_column("sums", pa.array([_total(table["sums"])], _numbers))
-
-
 def _advance(found: pa.Table, state: pa.Table) -> pa.Table:
     """Take the step if it lowers the loss, and plan the next one; halve it otherwise."""
     [s] = state.to_pylist()
@@ -119,19 +135,17 @@ def fit_logistic_folds(rows: DataFrame, features: Sequence[str] = MODEL_FEATURES
     ``rows`` are numbered labelled rows.  Without convergence in ``passes``
     passes, a fold keeps the best coefficients found.
     """
-    chunk = F.floor(F.col("ts") / (interval_seconds("interval_name") * CHUNK_ROWS)).alias("chunk")
-    placed = with_roles(rows).select(*KEY, chunk, ROLES, F.col("label").cast("int"), *features)
-    placed = materialize(placed.where(F.col(ROLES).contains("r")).repartition(*KEY, "chunk"))
-    chunks = materialize(placed.select(*KEY, "chunk").distinct())
+    placed = with_roles(rows).where(F.col(ROLES).contains("r")).select(*KEY, "ts", ROLES, F.col("label").cast("int"), *features)
+    # Neighbours stay together, so that a task has rows of few series.
+    placed = materialize(placed.repartitionByRange(*KEY, "ts").sortWithinPartitions(*KEY, "ts"))
     state = materialize(_start(rows, features))
     finished = [state.where("done")]
     for _ in range(passes):
         state = state.where("not done")
-        if state.isEmpty():
+        states = [s.asDict() for s in state.collect()]
+        if not states:
             break
-        needed = chunks.join(state, KEY).select(*(F.col(c).alias(c) for c in ("chunk", *state.columns)))
-        parts = placed.groupBy(*KEY, "chunk").cogroup(needed.groupBy(*KEY, "chunk")).applyInArrow(_sums(C, features), f"{_KEY}, part long, sums array<double>")
-        parts = parts.groupBy(*FOLD, "part").applyInArrow(_add, f"{_KEY}, part long, sums array<double>")
+        parts = placed.drop("ts").mapInArrow(_sums(states, C, features), f"{_KEY}, sums array<double>")
         state = materialize(parts.groupBy(*FOLD).cogroup(state.groupBy(*FOLD)).applyInArrow(_advance, _STATE))
         finished.append(state.where("done"))
     else:
