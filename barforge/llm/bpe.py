@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from barforge.llm.texts import gather, map_texts, text_bytes
 
 # Distinct pieces whose merges a task remembers.
-CACHED_PIECES = 600_000
+CACHED_PIECES = 400_000
 # Bytes from which a piece is merged by itself.
 LONG_PIECE = 256
 _NEVER = (1 << 31) - 1
