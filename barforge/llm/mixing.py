@@ -91,17 +91,32 @@ def mix(docs: DataFrame, weights: dict, block_bytes: int = BLOCK_BYTES) -> DataF
     )
     cycle = spark.createDataFrame([(number[source], turn, time) for source, turn, time in schedule(shares)], "number int, turn long, time long")
 
+    def timed(df: DataFrame) -> DataFrame:
+        """``df (number, place)`` with the ``slot`` of its block."""
+        df = df.withColumn("block", F.floor(F.col("place") / block_bytes)).withColumn("turn", F.col("block") % F.col("share"))
+        slot = F.floor(F.col("block") / F.col("share")) * sum(shares.values()) + F.col("time")
+        return df.join(F.broadcast(cycle), ["number", "turn"]).withColumn("slot", slot)
+
     # The input's columns travel in one struct, so none can clash with those below.
     draw = F.xxhash64(*(F.col(f"`{c}`") for c in columns if c != "text"), F.col("text"))
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("row"), "source", size.alias("size"), draw.alias("draw"))
     rows = rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name"))).withColumn("bucket", F.pmod("draw", "buckets"))
+
+    # Where each block begins is worked out on sizes alone, so that the texts are moved only once.
+    bucket = ["number", "share", "bucket"]
+    short = rows.groupBy(*bucket, "draw").agg(F.sum("size").alias("size"))
     before = Window.partitionBy("number").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = rows.groupBy("number", "bucket").agg(F.sum("size").alias("filled"))
+    offsets = short.groupBy("number", "bucket").agg(F.sum("size").alias("filled"))
     offsets = offsets.select("number", "bucket", F.coalesce(F.sum("filled").over(before), F.lit(0)).alias("offset"))
     inside = Window.partitionBy("number", "bucket").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(offsets, ["number", "bucket"])
-    rows = rows.withColumn("place", F.col("offset") + F.col("inside")).withColumn("block", F.floor(F.col("place") / block_bytes))
-    timed = rows.withColumn("turn", F.col("block") % F.col("share")).join(F.broadcast(cycle), ["number", "turn"])
-    slot = F.floor(F.col("block") / F.col("share")) * sum(shares.values()) + F.col("time")
-    timed = timed.select("row.*", slot.alias("slot"), "place")
-    return timed.repartitionByRange("slot", "place").sortWithinPartitions("slot", "place")
+    short = short.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(offsets, ["number", "bucket"])
+    blocks = timed(short.withColumn("place", F.col("offset") + F.col("inside"))).groupBy(*bucket, "slot").agg(F.min("draw").alias("first"), F.min("place").alias("begin"))
+    blocks = blocks.groupBy("number", "bucket").agg(F.collect_list(F.struct("first", "begin", "slot")).alias("blocks"))
+
+    own = F.array_max(F.filter("blocks", lambda b: b["first"] <= F.col("draw")))
+    rows = rows.join(F.broadcast(blocks), ["number", "bucket"]).withColumn("own", own)
+    rows = rows.select("row", "size", "draw", *bucket, F.col("own.begin").alias("begin"), F.col("own.slot").alias("near")).repartitionByRange("near")
+    inside = Window.partitionBy("near", "bucket").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("place", F.col("begin") + F.coalesce(F.sum("size").over(inside), F.lit(0)))
+    # Equal rows are dealt together, but those that reach into the next block have its slot.
+    return timed(rows).select("row.*", "slot", "place").sortWithinPartitions("slot", "place")
