@@ -207,3 +207,50 @@ def test_summed_newton_steps_equal_the_fit_in_one_task(spark, monkeypatch):
     x = np.column_stack([rng.normal(size=50), rng.normal(size=50) * 50, np.full(50, 3.0)])
     for key, model in bodies[0].items():
         np.testing.assert_allclose(LN.probability_up(bodies[1][key], x), LN.probability_up(model, x), atol=1e-6)
+
+
+def _made_up_bars(count, width=7, seed=3):
+    """Random features, one of them with few values, and classes that depend on some of them."""
+    rng = np.random.default_rng(seed)
+    x = rng.normal(size=(count, width))
+    x[:, 2] = x[:, 2].round()
+    return x, (x[:, 0] + x[:, 1] * x[:, 2] + rng.normal(size=count) > 0).astype(np.int32)
+
+
+def test_forests_that_differ_in_depth_alone_are_grown_once(monkeypatch):
+    x, y = _made_up_bars(900)
+    specs = [MD.forest_spec(trees=8, depth=d) for d in (2, 5, 4)] + [MD.forest_spec(trees=8, depth=3, min_leaf=60)]
+    alone = [MD.fit_rows(x, y, spec) for spec in specs]
+    grown, fit = [], LN.fit_forest
+    monkeypatch.setattr(LN, "fit_forest", lambda *a, **k: grown.append(k["depth"]) or fit(*a, **k))
+    together = MD.fit_all(x, y, specs)
+    assert sorted(grown) == [3, 5]
+    for one, other in zip(alone, together):
+        assert one.keys() == other.keys() and all((one[k] == other[k]).all() for k in one)
+
+
+def test_many_rows_are_counted_for_two_features_at_once(monkeypatch):
+    count = LN.PAIRED_ROWS + 500
+    x, y = _made_up_bars(count)
+    bins, columns, used = LN.binned(x)[0], np.arange(7), np.ones(count, bool)
+    g, h = 0.5 - y, np.full(count, 0.25)
+    passes, add = [], np.bincount
+    monkeypatch.setattr(LN.np, "bincount", lambda *a, **k: passes.append(len(a[0])) or add(*a, **k))
+    (_, _, value), leaf = LN._boosted_tree(bins, columns, g, h, used, 1, 0.01, 1.0, 3.0)
+    assert sum(passes) <= 6 * count
+    want = _plain_tree(bins, g, h, used, columns, np.arange(count), 1)
+    np.testing.assert_allclose(value[leaf], [want[r] for r in range(count)], atol=1e-9)
+
+
+def test_scores_follow_the_limits_of_every_node():
+    x, y = _made_up_bars(700)
+    x[5, 0], x[6, 1] = np.nan, np.inf
+    model = MD.fit_rows(*_made_up_bars(2_000, seed=4), MD.forest_spec(trees=6, depth=4))
+    votes = np.zeros(len(x))
+    for feature, limit, value in zip(model["feature"], model["limit"], model["value"]):
+        for k, row in enumerate(x):
+            node = 0
+            for _ in range(4):
+                node = 2 * node + 1 + int(row[feature[node]] > limit[node])
+            votes[k] += value[node] / 6
+    np.testing.assert_allclose(LN.probability_up(model, x), votes, atol=1e-12)
