@@ -15,6 +15,7 @@ from barforge.operators import models as MD
 from barforge.operators import newton as NT
 from barforge.operators import segments as SG
 from barforge.operators import walk_forward as WF
+from barforge.operators.sequence import materialize
 from barforge.plans import model_jobs as MJ
 from barforge.spec import MODEL_FEATURES
 
@@ -254,3 +255,19 @@ def test_scores_follow_the_limits_of_every_node():
                 node = 2 * node + 1 + int(row[feature[node]] > limit[node])
             votes[k] += value[node] / 6
     np.testing.assert_allclose(LN.probability_up(model, x), votes, atol=1e-12)
+
+
+def test_the_training_job_fits_every_final_model_once(spark, tmp_path, monkeypatch):
+    rng = np.random.default_rng(5)
+    # Random numbers stand for the features of two series.
+    rows = [(s, "15m", 900 * k, k, 90, int(rng.integers(0, 2)), *map(float, rng.normal(size=45))) for s in "AB" for k in range(90)]
+    names = ", ".join(f"`{f}` double" for f in MODEL_FEATURES)
+    rows = spark.createDataFrame(rows, f"symbol string, interval_name string, ts long, _li long, _n long, label int, {names}")
+    every = spark.createDataFrame([(s, "15m", m) for s in "AB" for m in ("Random Forest", "Logistic Regression")], "symbol string, interval_name string, model string")
+    specs = [MD.logistic_spec(), MD.forest_spec(trees=5)]
+    models = materialize(MD.fit_series(rows, every, specs))
+    board = every.withColumn("best_classifier", (F.col("symbol") == "A") == (F.col("model") == "Random Forest"))
+    monkeypatch.setattr(MD, "fit_series", None)
+    saved = MJ.save_bundles(rows, board, str(tmp_path / "models"), models)
+    body = {(r.symbol, r.model): r.body for r in models.collect()}
+    assert {(r.symbol, r.model): r.body for r in saved.collect()} == {k: body[k] for k in (("A", "Random Forest"), ("B", "Logistic Regression"))}
