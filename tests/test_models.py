@@ -271,3 +271,15 @@ def test_the_training_job_fits_every_final_model_once(spark, tmp_path, monkeypat
     saved = MJ.save_bundles(rows, board, str(tmp_path / "models"), models)
     body = {(r.symbol, r.model): r.body for r in models.collect()}
     assert {(r.symbol, r.model): r.body for r in saved.collect()} == {k: body[k] for k in (("A", "Random Forest"), ("B", "Logistic Regression"))}
+
+
+def test_metrics_of_all_models_come_from_one_pass(spark, monkeypatch):
+    # Made-up forecasts: the first model is right twice, the second never.
+    made = [("A", "15m", 1, m, y, int(up > 0.5), up) for m, ups in (("one", (0.9, 0.2)), ("two", (0.1, 0.8))) for y, up in zip((1, 0), ups)]
+    pred = spark.createDataFrame(made, "symbol string, interval_name string, fold int, model string, label int, prediction int, prob_up double")
+    day = "timestamp'2024-01-01'"
+    extents = spark.sql(f"SELECT 'A' symbol, '15m' interval_name, 1 fold, {day} train_from, {day} train_to, {day} test_from, {day} test_to, 9L train_size, 2L test_size")
+    passes, auc = [], MJ.M.roc_auc
+    monkeypatch.setattr(MJ.M, "roc_auc", lambda *a, **k: passes.append(1) or auc(*a, **k))
+    got = {r.model: (r.accuracy, r.roc_auc, r.test_size) for r in MJ.model_fold_metrics(extents, pred).collect()}
+    assert got == {"one": (1.0, 1.0, 2), "two": (0.0, 0.0, 2)} and len(passes) == 1
